@@ -157,16 +157,17 @@ def type_violations(clean: DataFrame, limits: dict[str, int] = TEXT_LIMITS) -> D
 
 
 # Plausible ranges of the measures; a row failing a rule is reported once per rule.
-RANGE_RULES = [
-    ("price_not_positive", F.col("price_inr") <= 0),
-    ("rating_out_of_range", (F.col("rating") < 1) | (F.col("rating") > 5)),
-    ("negative_rating_count", F.col("rating_count") < 0),
-]
+def range_rules() -> list[tuple[str, Column]]:
+    return [
+        ("price_not_positive", F.col("price_inr") <= 0),
+        ("rating_out_of_range", (F.col("rating") < 1) | (F.col("rating") > 5)),
+        ("negative_rating_count", F.col("rating_count") < 0),
+    ]
 
 
 def value_range_check(clean: DataFrame) -> DataFrame:
     """Clean rows whose price, rating or rating count is implausible, one row per failed rule."""
-    flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in RANGE_RULES])
+    flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in range_rules()])
     return (
         clean.select(*ORDER_COLUMNS, F.explode(F.array_compact(flags)).alias("rule"))
     )

@@ -26,15 +26,20 @@ from thali.operators.ranking import ordered_running_total, running_total, top_n,
 from thali.operators.sized_join import sized_join
 from thali.schemas import ORDER_COLUMNS
 
-ORDERS = F.count(F.lit(1)).alias("total_orders")
-REVENUE = F.sum("price_inr").alias("total_revenue")
+def _orders() -> F.Column:
+    return F.count(F.lit(1)).alias("total_orders")
+
+
+def _revenue() -> F.Column:
+    return F.sum("price_inr").alias("total_revenue")
+
 
 # A Sunday; weekday n (Sunday = 1) is this date plus n - 1 days.
-_SUNDAY = F.lit("2023-01-01").cast("date")
+_SUNDAY = "2023-01-01"
 
 
 def _weekday_name(n: str) -> F.Column:
-    return day_name(F.date_add(_SUNDAY, F.col(n) - 1))
+    return day_name(F.date_add(F.lit(_SUNDAY).cast("date"), F.col(n) - 1))
 
 
 def _month_name(year: str, month: str) -> F.Column:
@@ -74,7 +79,7 @@ def kpi_avg_rating(orders: DataFrame) -> DataFrame:
 def monthly_orders(orders: DataFrame) -> DataFrame:
     """Orders per calendar month, oldest first; empty months absent."""
     return (
-        _by_month(orders, ORDERS)
+        _by_month(orders, _orders())
         .select("year", "month", _month_name("year", "month").alias("month_name"), "total_orders")
         .orderBy("year", "month")
     )
@@ -84,21 +89,21 @@ def quarterly_orders(orders: DataFrame) -> DataFrame:
     """Orders per calendar quarter, oldest first."""
     return (
         orders.groupBy(F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"))
-        .agg(ORDERS)
+        .agg(_orders())
         .orderBy("year", "quarter")
     )
 
 
 def yearly_orders(orders: DataFrame) -> DataFrame:
     """Orders per calendar year, oldest first."""
-    return orders.groupBy(F.year("order_date").alias("year")).agg(ORDERS).orderBy("year")
+    return orders.groupBy(F.year("order_date").alias("year")).agg(_orders()).orderBy("year")
 
 
 def weekday_orders(orders: DataFrame) -> DataFrame:
     """Orders per weekday, Sunday first; the weekday number sorts but is not output."""
     return (
         orders.groupBy(F.dayofweek("order_date").alias("_wd"))
-        .agg(ORDERS)
+        .agg(_orders())
         .orderBy("_wd")
         .select(_weekday_name("_wd").alias("day_name"), "total_orders")
     )
@@ -117,12 +122,12 @@ def weekly_orders(orders: DataFrame) -> DataFrame:
 
 def daily_orders(orders: DataFrame) -> DataFrame:
     """Orders and revenue per calendar day, oldest first."""
-    return orders.groupBy("order_date").agg(ORDERS, REVENUE).orderBy("order_date")
+    return orders.groupBy("order_date").agg(_orders(), _revenue()).orderBy("order_date")
 
 
 def running_revenue(orders: DataFrame) -> DataFrame:
     """Monthly revenue and its running total across all months (no yearly reset)."""
-    monthly = _by_month(orders, REVENUE).select(
+    monthly = _by_month(orders, _revenue()).select(
         "year", "month", _month_name("year", "month").alias("month_name"), "total_revenue"
     )
     return running_total(monthly, ["year", "month"], "total_revenue", "running_total_revenue").orderBy(
@@ -131,7 +136,7 @@ def running_revenue(orders: DataFrame) -> DataFrame:
 
 
 def _monthly_revenue(orders: DataFrame) -> DataFrame:
-    return _by_month(orders, REVENUE).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
+    return _by_month(orders, _revenue()).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
 
 
 def month_over_month_growth(orders: DataFrame) -> DataFrame:
@@ -183,18 +188,18 @@ def new_restaurants_by_month(orders: DataFrame) -> DataFrame:
 
 def top_cities(orders: DataFrame, n: int = 10) -> DataFrame:
     """The n cities with most orders (same name in two states counts together)."""
-    counts = orders.groupBy("city").agg(ORDERS)
+    counts = orders.groupBy("city").agg(_orders())
     return top_n(counts, n, [F.col("total_orders").desc(), F.col("city").asc_nulls_first()])
 
 
 def revenue_by_state(orders: DataFrame) -> DataFrame:
     """Revenue per state, highest first."""
-    return orders.groupBy("state").agg(REVENUE).orderBy(F.col("total_revenue").desc(), F.col("state"))
+    return orders.groupBy("state").agg(_revenue()).orderBy(F.col("total_revenue").desc(), F.col("state"))
 
 
 def revenue_share_by_state(orders: DataFrame) -> DataFrame:
     """Each state's revenue and its % share of all revenue (one row per state)."""
-    per_state = orders.groupBy("state").agg(REVENUE)
+    per_state = orders.groupBy("state").agg(_revenue())
     total = F.sum("total_revenue").over(Window.partitionBy())
     return per_state.select(
         "state",
@@ -207,7 +212,7 @@ def monthly_revenue_by_state(orders: DataFrame) -> DataFrame:
     """Orders and revenue per state and calendar month."""
     return (
         orders.groupBy("state", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-        .agg(ORDERS, REVENUE)
+        .agg(_orders(), _revenue())
         .orderBy("state", "year", "month")
     )
 
@@ -216,7 +221,7 @@ def location_orders(orders: DataFrame) -> DataFrame:
     """Orders and revenue per (state, city, locality)."""
     return (
         orders.groupBy("state", "city", "location")
-        .agg(ORDERS, REVENUE)
+        .agg(_orders(), _revenue())
         .orderBy(F.col("total_orders").desc(), "state", "city", "location")
     )
 
@@ -225,7 +230,7 @@ def city_weekday_orders(orders: DataFrame) -> DataFrame:
     """Orders per city and weekday (Sunday first within a city)."""
     return (
         orders.groupBy("city", F.dayofweek("order_date").alias("_wd"))
-        .agg(ORDERS)
+        .agg(_orders())
         .orderBy("city", "_wd")
         .select("city", _weekday_name("_wd").alias("day_name"), "total_orders")
     )
@@ -236,18 +241,18 @@ def city_weekday_orders(orders: DataFrame) -> DataFrame:
 
 def top_restaurants(orders: DataFrame, n: int = 10) -> DataFrame:
     """The n restaurant names with most orders, all outlets of a name together."""
-    counts = orders.groupBy("restaurant_name").agg(ORDERS)
+    counts = orders.groupBy("restaurant_name").agg(_orders())
     return top_n(counts, n, [F.col("total_orders").desc(), F.col("restaurant_name").asc_nulls_first()])
 
 
 def category_orders(orders: DataFrame) -> DataFrame:
     """Orders for every category, highest first (no limit)."""
-    return orders.groupBy("category").agg(ORDERS).orderBy(F.col("total_orders").desc(), F.col("category"))
+    return orders.groupBy("category").agg(_orders()).orderBy(F.col("total_orders").desc(), F.col("category"))
 
 
 def top_dishes(orders: DataFrame, n: int = 10) -> DataFrame:
     """The n most ordered dish names across all restaurants and categories."""
-    counts = orders.groupBy("dish_name").agg(ORDERS)
+    counts = orders.groupBy("dish_name").agg(_orders())
     return top_n(counts, n, [F.col("total_orders").desc(), F.col("dish_name").asc_nulls_first()])
 
 
@@ -255,7 +260,7 @@ def cuisine_performance(orders: DataFrame) -> DataFrame:
     """Orders and truncated mean rating per category, most orders first."""
     return (
         orders.groupBy("category")
-        .agg(ORDERS, truncated_mean("rating").alias("avg_rating"))
+        .agg(_orders(), truncated_mean("rating").alias("avg_rating"))
         .orderBy(F.col("total_orders").desc(), F.col("category"))
     )
 
@@ -268,8 +273,8 @@ def restaurant_footprint(orders: DataFrame) -> DataFrame:
             F.countDistinct("city").alias("cities"),
             F.countDistinct("state", "city", "location").alias("locations"),
             F.countDistinct("dish_name").alias("dishes"),
-            ORDERS,
-            REVENUE,
+            _orders(),
+            _revenue(),
         )
         .orderBy(F.col("total_orders").desc(), "restaurant_name")
     )
@@ -277,7 +282,7 @@ def restaurant_footprint(orders: DataFrame) -> DataFrame:
 
 def restaurant_revenue_pareto(orders: DataFrame) -> DataFrame:
     """Restaurant names by revenue with rank and cumulative share of all revenue."""
-    per_name = orders.where(F.col("price_inr").isNotNull()).groupBy("restaurant_name").agg(REVENUE)
+    per_name = orders.where(F.col("price_inr").isNotNull()).groupBy("restaurant_name").agg(_revenue())
     ranked = ordered_running_total(per_name, "total_revenue", "restaurant_name", "revenue_rank", "_running")
     total = F.sum("total_revenue").over(Window.partitionBy())
     return (
@@ -301,7 +306,7 @@ def price_range_orders(orders: DataFrame) -> DataFrame:
     """Orders per price band with the original labels and gaps ('500+' takes the rest)."""
     return (
         orders.groupBy(legacy_price_band("price_inr").alias("price_range"))
-        .agg(ORDERS)
+        .agg(_orders())
         .orderBy(F.col("total_orders").desc(), "price_range")
     )
 
@@ -309,7 +314,7 @@ def price_range_orders(orders: DataFrame) -> DataFrame:
 def custom_price_bands(orders: DataFrame, bands: DataFrame) -> DataFrame:
     """Orders per band of a contiguous band table; empty bands show 0, NULL prices one extra row."""
     label, order = band_case(bands, "price_inr")
-    counts = orders.groupBy(label.alias("band_label"), order.alias("sort_order")).agg(ORDERS)
+    counts = orders.groupBy(label.alias("band_label"), order.alias("sort_order")).agg(_orders())
     listed = bands.select("band_label", "sort_order").join(
         counts.where(F.col("band_label").isNotNull()), ["band_label", "sort_order"], "left"
     )
@@ -333,7 +338,7 @@ def dish_price_spread(orders: DataFrame) -> DataFrame:
         orders.groupBy("dish_name")
         .agg(
             F.countDistinct("restaurant_name").alias("restaurants"),
-            ORDERS,
+            _orders(),
             F.min("price_inr").alias("min_price"),
             F.max("price_inr").alias("max_price"),
             F.avg(F.col("price_inr").cast("double")).alias("avg_price"),
@@ -392,7 +397,7 @@ def dish_price_changes(orders: DataFrame) -> DataFrame:
 
 def top_restaurants_per_city(orders: DataFrame, n: int = 3) -> DataFrame:
     """Top n restaurant names per city by orders; ties at the cut broken by name."""
-    counts = orders.groupBy("city", "restaurant_name").agg(ORDERS)
+    counts = orders.groupBy("city", "restaurant_name").agg(_orders())
     ranked = top_n_per_group(
         counts, ["city"], [F.col("total_orders").desc(), F.col("restaurant_name").asc_nulls_first()], n, "rn"
     )
@@ -401,7 +406,7 @@ def top_restaurants_per_city(orders: DataFrame, n: int = 3) -> DataFrame:
 
 def top_restaurants_per_state(orders: DataFrame, n: int = 3) -> DataFrame:
     """Top n restaurant names per state by orders; ties at the cut broken by name."""
-    counts = orders.groupBy("state", "restaurant_name").agg(ORDERS)
+    counts = orders.groupBy("state", "restaurant_name").agg(_orders())
     ranked = top_n_per_group(
         counts, ["state"], [F.col("total_orders").desc(), F.col("restaurant_name").asc_nulls_first()], n, "rn"
     )
@@ -410,14 +415,14 @@ def top_restaurants_per_state(orders: DataFrame, n: int = 3) -> DataFrame:
 
 def top_dishes_per_category(orders: DataFrame, n: int = 5) -> DataFrame:
     """Per category, every dish whose count is among the n highest distinct counts."""
-    counts = orders.groupBy("category", "dish_name").agg(ORDERS)
+    counts = orders.groupBy("category", "dish_name").agg(_orders())
     ranked = top_n_per_group(counts, ["category"], [F.col("total_orders").desc()], n, "rnk", dense=True)
     return ranked.orderBy("category", F.col("total_orders").desc(), "dish_name")
 
 
 def top_categories_per_city(orders: DataFrame, n: int = 3) -> DataFrame:
     """Per city, every category whose count is among the n highest distinct counts."""
-    counts = orders.groupBy("city", "category").agg(ORDERS)
+    counts = orders.groupBy("city", "category").agg(_orders())
     ranked = top_n_per_group(counts, ["city"], [F.col("total_orders").desc()], n, "rnk", dense=True)
     return ranked.orderBy("city", F.col("total_orders").desc(), "category")
 
@@ -456,7 +461,7 @@ def category_orders_folded(folded_orders: DataFrame, feed: DataFrame) -> DataFra
     """
     from thali.operators.star import display_spellings
 
-    counts = folded_orders.groupBy("category").agg(ORDERS)
+    counts = folded_orders.groupBy("category").agg(_orders())
     shown = display_spellings(feed, "category").withColumnRenamed("_key", "category")
     return (
         sized_join(counts, shown, ["category"], "left")
