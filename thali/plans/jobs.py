@@ -19,11 +19,16 @@ from thali.operators.star import build_star
 from thali.plans import reports
 from thali.plans.publish import publish_star as _publish_star
 from thali.plans.publish import refresh_reports as _refresh_reports
-from thali.sources.feed import read_order_feed, read_price_bands
+from thali.operators import deliveries
+from thali.plans.publish import database_location, write_table
+from thali.session import scratch_path
+from thali.sources import csv_export, csv_lines
+from thali.sources.feed import read_feed_batches, read_feed_lines, read_order_feed, read_price_bands
 
 STAR_DATABASE = "thali_star"
 FOLDED_STAR_DATABASE = "thali_star_folded"
 REPORT_DATABASE = "thali_reports"
+INGEST_DATABASE = "thali_ingest"
 
 
 def order_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +196,37 @@ def category_orders_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_order_feed(spark, data_dir)
     folded = quality.fact_rows(quality.clean_orders(feed, FOLD))
     return reports.category_orders_folded(folded, feed)
+
+
+# ---------------------------------------------------------------- deliveries and files
+
+
+def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.batch_reconciliation(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))
+
+
+def batch_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.batch_arrival_lateness(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))
+
+
+def batch_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.batch_quality_profile(read_order_feed(spark, data_dir))
+
+
+def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows from the CSV export lines; rejected lines go to a quarantine table."""
+    lines = read_feed_lines(spark, data_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{INGEST_DATABASE}`")
+    location = database_location(spark, INGEST_DATABASE)
+    write_table(csv_lines.csv_quarantine(lines), INGEST_DATABASE, "csv_quarantine", location)
+    return csv_lines.load_orders_csv(lines)
+
+
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.csv_quarantine(read_feed_lines(spark, data_dir))
+
+
+def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows written to a fresh CSV folder in the shared scratch area, read back."""
+    clean = quality.clean_orders(read_order_feed(spark, data_dir))
+    return csv_export.export_orders_csv(clean, scratch_path(spark, "orders-csv"))

@@ -402,6 +402,44 @@ r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY city ORDER BY total_orders
 SELECT * FROM r WHERE rnk <= 3 ORDER BY city, total_orders DESC, category"""
 )
 
+BATCH_RECONCILIATION_SQL = """
+WITH received AS (SELECT batch_id, count(*) AS received_rows FROM order_feed GROUP BY 1),
+manifest AS (SELECT batch_id, file_name, declared_rows,
+                    row_number() OVER (PARTITION BY file_name ORDER BY received_at, batch_id) > 1 AS resent
+             FROM feed_batches)
+SELECT coalesce(m.batch_id, r.batch_id) AS batch_id, m.file_name, m.declared_rows,
+       CAST(coalesce(r.received_rows, 0) AS BIGINT) AS received_rows,
+       CASE WHEN m.batch_id IS NULL THEN 'no_manifest'
+            WHEN m.resent THEN 'resent'
+            WHEN m.declared_rows IS NULL THEN 'undeclared'
+            WHEN m.declared_rows <> coalesce(r.received_rows, 0) THEN 'mismatch'
+            ELSE 'ok' END AS status
+FROM manifest m FULL OUTER JOIN received r ON m.batch_id = r.batch_id
+"""
+
+BATCH_ARRIVAL_LATENESS_SQL = """
+SELECT f.batch_id, count(*) AS rows,
+       CAST(count(*) FILTER (WHERE f.order_date IS NULL) AS BIGINT) AS null_date_rows,
+       CAST(count(*) FILTER (WHERE f.order_date < CAST(b.window_start AS DATE)) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE f.order_date > CAST(b.received_at AS DATE)) AS BIGINT) AS future_rows,
+       CAST(max(CASE WHEN f.order_date < CAST(b.window_start AS DATE)
+                     THEN CAST(b.window_start AS DATE) - f.order_date END) AS INTEGER) AS max_days_late
+FROM order_feed f JOIN feed_batches b USING (batch_id) GROUP BY 1
+"""
+
+BATCH_QUALITY_PROFILE_SQL = f"""
+WITH g AS (
+  SELECT batch_id, {_COLS}, count(*) AS n FROM order_feed GROUP BY ALL)
+SELECT batch_id, CAST(sum(n) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE state IS NULL OR city IS NULL OR order_date IS NULL OR restaurant_name IS NULL
+            OR location IS NULL OR category IS NULL OR dish_name IS NULL OR price_inr IS NULL OR rating IS NULL
+            OR rating_count IS NULL), 0) AS BIGINT) AS null_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE {" OR ".join(_BLANK.format(c=c) for c in ["state", "city", "restaurant_name", "location", "category", "dish_name"])}), 0) AS BIGINT) AS blank_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows
+FROM g GROUP BY 1
+"""
+
+
 # Query name -> reference SQL.
 REPORT_SQL = {
     "null_profile": NULL_PROFILE_SQL,
@@ -451,4 +489,7 @@ REPORT_SQL = {
     "top_restaurants_per_state": TOP_RESTAURANTS_PER_STATE_SQL,
     "top_dishes_per_category": TOP_DISHES_PER_CATEGORY_SQL,
     "top_categories_per_city": TOP_CATEGORIES_PER_CITY_SQL,
+    "batch_reconciliation": BATCH_RECONCILIATION_SQL,
+    "batch_arrival_lateness": BATCH_ARRIVAL_LATENESS_SQL,
+    "batch_quality_profile": BATCH_QUALITY_PROFILE_SQL,
 }
