@@ -16,7 +16,7 @@ from thali.operators.audit import foreign_key_check as _fk_check
 from thali.operators.audit import primary_key_check as _pk_check
 from thali.operators import star as star_ops
 from thali.operators.star import build_star
-from thali.plans import reports
+from thali.plans import incremental, reports
 from thali.plans.publish import publish_star as _publish_star
 from thali.plans.publish import refresh_reports as _refresh_reports
 from thali.operators import deliveries
@@ -230,3 +230,10 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows written to a fresh CSV folder in the shared scratch area, read back."""
     clean = quality.clean_orders(read_order_feed(spark, data_dir))
     return csv_export.export_orders_csv(clean, scratch_path(spark, "orders-csv"))
+
+
+def ingest_feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery one at a time into a fresh star folder, then read the fact back."""
+    location = scratch_path(spark, "incremental-star")
+    incremental.ingest_feed_incremental(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir), location)
+    return incremental.incremental_star_orders(spark, location)

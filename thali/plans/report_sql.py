@@ -440,6 +440,8 @@ FROM g GROUP BY 1
 """
 
 
+INGEST_FEED_INCREMENTAL_SQL = _FACT + "SELECT * FROM fact"
+
 # Query name -> reference SQL.
 REPORT_SQL = {
     "null_profile": NULL_PROFILE_SQL,
@@ -492,4 +494,5 @@ REPORT_SQL = {
     "batch_reconciliation": BATCH_RECONCILIATION_SQL,
     "batch_arrival_lateness": BATCH_ARRIVAL_LATENESS_SQL,
     "batch_quality_profile": BATCH_QUALITY_PROFILE_SQL,
+    "ingest_feed_incremental": INGEST_FEED_INCREMENTAL_SQL,
 }
