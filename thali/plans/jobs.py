@@ -19,9 +19,9 @@ from thali.operators.star import build_star
 from thali.plans import incremental, reports
 from thali.plans.publish import publish_star as _publish_star
 from thali.plans.publish import refresh_reports as _refresh_reports
-from thali.operators import deliveries
+from thali.operators import approx, deliveries, models, similarity
 from thali.plans.publish import database_location, write_table
-from thali.session import scratch_path
+from thali.session import cut_lineage, scratch_path
 from thali.sources import csv_export, csv_lines
 from thali.sources.feed import read_feed_batches, read_feed_lines, read_order_feed, read_price_bands
 
@@ -237,3 +237,52 @@ def ingest_feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_path(spark, "incremental-star")
     incremental.ingest_feed_incremental(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir), location)
     return incremental.incremental_star_orders(spark, location)
+
+
+# ---------------------------------------------------------------- sketches, samples, similarity, models
+
+
+def approx_distinct_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_per_state(order_view(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_price_quantiles(order_view(spark, data_dir))
+
+
+def approx_top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_dishes(order_view(spark, data_dir))
+
+
+def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.stratified_sample(order_view(spark, data_dir))
+
+
+def approx_daily_distinct_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_distinct_dishes(order_view(spark, data_dir))
+
+
+def restaurant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.restaurant_name_clusters(read_order_feed(spark, data_dir))
+
+
+def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_restaurants(order_view(spark, data_dir))
+
+
+def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the rating model (saved under the shared scratch area) and score every fact row."""
+    orders = cut_lineage(order_view(spark, data_dir))
+    return models.rating_model(orders, scratch_path(spark, "rating-model"))
+
+
+def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.restaurant_segments(order_view(spark, data_dir))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.demand_forecast(order_view(spark, data_dir))
+
+
+def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.price_anomaly_model(order_view(spark, data_dir))
