@@ -338,7 +338,7 @@ ORDER BY 2 NULLS LAST"""
 )
 
 RATING_DISTRIBUTION_SQL = (
-    _FACT + "SELECT rating, count(*) AS rating_count FROM fact GROUP BY 1 ORDER BY 2 DESC, 1 DESC NULLS LAST"
+    _FACT + "SELECT rating, count(*) AS rating_count FROM fact GROUP BY 1 ORDER BY 2 DESC, 1 ASC NULLS FIRST"
 )
 
 DISH_PRICE_SPREAD_SQL = (

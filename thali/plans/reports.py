@@ -328,7 +328,7 @@ def rating_distribution(orders: DataFrame) -> DataFrame:
     return (
         orders.groupBy("rating")
         .agg(F.count(F.lit(1)).alias("rating_count"))
-        .orderBy(F.col("rating_count").desc(), F.col("rating").desc_nulls_last())
+        .orderBy(F.col("rating_count").desc(), F.col("rating").asc_nulls_first())
     )
 
 
