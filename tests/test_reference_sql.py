@@ -1,5 +1,7 @@
 """Every query with reference SQL returns the same rows as DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from helpers import duck, rows_of, same_multiset
@@ -22,10 +24,12 @@ ORDERED = {
 }
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORT_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    got = rows_of(getattr(jobs, name)(spark, sf001).collect())
-    want = rows_of(duck(sf001).execute(REPORT_SQL[name]).fetchall())
+def test_matches_reference_sql(spark, name, data):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    got = rows_of(getattr(jobs, name)(spark, folder).collect())
+    want = rows_of(duck(folder).execute(REPORT_SQL[name]).fetchall())
     ok, diff = same_multiset(got, want)
     assert ok, f"{name}: {diff}"
     if name in ORDERED:

@@ -44,20 +44,22 @@ from thali.session import cut_lineage
 MIN_EDIT_LENGTH = 8
 
 
-def _normal_forms(names: pd.Series) -> pd.Series:
-    """NFC, lower case, then only letters and digits (Unicode categories L and N)."""
+def normal_form(col: str):
+    """Arrow-batched normal form of a name column: NFC, lower case, letters and digits only.
 
-    def one(s):
-        if s is None:
-            return None
-        return "".join(ch for ch in unicodedata.normalize("NFC", s).lower() if ch.isalnum())
+    The per-batch function is defined inside so it ships to executors by
+    value; it runs once per distinct name, not per order row.
+    """
 
-    return names.map(one)
+    def forms(names: pd.Series) -> pd.Series:
+        def one(s):
+            if s is None:
+                return None
+            return "".join(ch for ch in unicodedata.normalize("NFC", s).lower() if ch.isalnum())
 
+        return names.map(one)
 
-def normal_form(col: str):
-    """Arrow-batched normal form of a name column (runs once per distinct name)."""
-    return F.pandas_udf(_normal_forms, "string")(F.col(col))
+    return F.pandas_udf(forms, "string")(F.col(col))
 
 
 def _propagate(nodes: DataFrame, edges: DataFrame) -> DataFrame:

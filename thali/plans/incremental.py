@@ -9,7 +9,10 @@ State lives in a folder of Parquet tables:
 
 Deliveries are taken in arrival order (received_at, then batch_id). A
 delivery is skipped when its batch_id is already recorded, or when its
-file_name was loaded before (a resent file). Each delivery:
+file_name was loaded before with the same content (a resent file: same row
+count and the same order-independent fingerprint of its rows). A file sent
+again with different content is loaded like a new delivery, so the star
+always equals a full rebuild. Each loaded delivery:
 
 1. takes its fact-eligible distinct rows;
 2. drops rows already in ``fact_state``: only the months the delivery
@@ -66,6 +69,13 @@ def delivery_order(feed: DataFrame, batches: DataFrame) -> list[tuple[int, str |
     return [(r.batch_id, r.file_name) for r in named.orderBy("_t", "batch_id").collect()]
 
 
+def fingerprint(feed: DataFrame, batch_id: int) -> tuple[int, str]:
+    """(row count, sum of row hashes) of one delivery: equal for identical content."""
+    h = F.xxhash64(*[F.col(c) for c in ORDER_COLUMNS]).cast("decimal(38,0)")
+    r = feed.where(F.col("batch_id") == batch_id).agg(F.count(F.lit(1)), F.coalesce(F.sum(h), F.lit(0))).first()
+    return int(r[0]), str(r[1])
+
+
 def _max_id(df: DataFrame | None, id_col: str) -> int:
     if df is None:
         return 0
@@ -127,12 +137,13 @@ def ingest_feed_incremental(
     """
     spark = feed.sparkSession
     loads = _table(spark, location, "loads")
-    done_ids, done_files = set(), set()
+    done_ids: set[int] = set()
+    done_files: dict[str, tuple[int, str]] = {}
     if loads is not None:
-        for r in loads.select("batch_id", "file_name").collect():
+        for r in loads.select("batch_id", "file_name", "row_count", "content_hash").orderBy("sequence").collect():
             done_ids.add(r.batch_id)
-            if r.file_name is not None:
-                done_files.add(r.file_name)
+            if r.file_name is not None and r.file_name not in done_files:
+                done_files[r.file_name] = (r.row_count, r.content_hash)
     seq = len(done_ids)
     loaded = 0
     for batch_id, file_name in delivery_order(feed, batches):
@@ -140,17 +151,19 @@ def ingest_feed_incremental(
             break
         if batch_id in done_ids:
             continue
-        skipped = file_name is not None and file_name in done_files
+        content = fingerprint(feed, batch_id)
+        skipped = file_name is not None and done_files.get(file_name) == content
         if not skipped:
             load_delivery(spark, feed, batch_id, location)
         seq += 1
         record = spark.createDataFrame(
-            [(batch_id, file_name, seq, skipped)], "batch_id bigint, file_name string, sequence int, skipped boolean"
+            [(batch_id, file_name, seq, skipped, content[0], content[1])],
+            "batch_id bigint, file_name string, sequence int, skipped boolean, row_count bigint, content_hash string",
         )
         _append(record, location, "loads")
         done_ids.add(batch_id)
-        if file_name is not None:
-            done_files.add(file_name)
+        if file_name is not None and file_name not in done_files:
+            done_files[file_name] = content
         loaded += 1
     return loaded
 
