@@ -26,28 +26,27 @@ def assign_surrogate_keys(
     order_cols: list[str],
     id_col: str,
     buckets: int | None = None,
+    within: list[str] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows of ``df`` 1..N.
 
-    ``order_cols`` must be unique across ``df`` (a natural key). The id is the
-    first column of the result.
+    ``order_cols`` must be unique across ``df`` (a natural key). With
+    ``within``, numbering restarts at 1 for each combination of those columns
+    (several tables keyed in one pass). The id is the first column of the
+    result.
     """
     n = buckets or default_buckets(df.sparkSession)
+    groups = list(within or [])
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(n)).cast("int"))
-    within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = bucketed.withColumn("_rn", F.row_number().over(within))
-    # One row per bucket: the offsets table is bounded by the bucket count.
+    within_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    numbered = bucketed.withColumn("_rn", F.row_number().over(within_bucket))
+    # One row per bucket (and group): the offsets table is bounded by the bucket count.
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy("_bucket")
+        bucketed.groupBy(*groups, "_bucket")
         .agg(F.count(F.lit(1)).alias("_cnt"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_cnt").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
+        .withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+        .select(*groups, "_bucket", "_offset")
     )
-    keyed = numbered.join(F.broadcast(offsets), "_bucket")
+    keyed = numbered.join(F.broadcast(offsets), [*groups, "_bucket"])
     return keyed.select((F.col("_offset") + F.col("_rn")).cast("bigint").alias(id_col), *df.columns)

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thali.functions.dates import calendar_columns
@@ -91,6 +91,49 @@ def dimension(orders: DataFrame, columns: list[str], id_col: str, buckets: int |
     return assign_surrogate_keys(members, columns, id_col, buckets)
 
 
+def build_dimensions(orders: DataFrame, buckets: int | None = None) -> dict[str, DataFrame]:
+    """All five dimensions from one scan, one distinct and one key assignment.
+
+    Each order row is unpivoted into one member per dimension (text keys, the
+    date as ISO text), the members are de-duplicated together and numbered
+    1..N within each dimension, and the result is materialised once in the
+    shared checkpoint folder. The dimensions are then filters of it.
+    """
+
+    def member(name: str, cols: list[Column]) -> Column:
+        padded = cols + [F.lit(None).cast("string")] * (3 - len(cols))
+        return F.struct(F.lit(name).alias("dim"), *[c.alias(f"k{i}") for i, c in enumerate(padded, 1)])
+
+    members = (
+        orders.select(
+            F.explode(
+                F.array(
+                    member("dim_date", [F.col("order_date").cast("string")]),
+                    member("dim_location", [F.col("state"), F.col("city"), F.col("location")]),
+                    member("dim_restaurant", [F.col("restaurant_name")]),
+                    member("dim_category", [F.col("category")]),
+                    member("dim_dish", [F.col("dish_name")]),
+                )
+            ).alias("m")
+        )
+        .select("m.*")
+        .where((F.col("dim") != "dim_date") | F.col("k1").isNotNull())
+        .distinct()
+    )
+    keyed = cut_lineage(assign_surrogate_keys(members, ["k1", "k2", "k3"], "_id", buckets, within=["dim"]))
+    dims = {}
+    for name, (cols, id_col) in DIMENSIONS.items():
+        part = keyed.where(F.col("dim") == name)
+        if name == "dim_date":
+            day = F.col("k1").cast("date").alias("full_date")
+            dims[name] = part.select(F.col("_id").alias(id_col), day).select(
+                id_col, "full_date", *calendar_columns("full_date")
+            )
+        else:
+            dims[name] = part.select(F.col("_id").alias(id_col), *[F.col(f"k{i}").alias(c) for i, c in enumerate(cols, 1)])
+    return dims
+
+
 def lookup(
     rows: DataFrame,
     dim: DataFrame,
@@ -160,13 +203,9 @@ def build_star(
         orders = fold_text(orders)
     if clean is None:
         clean = clean_orders(feed, text_match)
-    dims = {"dim_date": dim_date(orders, buckets)}
-    for name, (cols, id_col) in DIMENSIONS.items():
-        if name != "dim_date":
-            dims[name] = dimension(orders, cols, id_col, buckets)
     # Dimensions are small and read three times (size check, fact lookups,
-    # publishing): materialise each once in the shared checkpoint folder.
-    dims = {name: cut_lineage(d) for name, d in dims.items()}
+    # publishing): they are built together and materialised once.
+    dims = build_dimensions(orders, buckets)
     fact = fact_orders(clean, dims, buckets, broadcast_limit)
     if text_match == FOLD:
         for name, (cols, id_col) in DIMENSIONS.items():
