@@ -266,15 +266,23 @@ def cuisine_performance(orders: DataFrame) -> DataFrame:
 
 
 def restaurant_footprint(orders: DataFrame) -> DataFrame:
-    """Per restaurant name: distinct cities, localities and dishes, orders and revenue."""
+    """Per restaurant name: distinct cities, localities and dishes, orders and revenue.
+
+    Orders are first reduced to one row per (name, locality, dish) with its
+    counts, so the distinct counts run over that small set instead of
+    expanding every order row once per distinct aggregate.
+    """
+    reach = orders.groupBy("restaurant_name", "state", "city", "location", "dish_name").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price_inr").alias("_rev")
+    )
     return (
-        orders.groupBy("restaurant_name")
+        reach.groupBy("restaurant_name")
         .agg(
             F.countDistinct("city").alias("cities"),
             F.countDistinct("state", "city", "location").alias("locations"),
             F.countDistinct("dish_name").alias("dishes"),
-            _orders(),
-            _revenue(),
+            F.sum("_n").cast("bigint").alias("total_orders"),
+            F.sum("_rev").cast("decimal(20,2)").alias("total_revenue"),
         )
         .orderBy(F.col("total_orders").desc(), "restaurant_name")
     )
@@ -333,15 +341,26 @@ def rating_distribution(orders: DataFrame) -> DataFrame:
 
 
 def dish_price_spread(orders: DataFrame) -> DataFrame:
-    """Per dish name: restaurants serving it, orders, min / max / mean price."""
+    """Per dish name: restaurants serving it, orders, min / max / mean price.
+
+    Pre-aggregated per (dish, restaurant) first, so the distinct restaurant
+    count and the price statistics combine small partial rows.
+    """
+    per_outlet = orders.groupBy("dish_name", "restaurant_name").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("price_inr").alias("_min"),
+        F.max("price_inr").alias("_max"),
+        F.sum("price_inr").alias("_sum"),
+        F.count("price_inr").alias("_priced"),
+    )
     return (
-        orders.groupBy("dish_name")
+        per_outlet.groupBy("dish_name")
         .agg(
-            F.countDistinct("restaurant_name").alias("restaurants"),
-            _orders(),
-            F.min("price_inr").alias("min_price"),
-            F.max("price_inr").alias("max_price"),
-            F.avg(F.col("price_inr").cast("double")).alias("avg_price"),
+            F.count(F.lit(1)).alias("restaurants"),
+            F.sum("_n").cast("bigint").alias("total_orders"),
+            F.min("_min").alias("min_price"),
+            F.max("_max").alias("max_price"),
+            F.when(F.sum("_priced") > 0, F.sum("_sum").cast("double") / F.sum("_priced")).alias("avg_price"),
         )
         .orderBy(F.col("total_orders").desc(), "dish_name")
     )

@@ -70,7 +70,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = staged.withColumn("_ok_quotes", F.col("_text").rlike(_LINE)).withColumn(
         "_f", F.when(F.col("_ok_quotes"), fields)
     )
-    raw = {c: F.col("_f")[i] for i, c in enumerate(ORDER_COLUMNS)}
+    # get() is NULL past the end, so short lines never fail; they are rejected by count.
+    raw = {c: F.get(F.col("_f"), i) for i, c in enumerate(ORDER_COLUMNS)}
     typed = {
         "order_date": F.when(raw["order_date"].rlike(_DATE), F.try_to_date(raw["order_date"], "yyyy-MM-dd")),
         "price_inr": F.when(raw["price_inr"].rlike(_DECIMAL), raw["price_inr"].try_cast("decimal(10,2)")),
