@@ -79,6 +79,13 @@ def test_grouped_reports(orders):
     assert rows(reports.quarterly_orders(orders)) == [(2024, 4, 1), (2025, 1, 4), (2025, 2, 4)]
     assert rows(reports.yearly_orders(orders)) == [(2024, 1), (2025, 8)]
     assert rows(reports.weekday_orders(orders)) == [("Sunday", 1), ("Monday", 1), ("Tuesday", 5), ("Wednesday", 1), ("Saturday", 1)]
+    assert [r[0] for r in rows(reports.weekday_orders(orders, week_start="monday"))] == [
+        "Monday",
+        "Tuesday",
+        "Wednesday",
+        "Saturday",
+        "Sunday",
+    ]
     assert rows(reports.top_cities(orders)) == [("Mumbai", 4), ("Bengaluru", 3), ("Mysuru", 1), ("Pune", 1)]
     assert rows(reports.revenue_by_state(orders)) == [("Maharashtra", Decimal("2299.00")), ("Karnataka", Decimal("598.49"))]
     assert rows(reports.top_restaurants(orders)) == [("Rice Pot", 3), ("Slice Co", 3), ("Dosa Hut", 2), ("Tea Stop", 1)]
@@ -147,6 +154,20 @@ def test_edge_cases(spark):
     assert reports.monthly_orders(e_orders).count() == 0
 
 
+def test_conform_types(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up values: a price with three decimals and an over-long dish name.
+    df = spark.createDataFrame([("Dish" * 60, Decimal("199.995"))], "dish_name string, price_inr decimal(12,3)")
+    out = quality.conform_types(df.select("dish_name", "price_inr"), quality.ORDERS).first()
+    assert out.price_inr == Decimal("200.00")
+    with pytest.raises(Exception):
+        quality.conform_types(df, quality.ORDERS, enforce_lengths=True).collect()
+    big = spark.createDataFrame([(Decimal("100.00"),)], "rating decimal(6,2)")
+    with pytest.raises(Exception):
+        big.select(F.col("rating").cast("decimal(4,2)")).collect()
+
+
 def test_ties_at_the_cut(spark):
     # Made-up counts: eleven cities with equal orders; counts 9, 9, 8, 7, 6, 5, 4 in one city.
     cities = [(f"City{i:02d}",) for i in range(11)]

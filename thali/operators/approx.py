@@ -14,10 +14,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thali.schemas import ORDER_COLUMNS
+from thali.session import cut_lineage
 
 # Relative standard deviation of the HyperLogLog++ estimates (1%).
 DISTINCT_RSD = 0.01
@@ -51,13 +52,10 @@ def heavy_dishes(orders: DataFrame, share: float = 0.0075) -> DataFrame:
     The default sits between the 1% of orders a heavy dish must reach and the
     0.5% below which a dish must not be reported.
     """
-    counts = orders.groupBy("dish_name").agg(F.count(F.lit(1)).alias("est_orders"))
-    total = F.sum("est_orders").over(Window.partitionBy())
-    return (
-        counts.withColumn("_total", total)
-        .where(F.col("est_orders") >= F.col("_total") * F.lit(share))
-        .select("dish_name", "est_orders")
-    )
+    counts = cut_lineage(orders.groupBy("dish_name").agg(F.count(F.lit(1)).alias("est_orders")))
+    # The total is one number; read it once instead of gathering every dish into one task.
+    total = counts.agg(F.sum("est_orders")).first()[0] or 0
+    return counts.where(F.col("est_orders") >= F.lit(total * share)).select("dish_name", "est_orders")
 
 
 def stratified_sample(orders: DataFrame, strata: str = "state", fraction: float = 0.01, seed: int = 17) -> DataFrame:

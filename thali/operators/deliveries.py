@@ -87,3 +87,29 @@ def batch_quality_profile(feed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(any_blank, F.col("_n"))), F.lit(0)).cast("bigint").alias("blank_rows"),
         (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
     )
+
+
+def late_share_by_source(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per sending channel and arrival month: rows, late rows and their share.
+
+    A row is late when its order date is before the calendar date of its
+    file's window start. Rows of deliveries without a manifest entry have no
+    channel and are left out. The feed is reduced per (batch, order date)
+    before it meets the manifest.
+    """
+    per_day = feed.groupBy("batch_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    manifest = batches.select(
+        "batch_id",
+        "source",
+        F.to_date("window_start").alias("_window_day"),
+        F.trunc(F.to_date("received_at"), "month").alias("arrival_month"),
+    )
+    j = sized_join(per_day, manifest, ["batch_id"], "inner")
+    late = F.col("order_date") < F.col("_window_day")
+    out = j.groupBy("source", "arrival_month").agg(
+        F.sum("_n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("late_rows"),
+    )
+    return out.withColumn("late_share", F.col("late_rows").cast("double") / F.col("rows").cast("double")).orderBy(
+        "source", "arrival_month"
+    )

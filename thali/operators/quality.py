@@ -11,9 +11,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thali.functions.text import EXACT, FOLD, fold, is_blank
-from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS, TEXT_LIMITS
+from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, ORDERS, TEXT_COLUMNS, TEXT_LIMITS
 
 # Output names of the NULL profile, in order-column order.
 NULL_PROFILE_NAMES = {
@@ -39,14 +40,16 @@ def preview_rows(df: DataFrame, n: int = 100) -> DataFrame:
     return df.limit(n)
 
 
-def null_profile(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+def null_profile(df: DataFrame, columns: dict[str, str] | None = None, weight: str | None = None) -> DataFrame:
     """One row: per column, how many rows are NULL, all in one aggregate.
 
-    ``SUM(CASE ...)`` semantics: an empty input gives NULL, not 0.
+    ``SUM(CASE ...)`` semantics: an empty input gives NULL, not 0. With
+    ``weight``, each row stands for that many rows (grouped input).
     """
     columns = columns or NULL_PROFILE_NAMES
+    one = F.col(weight) if weight else F.lit(1)
     return df.agg(
-        *[F.sum(F.when(F.col(c).isNull(), 1).otherwise(0)).cast("bigint").alias(name) for c, name in columns.items()]
+        *[F.sum(F.when(F.col(c).isNull(), one).otherwise(0)).cast("bigint").alias(name) for c, name in columns.items()]
     )
 
 
@@ -196,3 +199,33 @@ def spelling_variants(clean: DataFrame, columns: list[str] = TEXT_COLUMNS) -> Da
     return with_fold.join(variants, ["column_name", "folded_value"], "left_semi").select(
         "column_name", "folded_value", "spelling", "rows"
     )
+
+
+def conform_types(
+    df: DataFrame,
+    schema: T.StructType = ORDERS,
+    limits: dict[str, int] = TEXT_LIMITS,
+    enforce_lengths: bool = False,
+) -> DataFrame:
+    """Convert columns to the declared types, as an insert into the star would.
+
+    Decimals are cast to their declared precision and scale (rounding half
+    up, e.g. 199.995 becomes 200.00); with ANSI mode on, a value that does
+    not fit fails the job instead of becoming NULL. With ``enforce_lengths``
+    text longer than its declared limit (in code points) also fails the job;
+    by default such rows are left in place and reported by
+    :func:`type_violations`, because one over-long name should not stop a
+    whole load.
+    """
+    cols = []
+    for f in [f for f in schema.fields if f.name in df.columns]:
+        c = F.col(f.name).cast(f.dataType)
+        if enforce_lengths and f.name in limits:
+            limit = limits[f.name]
+            c = F.when(
+                F.char_length(c) > limit,
+                F.raise_error(F.lit(f"value of {f.name} is longer than {limit} characters")).cast("string"),
+            ).otherwise(c)
+        cols.append(c.alias(f.name))
+    extra = [F.col(c) for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*cols, *extra)

@@ -59,9 +59,11 @@ def ordered_running_total(
     rank_col: str,
     cum_col: str,
     buckets: int = 64,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Global rank by ``sort_value`` descending (ties by ``tie_break`` ascending)
-    and the cumulative sum of ``sort_value`` down to each row.
+    and the cumulative sum of ``sort_value`` down to each row; with
+    ``total_col``, also the grand total (taken from the per-bucket sums).
 
     The boundaries are approximate quantiles of ``sort_value`` (``buckets - 1``
     numbers, read once on the driver), so the bucket of a row is a monotone
@@ -81,12 +83,17 @@ def ordered_running_total(
     )
     per_bucket = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"), F.sum(sort_value).alias("_s"))
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_bucket.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_n_before"),
         F.coalesce(F.sum("_s").over(prior), F.lit(0)).alias("_s_before"),
+        F.sum("_s").over(every).alias("_s_total"),
     )
     out = local.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(rank_col, (F.col("_n_before") + F.col("_rn")).cast("bigint")).withColumn(
+    out = out.withColumn(rank_col, (F.col("_n_before") + F.col("_rn")).cast("bigint")).withColumn(
         cum_col, F.col("_s_before") + F.col("_cum")
-    ).drop("_bucket", "_rn", "_cum", "_n_before", "_s_before")
+    )
+    if total_col:
+        out = out.withColumn(total_col, F.col("_s_total"))
+    return out.drop("_bucket", "_rn", "_cum", "_n_before", "_s_before", "_s_total")

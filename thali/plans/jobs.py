@@ -286,3 +286,11 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.price_anomaly_model(order_view(spark, data_dir))
+
+
+state_category_revenue = _report(reports.state_category_revenue)
+weighted_category_rating = _report(reports.weighted_category_rating)
+
+
+def late_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.late_share_by_source(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from thali.functions.text import EXACT, FOLD
 from thali.operators.audit import assert_keys_sound
-from thali.operators.quality import blank_rows, fold_text, null_profile
+from thali.operators.quality import blank_rows, conform_types, fold_text, null_profile
 from thali.operators.star import DIMENSIONS, Star, build_star, star_orders
 from thali.plans.reports import CORE_REPORTS
 from thali.schemas import ORDER_COLUMNS
@@ -68,18 +68,23 @@ def publish_star(
     location = database_location(spark, database, location)
     _create_database(spark, database, location)
 
-    # Checks on the raw feed, written next to the star.
-    write_table(null_profile(feed), database, "check_null_profile", location)
+    # Checks on the raw feed, written next to the star. The ten-column groups
+    # carry their multiplicity, so the NULL profile and the duplicate report
+    # both come from them; only the blank-row listing rescans the feed.
     write_table(blank_rows(feed), database, "check_blank_rows", location)
-
-    orders = feed.select(*ORDER_COLUMNS)
-    if text_match == FOLD:
-        orders = fold_text(orders)
-    groups = cut_lineage(orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
+    groups = cut_lineage(feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
+    write_table(null_profile(groups, weight="duplicate_count"), database, "check_null_profile", location)
     write_table(groups.where(F.col("duplicate_count") > 1), database, "check_duplicate_groups", location)
     clean = groups.select(*ORDER_COLUMNS)
-
-    star = build_star(feed, text_match=text_match, clean=clean)
+    if text_match == FOLD:
+        # Folding the exact distinct rows and de-duplicating again gives the
+        # distinct folded rows of the whole feed.
+        clean = fold_text(clean).distinct()
+    # Types are conformed after de-duplication, as an insert into the star would.
+    clean = conform_types(clean)
+
+    # Dimensions read the materialised groups: the same values as the feed, once each.
+    star = build_star(groups.select(*ORDER_COLUMNS), text_match=text_match, clean=clean)
     star = Star(**{**star.tables(), "fact_orders": cut_lineage(star.fact_orders)})
     assert_keys_sound(star)
 

@@ -440,6 +440,35 @@ FROM g GROUP BY 1
 """
 
 
+STATE_CATEGORY_REVENUE_SQL = (
+    _FACT
+    + """SELECT state, category, count(*) AS total_orders, CAST(sum(price_inr) AS DECIMAL(20,2)) AS total_revenue
+FROM fact GROUP BY 1, 2 ORDER BY 1, 3 DESC, 2"""
+)
+
+WEIGHTED_CATEGORY_RATING_SQL = (
+    _FACT
+    + "SELECT category, count(*) AS total_orders, "
+    + _TRUNC_AVG.format(c="rating")
+    + """ AS avg_rating,
+       CASE WHEN sum(rating_count) FILTER (WHERE rating IS NOT NULL AND rating_count > 0) > 0
+            THEN CAST(sum(rating * rating_count) FILTER (WHERE rating IS NOT NULL AND rating_count > 0) AS DOUBLE)
+                 / CAST(sum(rating_count) FILTER (WHERE rating IS NOT NULL AND rating_count > 0) AS DOUBLE) END
+         AS weighted_avg_rating,
+       CAST(coalesce(sum(rating_count) FILTER (WHERE rating IS NOT NULL AND rating_count > 0), 0) AS BIGINT)
+         AS total_rating_count
+FROM fact GROUP BY 1 ORDER BY 2 DESC, 1"""
+)
+
+LATE_SHARE_BY_SOURCE_SQL = """
+SELECT b.source, CAST(date_trunc('month', CAST(b.received_at AS DATE)) AS DATE) AS arrival_month,
+       count(*) AS rows,
+       CAST(count(*) FILTER (WHERE f.order_date < CAST(b.window_start AS DATE)) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE f.order_date < CAST(b.window_start AS DATE)) AS DOUBLE) / count(*) AS late_share
+FROM order_feed f JOIN feed_batches b USING (batch_id)
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 INGEST_FEED_INCREMENTAL_SQL = _FACT + "SELECT * FROM fact"
 
 # Query name -> reference SQL.
@@ -495,4 +524,7 @@ REPORT_SQL = {
     "batch_arrival_lateness": BATCH_ARRIVAL_LATENESS_SQL,
     "batch_quality_profile": BATCH_QUALITY_PROFILE_SQL,
     "ingest_feed_incremental": INGEST_FEED_INCREMENTAL_SQL,
+    "state_category_revenue": STATE_CATEGORY_REVENUE_SQL,
+    "weighted_category_rating": WEIGHTED_CATEGORY_RATING_SQL,
+    "late_share_by_source": LATE_SHARE_BY_SOURCE_SQL,
 }

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.bands import band_case, legacy_price_band
-from thali.functions.dates import day_name, month_name, week_of_year
+from thali.functions.dates import day_name, month_name, week_of_year, weekday_number
 from thali.functions.numbers import display_2dp, pct_change, truncated_mean
 from thali.operators.ranking import ordered_running_total, running_total, top_n, top_n_per_group
 from thali.operators.sized_join import sized_join
 from thali.schemas import ORDER_COLUMNS
+from thali.session import cut_lineage
 
 def _orders() -> F.Column:
     return F.count(F.lit(1)).alias("total_orders")
@@ -99,12 +100,13 @@ def yearly_orders(orders: DataFrame) -> DataFrame:
     return orders.groupBy(F.year("order_date").alias("year")).agg(_orders()).orderBy("year")
 
 
-def weekday_orders(orders: DataFrame) -> DataFrame:
-    """Orders per weekday, Sunday first; the weekday number sorts but is not output."""
+def weekday_orders(orders: DataFrame, week_start: str = "sunday") -> DataFrame:
+    """Orders per weekday, Sunday first (or Monday first); the sort number is not output."""
     return (
         orders.groupBy(F.dayofweek("order_date").alias("_wd"))
         .agg(_orders())
-        .orderBy("_wd")
+        .withColumn("_sort", weekday_number(F.date_add(F.lit(_SUNDAY).cast("date"), F.col("_wd") - 1), week_start))
+        .orderBy("_sort")
         .select(_weekday_name("_wd").alias("day_name"), "total_orders")
     )
 
@@ -200,6 +202,7 @@ def revenue_by_state(orders: DataFrame) -> DataFrame:
 def revenue_share_by_state(orders: DataFrame) -> DataFrame:
     """Each state's revenue and its % share of all revenue (one row per state)."""
     per_state = orders.groupBy("state").agg(_revenue())
+    # One row per state reaches this window, so its single partition stays small.
     total = F.sum("total_revenue").over(Window.partitionBy())
     return per_state.select(
         "state",
@@ -290,21 +293,19 @@ def restaurant_footprint(orders: DataFrame) -> DataFrame:
 
 def restaurant_revenue_pareto(orders: DataFrame) -> DataFrame:
     """Restaurant names by revenue with rank and cumulative share of all revenue."""
-    per_name = orders.where(F.col("price_inr").isNotNull()).groupBy("restaurant_name").agg(_revenue())
-    ranked = ordered_running_total(per_name, "total_revenue", "restaurant_name", "revenue_rank", "_running")
-    total = F.sum("total_revenue").over(Window.partitionBy())
-    return (
-        ranked.withColumn("_total", total)
-        .select(
-            "restaurant_name",
-            "total_revenue",
-            "revenue_rank",
-            F.when(F.col("_total") != 0, F.col("_running").cast("double") / F.col("_total").cast("double")).alias(
-                "cumulative_share"
-            ),
-        )
-        .orderBy("revenue_rank")
+    # Materialised once: the bucket boundaries and the ranking both read it.
+    per_name = cut_lineage(orders.where(F.col("price_inr").isNotNull()).groupBy("restaurant_name").agg(_revenue()))
+    ranked = ordered_running_total(
+        per_name, "total_revenue", "restaurant_name", "revenue_rank", "_running", total_col="_total"
     )
+    return ranked.select(
+        "restaurant_name",
+        "total_revenue",
+        "revenue_rank",
+        F.when(F.col("_total") != 0, F.col("_running").cast("double") / F.col("_total").cast("double")).alias(
+            "cumulative_share"
+        ),
+    ).orderBy("revenue_rank")
 
 
 # ---------------------------------------------------------------- prices, ratings
@@ -487,3 +488,35 @@ def category_orders_folded(folded_orders: DataFrame, feed: DataFrame) -> DataFra
         .select(F.col("_shown").alias("category"), "total_orders")
         .orderBy(F.col("total_orders").desc(), "category")
     )
+
+
+def state_category_revenue(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per state and menu category, for regional menu analysis."""
+    return (
+        orders.groupBy("state", "category")
+        .agg(_orders(), _revenue())
+        .orderBy("state", F.col("total_orders").desc(), "category")
+    )
+
+
+def weighted_category_rating(orders: DataFrame) -> DataFrame:
+    """Per category: the plain mean rating and the mean weighted by each row's rating count.
+
+    Rows with a NULL rating or rating count are left out of the weighted
+    mean; it is NULL when no weight is positive.
+    """
+    rated = F.col("rating").isNotNull() & F.col("rating_count").isNotNull() & (F.col("rating_count") > 0)
+    weight = F.when(rated, F.col("rating_count").cast("long"))
+    weighted_sum = F.sum(F.when(rated, F.col("rating") * F.col("rating_count")))
+    return (
+        orders.groupBy("category")
+        .agg(
+            _orders(),
+            truncated_mean("rating").alias("avg_rating"),
+            F.when(F.sum(weight) > 0, weighted_sum.cast("double") / F.sum(weight).cast("double")).alias(
+                "weighted_avg_rating"
+            ),
+            F.coalesce(F.sum(weight), F.lit(0)).cast("bigint").alias("total_rating_count"),
+        )
+        .orderBy(F.col("total_orders").desc(), "category")
+    )

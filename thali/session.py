@@ -22,12 +22,13 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names; required, never invented."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder to cut lineage")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
