@@ -131,3 +131,34 @@ def test_incremental_load_resumes_and_matches_rebuild(spark, sf0001):
     assert incremental.ingest_feed_incremental(feed, batches, location) == 0
     ids = [r[0] for r in spark.read.parquet(f"{location}/fact_state").select("order_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_salted_joins_give_the_same_star(spark, sf0001):
+    """With broadcasting ruled out, every lookup takes the salted shuffle join."""
+    feed = read_order_feed(spark, sf0001)
+    normal = build_star(feed)
+    salted = build_star(feed, broadcast_limit=-1)
+    a = sorted(tuple(r) for r in star_orders(normal).collect())
+    b = sorted(tuple(r) for r in star_orders(salted, broadcast_limit=-1).collect())
+    assert a == b
+    assert salted.fact_orders.count() == normal.fact_orders.count()
+
+
+def test_preview_is_a_sub_multiset_of_the_feed(spark, sf0001):
+    from collections import Counter
+
+    from thali.plans import jobs
+
+    preview = Counter(tuple(r) for r in jobs.preview_rows(spark, sf0001).collect())
+    feed = Counter(tuple(r) for r in read_order_feed(spark, sf0001).collect())
+    assert sum(preview.values()) == 100
+    assert all(feed[r] >= n for r, n in preview.items())
+
+
+def test_price_outliers_with_salted_join(spark, sf0001):
+    from thali.plans import reports
+
+    orders = quality.fact_rows(quality.clean_orders(read_order_feed(spark, sf0001)))
+    base = sorted(tuple(r) for r in reports.price_outliers(orders).collect())
+    salted = sorted(tuple(r) for r in reports.price_outliers(orders, broadcast_limit=-1).collect())
+    assert base == salted

@@ -524,6 +524,7 @@ REPORT_SQL = {
     "batch_arrival_lateness": BATCH_ARRIVAL_LATENESS_SQL,
     "batch_quality_profile": BATCH_QUALITY_PROFILE_SQL,
     "ingest_feed_incremental": INGEST_FEED_INCREMENTAL_SQL,
+    "export_orders_csv": DEDUPLICATE_SQL,
     "state_category_revenue": STATE_CATEGORY_REVENUE_SQL,
     "weighted_category_rating": WEIGHTED_CATEGORY_RATING_SQL,
     "late_share_by_source": LATE_SHARE_BY_SOURCE_SQL,

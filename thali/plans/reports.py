@@ -25,7 +25,7 @@ from thali.functions.numbers import display_2dp, pct_change, truncated_mean
 from thali.operators.ranking import ordered_running_total, running_total, top_n, top_n_per_group
 from thali.operators.sized_join import sized_join
 from thali.schemas import ORDER_COLUMNS
-from thali.session import cut_lineage
+from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage
 
 def _orders() -> F.Column:
     return F.count(F.lit(1)).alias("total_orders")
@@ -387,13 +387,13 @@ def category_price_stats(orders: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(orders: DataFrame, factor: float = 10.0) -> DataFrame:
+def price_outliers(orders: DataFrame, factor: float = 10.0, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Priced rows at or below 0, or more than ``factor`` times off their dish's median price."""
     medians = orders.groupBy("dish_name").agg(
         F.percentile(F.col("price_inr").cast("double"), F.lit(0.5)).alias("dish_median_price")
     )
     priced = orders.where(F.col("price_inr").isNotNull())
-    joined = sized_join(priced, medians, ["dish_name"])
+    joined = sized_join(priced, medians, ["dish_name"], "inner", broadcast_limit)
     p = F.col("price_inr").cast("double")
     m = F.col("dish_median_price")
     flagged = (p <= 0) | (p > m * factor) | (p < m / factor)
