@@ -1,10 +1,12 @@
 """CSV export and import of order rows that keeps NULL, '' and '  ' apart.
 
-Spark's CSV writer trims outer spaces by default and its reader turns an
-unquoted empty field into NULL. The options here write NULL as an unquoted
-empty field, the empty string as a quoted ``""``, keep outer spaces, and read
-back with the declared schema, so every value survives the round trip
-(including commas, quotes, non-ASCII text and decimal scale).
+Spark's CSV writer trims outer spaces unless told not to. It writes NULL as
+an unquoted empty field and the empty string as a quoted ``""``. On reading,
+both would come back as NULL while the NULL marker is the empty string, so
+the reader is given a marker that never occurs in the data: an unquoted
+empty field still reads as NULL, and a quoted ``""`` stays ''. With the
+declared schema every value survives the round trip (commas, quotes, outer
+spaces, non-ASCII text, decimal scale).
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ _WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
@@ -33,6 +34,8 @@ _READ_OPTIONS = {
     "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "mode": "FAILFAST",
+    # Only unquoted empty fields map to this marker, so they alone read as NULL.
+    "nullValue": "\u0000",
     # Quoted values may hold line breaks; each written file is read by one
     # task, and the writer produces one file per task, so reads stay parallel.
     "multiLine": "true",
