@@ -294,3 +294,4 @@ weighted_category_rating = _report(reports.weighted_category_rating)
 
 def late_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_share_by_source(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))
+restaurant_rating_trend = _report(reports.restaurant_rating_trend)

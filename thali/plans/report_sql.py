@@ -469,6 +469,19 @@ FROM order_feed f JOIN feed_batches b USING (batch_id)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
 
+RESTAURANT_RATING_TREND_SQL = (
+    _FACT
+    + """, m AS (
+  SELECT restaurant_name, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+         count(*) AS rated_orders, """
+    + _TRUNC_AVG.format(c="rating")
+    + """ AS avg_rating
+  FROM fact WHERE rating IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, lag(avg_rating) OVER (PARTITION BY restaurant_name ORDER BY year, month) AS prev_avg_rating,
+       avg_rating - lag(avg_rating) OVER (PARTITION BY restaurant_name ORDER BY year, month) AS change
+FROM m ORDER BY 1, 2, 3"""
+)
+
 INGEST_FEED_INCREMENTAL_SQL = _FACT + "SELECT * FROM fact"
 
 # Query name -> reference SQL.
@@ -528,4 +541,5 @@ REPORT_SQL = {
     "state_category_revenue": STATE_CATEGORY_REVENUE_SQL,
     "weighted_category_rating": WEIGHTED_CATEGORY_RATING_SQL,
     "late_share_by_source": LATE_SHARE_BY_SOURCE_SQL,
+    "restaurant_rating_trend": RESTAURANT_RATING_TREND_SQL,
 }

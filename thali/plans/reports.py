@@ -520,3 +520,20 @@ def weighted_category_rating(orders: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("total_orders").desc(), "category")
     )
+
+
+def restaurant_rating_trend(orders: DataFrame) -> DataFrame:
+    """Monthly mean rating per restaurant name and its change against the name's previous rated month.
+
+    Ratings are aggregated per (name, month) first, so the per-name window
+    holds one row per month however many orders a chain has.
+    """
+    monthly = (
+        orders.where(F.col("rating").isNotNull())
+        .groupBy("restaurant_name", F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("rated_orders"), truncated_mean("rating").alias("avg_rating"))
+    )
+    w = Window.partitionBy("restaurant_name").orderBy("year", "month")
+    return monthly.withColumn("prev_avg_rating", F.lag("avg_rating").over(w)).withColumn(
+        "change", F.col("avg_rating") - F.col("prev_avg_rating")
+    ).orderBy("restaurant_name", "year", "month")
