@@ -119,10 +119,14 @@ def test_incremental_load_resumes_and_matches_rebuild(spark, sf0001):
     batches = read_feed_batches(spark, sf0001)
     location = scratch_path(spark, "incremental-test")
     assert incremental.ingest_feed_incremental(feed, batches, location, max_deliveries=2) == 2
-    before = sorted(tuple(r) for r in spark.read.parquet(f"{location}/dim_restaurant").collect())
+    before = sorted(tuple(r) for r in incremental.dimensions(spark, location)["dim_restaurant"].collect())
     incremental.ingest_feed_incremental(feed, batches, location)
-    after = {tuple(r) for r in spark.read.parquet(f"{location}/dim_restaurant").collect()}
+    dims = incremental.dimensions(spark, location)
+    after = {tuple(r) for r in dims["dim_restaurant"].collect()}
     assert set(before) <= after  # existing keys never change
+    for name, df in dims.items():
+        ids = sorted(r[0] for r in df.select(df.columns[0]).collect())
+        assert ids == list(range(1, len(ids) + 1)), name
     got = rows_of(incremental.incremental_star_orders(spark, location).collect())
     want = rows_of(duck(sf0001).execute(INGEST_FEED_INCREMENTAL_SQL).fetchall())
     ok, diff = same_multiset(got, want)

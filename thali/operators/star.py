@@ -91,20 +91,19 @@ def dimension(orders: DataFrame, columns: list[str], id_col: str, buckets: int |
     return assign_surrogate_keys(members, columns, id_col, buckets)
 
 
-def build_dimensions(orders: DataFrame, buckets: int | None = None) -> dict[str, DataFrame]:
-    """All five dimensions from one scan, one distinct and one key assignment.
+def dimension_members(orders: DataFrame) -> DataFrame:
+    """Distinct dimension members of order rows as (dim, k1, k2, k3) text rows.
 
-    Each order row is unpivoted into one member per dimension (text keys, the
-    date as ISO text), the members are de-duplicated together and numbered
-    1..N within each dimension, and the result is materialised once in the
-    shared checkpoint folder. The dimensions are then filters of it.
+    Each order row is unpivoted into one member per dimension (the date as
+    ISO text; unused key slots NULL) and the members of all five dimensions
+    are de-duplicated together in one aggregate. NULL dates are not members.
     """
 
     def member(name: str, cols: list[Column]) -> Column:
         padded = cols + [F.lit(None).cast("string")] * (3 - len(cols))
         return F.struct(F.lit(name).alias("dim"), *[c.alias(f"k{i}") for i, c in enumerate(padded, 1)])
 
-    members = (
+    return (
         orders.select(
             F.explode(
                 F.array(
@@ -120,20 +119,36 @@ def build_dimensions(orders: DataFrame, buckets: int | None = None) -> dict[str,
         .where((F.col("dim") != "dim_date") | F.col("k1").isNotNull())
         .distinct()
     )
-    keyed = cut_lineage(assign_surrogate_keys(members, ["k1", "k2", "k3"], "_id", buckets, within=["dim"]))
+
+
+def split_dimensions(members: DataFrame, id_col: str = "_id") -> dict[str, DataFrame]:
+    """The five dimension tables from keyed (dim, k1, k2, k3, id) members."""
     dims = {}
-    for name, (cols, id_col) in DIMENSIONS.items():
-        part = keyed.where(F.col("dim") == name)
+    for name, (cols, dim_id) in DIMENSIONS.items():
+        part = members.where(F.col("dim") == name)
         if name == "dim_date":
             day = F.col("k1").cast("date").alias("full_date")
-            dims[name] = part.select(F.col("_id").alias(id_col), day).select(
-                id_col, "full_date", *calendar_columns("full_date")
+            dims[name] = part.select(F.col(id_col).alias(dim_id), day).select(
+                dim_id, "full_date", *calendar_columns("full_date")
             )
         else:
-            dims[name] = part.select(F.col("_id").alias(id_col), *[F.col(f"k{i}").alias(c) for i, c in enumerate(cols, 1)])
+            dims[name] = part.select(
+                F.col(id_col).alias(dim_id), *[F.col(f"k{i}").alias(c) for i, c in enumerate(cols, 1)]
+            )
     return dims
 
 
+def build_dimensions(orders: DataFrame, buckets: int | None = None) -> dict[str, DataFrame]:
+    """All five dimensions from one scan, one distinct and one key assignment.
+
+    Members are numbered 1..N within each dimension and materialised once in
+    the shared checkpoint folder; the dimensions are then filters of them.
+    """
+    members = dimension_members(orders)
+    keyed = cut_lineage(assign_surrogate_keys(members, ["k1", "k2", "k3"], "_id", buckets, within=["dim"]))
+    return split_dimensions(keyed)
+
+
 def lookup(
     rows: DataFrame,
     dim: DataFrame,

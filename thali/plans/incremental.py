@@ -3,7 +3,8 @@
 State lives in a folder of Parquet tables:
 
 * ``loads``: one row per loaded delivery (batch_id, file_name, sequence);
-* ``dim_*``: the five dimensions, appended with new members only;
+* ``members``: the members of all five dimensions as (dim, k1, k2, k3, id),
+  appended with new members only; the dimension tables are views of it;
 * ``fact_state``: the fact rows with their surrogate keys and natural key
   values, partitioned by order month.
 
@@ -33,11 +34,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thali.functions.dates import calendar_columns
 from thali.operators.keys import assign_surrogate_keys
 from thali.operators.quality import fact_rows
 from thali.operators.sized_join import sized_join
-from thali.operators.star import DIMENSIONS, FACT_LINKS
+from thali.operators.star import FACT_LINKS, dimension_members, split_dimensions
 from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, ORDERS
 from thali.session import cut_lineage
 from thali.streaming.feed_stream import path_exists
@@ -83,18 +83,28 @@ def _max_id(df: DataFrame | None, id_col: str) -> int:
     return int(v or 0)
 
 
-def _add_members(spark: SparkSession, location: str, name: str, rows: DataFrame) -> None:
-    cols, id_col = DIMENSIONS[name]
-    src = [c if c != "full_date" else "order_date" for c in cols]
-    members = rows.select(*[F.col(s).alias(c) for s, c in zip(src, cols)]).distinct()
-    existing = _table(spark, location, name)
+def _add_members(spark: SparkSession, location: str, rows: DataFrame) -> None:
+    """Append the delivery's new dimension members, numbered after each dimension's maximum."""
+    new = dimension_members(rows)
+    existing = _table(spark, location, "members")
     if existing is not None:
-        members = members.join(existing.select(*cols), cols, "left_anti")
-    offset = _max_id(existing, id_col)
-    keyed = assign_surrogate_keys(members, cols, id_col).withColumn(id_col, F.col(id_col) + F.lit(offset))
-    if name == "dim_date":
-        keyed = keyed.select(id_col, "full_date", *calendar_columns("full_date"))
-    _append(keyed, location, name)
+        same = [new[c].eqNullSafe(existing[c]) for c in ("dim", "k1", "k2", "k3")]
+        new = new.join(existing, same, "left_anti")
+        top = existing.groupBy("dim").agg(F.max("id").alias("_top"))
+    else:
+        top = new.select("dim").distinct().withColumn("_top", F.lit(0).cast("bigint"))
+    keyed = assign_surrogate_keys(new, ["k1", "k2", "k3"], "_id", within=["dim"])
+    # One row per dimension: a five-row table.
+    numbered = keyed.join(F.broadcast(top), "dim", "left").select(
+        "dim", "k1", "k2", "k3", (F.col("_id") + F.coalesce(F.col("_top"), F.lit(0))).cast("bigint").alias("id")
+    )
+    _append(numbered, location, "members")
+
+
+def dimensions(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The five dimension tables of the incremental star at ``location``."""
+    members = _table(spark, location, "members")
+    return split_dimensions(members, "id")
 
 
 def load_delivery(spark: SparkSession, feed: DataFrame, batch_id: int, location: str) -> None:
@@ -110,13 +120,11 @@ def load_delivery(spark: SparkSession, feed: DataFrame, batch_id: int, location:
     # The delivery's new rows are read by six writers below, one of which
     # appends to fact_state itself: materialise them once, reliably.
     rows = cut_lineage(rows)
-    for name in DIMENSIONS:
-        _add_members(spark, location, name, rows)
+    _add_members(spark, location, rows)
+    dims = dimensions(spark, location)
     keyed = rows
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
-        dim = _table(spark, location, dim_name).select(
-            id_col, *[F.col(d).alias(r) for d, r in zip(dim_cols, row_cols)]
-        )
+        dim = dims[dim_name].select(id_col, *[F.col(d).alias(r) for d, r in zip(dim_cols, row_cols)])
         keyed = sized_join(keyed, dim, row_cols, "inner")
     offset = _max_id(state, "order_id")
     order_cols = ID_COLUMNS + MEASURES
@@ -174,8 +182,9 @@ def incremental_star_orders(spark: SparkSession, location: str) -> DataFrame:
     if fact is None:
         return spark.createDataFrame([], ORDERS)
     out = fact.select("order_id", *ID_COLUMNS, *MEASURES)
+    dims = dimensions(spark, location)
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
-        dim = _table(spark, location, dim_name).select(id_col, *[F.col(d).alias(r) for d, r in zip(dim_cols, row_cols)])
+        dim = dims[dim_name].select(id_col, *[F.col(d).alias(r) for d, r in zip(dim_cols, row_cols)])
         out = sized_join(out, dim, [id_col], "inner")
     return out.select(*ORDER_COLUMNS)
 
