@@ -25,14 +25,19 @@ def sized_join(
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     salt_buckets: int = SALT_BUCKETS,
+    small_fits: bool | None = None,
 ) -> DataFrame:
     """``big.join(small, on, how)`` with a size-checked broadcast or a salted shuffle.
 
     ``how`` must keep ``big`` as the preserved side ('inner' or 'left').
+    ``small_fits`` passes on a size verdict measured earlier; without it the
+    small side is measured here.
     """
     if how not in ("inner", "left"):
         raise ValueError("sized_join supports 'inner' and 'left'")
-    if fits_broadcast(small, broadcast_limit):
+    if small_fits is None:
+        small_fits = fits_broadcast(small, broadcast_limit)
+    if small_fits:
         return big.join(F.broadcast(small), on, how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(salt_buckets)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))

@@ -23,6 +23,10 @@ always equals a full rebuild. Each loaded delivery:
 4. appends the new fact rows with their keys;
 5. records the delivery in ``loads``.
 
+Delivery sizes, content hashes and touched months come from one aggregate
+over the feed, and each run stages the feed once by batch_id, so every
+delivery reads only its own partition.
+
 Every step is idempotent against what earlier steps wrote, so a job that
 stops anywhere and is started again neither loses nor repeats rows.
 """
@@ -30,20 +34,22 @@ stops anywhere and is started again neither loses nor repeats rows.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.operators.keys import assign_surrogate_keys
-from thali.operators.quality import fact_rows
+from thali.operators.quality import fact_rows, has_null_key
 from thali.operators.sized_join import sized_join
 from thali.operators.star import FACT_LINKS, dimension_members, split_dimensions
 from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, ORDERS
-from thali.session import cut_lineage
+from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage
 from thali.streaming.feed_stream import path_exists
 
 MEASURES = ["price_inr", "rating", "rating_count"]
 ID_COLUMNS = list(FACT_LINKS)
+FACT_DIMENSIONS = [dim for dim, _, _ in FACT_LINKS.values()]
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame | None:
@@ -69,11 +75,21 @@ def delivery_order(feed: DataFrame, batches: DataFrame) -> list[tuple[int, str |
     return [(r.batch_id, r.file_name) for r in named.orderBy("_t", "batch_id").collect()]
 
 
-def fingerprint(feed: DataFrame, batch_id: int) -> tuple[int, str]:
-    """(row count, sum of row hashes) of one delivery: equal for identical content."""
+def delivery_profiles(feed: DataFrame) -> dict[int, tuple[int, str, list]]:
+    """Per delivery, in one aggregate pass: (row count, content hash, months touched).
+
+    The content hash is the sum of the row hashes, so it does not depend on
+    row order; identical files give identical (count, hash). One row per
+    delivered file comes back: metadata bounded by the number of files.
+    """
     h = F.xxhash64(*[F.col(c) for c in ORDER_COLUMNS]).cast("decimal(38,0)")
-    r = feed.where(F.col("batch_id") == batch_id).agg(F.count(F.lit(1)), F.coalesce(F.sum(h), F.lit(0))).first()
-    return int(r[0]), str(r[1])
+    month = F.when(~has_null_key(), F.trunc("order_date", "month"))
+    profiles = feed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.coalesce(F.sum(h), F.lit(0)).cast("string").alias("_hash"),
+        F.collect_set(month).alias("_months"),
+    )
+    return {r.batch_id: (int(r._n), r._hash, list(r._months)) for r in profiles.collect()}
 
 
 def _max_id(df: DataFrame | None, id_col: str) -> int:
@@ -101,19 +117,30 @@ def _add_members(spark: SparkSession, location: str, rows: DataFrame) -> None:
     _append(numbered, location, "members")
 
 
+def _broadcastable(spark: SparkSession, location: str) -> dict[str, bool]:
+    """Per dimension, whether its measured size is under the broadcast bound (one pass)."""
+    members = _table(spark, location, "members")
+    size = F.lit(24) + sum(F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in ("k1", "k2", "k3"))
+    measured = {r.dim: r.b for r in members.groupBy("dim").agg(F.sum(size).alias("b")).collect()}
+    return {name: measured.get(name, 0) <= BROADCAST_LIMIT_BYTES for name in FACT_DIMENSIONS}
+
+
 def dimensions(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """The five dimension tables of the incremental star at ``location``."""
     members = _table(spark, location, "members")
     return split_dimensions(members, "id")
 
 
-def load_delivery(spark: SparkSession, feed: DataFrame, batch_id: int, location: str) -> None:
-    """Load one delivery's new rows into the star at ``location``."""
-    rows = fact_rows(feed.where(F.col("batch_id") == batch_id).select(*ORDER_COLUMNS).distinct())
+def load_delivery(spark: SparkSession, delivery: DataFrame, months: list, location: str) -> None:
+    """Load one delivery's new rows into the star at ``location``.
+
+    ``months`` are the order months the delivery touches: only those
+    partitions of the loaded fact are read to find rows already present.
+    """
+    rows = fact_rows(delivery.select(*ORDER_COLUMNS).distinct())
     rows = rows.withColumn("_month", F.trunc("order_date", "month"))
     state = _table(spark, location, "fact_state")
     if state is not None:
-        months = [r[0] for r in rows.select("_month").distinct().collect()]
         touched = state.where(F.col("_month").isin(months)).select(*ORDER_COLUMNS, "_month")
         cond = [rows[c].eqNullSafe(touched[c]) for c in ORDER_COLUMNS + ["_month"]]
         rows = rows.join(touched, cond, "left_anti")
@@ -122,10 +149,12 @@ def load_delivery(spark: SparkSession, feed: DataFrame, batch_id: int, location:
     rows = cut_lineage(rows)
     _add_members(spark, location, rows)
     dims = dimensions(spark, location)
+    small = _broadcastable(spark, location)
     keyed = rows
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
         dim = dims[dim_name].select(id_col, *[F.col(d).alias(r) for d, r in zip(dim_cols, row_cols)])
-        keyed = sized_join(keyed, dim, row_cols, "inner")
+        # The size was measured for all dimensions at once; pass the verdict on.
+        keyed = sized_join(keyed, dim, row_cols, "inner", small_fits=small[dim_name])
     offset = _max_id(state, "order_id")
     order_cols = ID_COLUMNS + MEASURES
     numbered = assign_surrogate_keys(keyed.select(*ORDER_COLUMNS, "_month", *ID_COLUMNS), order_cols, "order_id")
@@ -133,6 +162,16 @@ def load_delivery(spark: SparkSession, feed: DataFrame, batch_id: int, location:
     _append(numbered, location, "fact_state", partition_by="_month")
 
 
+def stage_deliveries(feed: DataFrame, folder: str) -> DataFrame:
+    """Write the feed once, partitioned by batch_id, so each delivery is read alone.
+
+    A landing area already laid out one folder per delivery needs no staging;
+    a single feed table would otherwise be scanned once per delivery.
+    """
+    feed.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+    return feed.sparkSession.read.schema(feed.schema).parquet(folder)
+
+
 def ingest_feed_incremental(
     feed: DataFrame,
     batches: DataFrame,
@@ -154,15 +193,19 @@ def ingest_feed_incremental(
                 done_files[r.file_name] = (r.row_count, r.content_hash)
     seq = len(done_ids)
     loaded = 0
-    for batch_id, file_name in delivery_order(feed, batches):
+    pending = [(b, f) for b, f in delivery_order(feed, batches) if b not in done_ids]
+    if not pending:
+        return 0
+    profiles = delivery_profiles(feed)
+    staged = stage_deliveries(feed, os.path.join(location, f"_staged-{uuid.uuid4().hex[:12]}"))
+    for batch_id, file_name in pending:
         if max_deliveries is not None and loaded >= max_deliveries:
             break
-        if batch_id in done_ids:
-            continue
-        content = fingerprint(feed, batch_id)
+        count, content_hash, months = profiles[batch_id]
+        content = (count, content_hash)
         skipped = file_name is not None and done_files.get(file_name) == content
         if not skipped:
-            load_delivery(spark, feed, batch_id, location)
+            load_delivery(spark, staged.where(F.col("batch_id") == batch_id), months, location)
         seq += 1
         record = spark.createDataFrame(
             [(batch_id, file_name, seq, skipped, content[0], content[1])],
