@@ -2,8 +2,8 @@
 
 Two flavours:
 
-* :func:`legacy_price_band` reproduces the original report's CASE expression
-  exactly, including its defects: the inclusive ranges leave gaps
+* :func:`legacy_price_band` reproduces the legacy price-range rules exactly,
+  including their defects: the inclusive ranges leave gaps
   (199.01-199.99, 299.01-299.99), there is no 400-499 band, and everything
   that matches no rule, NULL included, falls into '500+'.
 * :func:`band_case` assigns a price to a row of a contiguous band table
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The original report's band labels and inclusive boundaries, in rule order:
+# Legacy price-range labels and inclusive boundaries, in rule order:
 # (label, lower, upper); the first rule that holds wins, '500+' takes the rest.
 LEGACY_BANDS = [
     ("Under 100", None, 100),
@@ -27,7 +27,7 @@ LEGACY_OTHERWISE = "500+"
 
 
 def legacy_price_band(price: str | Column = "price_inr") -> Column:
-    """The original CASE: '< 100', then three inclusive BETWEEN ranges, else '500+'."""
+    """Legacy rules: '< 100', then three inclusive BETWEEN ranges, else '500+'."""
     p = F.col(price) if isinstance(price, str) else price
     label = None
     for name, lo, hi in LEGACY_BANDS:

@@ -1,6 +1,6 @@
 """Key audits of a star: primary keys and fact-to-dimension links.
 
-The original database enforced these as constraints on insert. Parquet
+A relational database would enforce these as constraints on insert. Parquet
 tables have no constraints, so the build runs them as audits before anything
 is published. Each audit is one aggregate per table; the foreign-key audit
 is an anti-join whose dimension side is size-checked before broadcast.

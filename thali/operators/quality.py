@@ -79,8 +79,8 @@ def duplicate_groups(df: DataFrame, keys: list[str] = ORDER_COLUMNS) -> DataFram
 def deduplicate(df: DataFrame, keys: list[str] = ORDER_COLUMNS) -> DataFrame:
     """One row per distinct combination of ``keys`` (NULLs equal), those columns only.
 
-    Genuine repeat orders of the same dish on the same day merge, as in the
-    original pipeline. The input is never modified; this returns a new plan
+    Genuine repeat orders of the same dish on the same day merge on purpose:
+    without an order id they cannot be told apart. The input is never modified; this returns a new plan
     (a hash aggregate on all key columns, with map-side de-duplication).
     """
     return df.select(*keys).distinct()

@@ -312,7 +312,7 @@ def restaurant_revenue_pareto(orders: DataFrame) -> DataFrame:
 
 
 def price_range_orders(orders: DataFrame) -> DataFrame:
-    """Orders per price band with the original labels and gaps ('500+' takes the rest)."""
+    """Orders per price band with the legacy labels and gaps ('500+' takes the rest)."""
     return (
         orders.groupBy(legacy_price_band("price_inr").alias("price_range"))
         .agg(_orders())
@@ -447,7 +447,7 @@ def top_categories_per_city(orders: DataFrame, n: int = 3) -> DataFrame:
     return ranked.orderBy("city", F.col("total_orders").desc(), "category")
 
 
-# The reports of the original reporting script, in its order. Each takes the
+# The core reports, in their customary order. Each takes the
 # orders view only.
 CORE_REPORTS = {
     "kpi_total_orders": kpi_total_orders,
