@@ -4,8 +4,6 @@ import math
 import unicodedata
 from collections import defaultdict
 
-import pytest
-
 from helpers import duck
 from thali.plans import jobs
 from thali.plans.report_sql import _FACT

@@ -1,8 +1,5 @@
 """Star build: dense repeatable keys, key audits, fact law, publishing and refresh."""
 
-import datetime
-import decimal
-
 from helpers import duck, rows_of, same_multiset
 from thali.functions.text import FOLD
 from thali.operators.audit import foreign_key_check, primary_key_check

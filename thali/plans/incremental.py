@@ -43,7 +43,7 @@ from thali.operators.keys import assign_surrogate_keys
 from thali.operators.quality import fact_rows, has_null_key
 from thali.operators.sized_join import sized_join
 from thali.operators.star import FACT_LINKS, dimension_members, split_dimensions
-from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, ORDERS
+from thali.schemas import ORDER_COLUMNS, ORDERS
 from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage
 from thali.streaming.feed_stream import path_exists
 
@@ -231,5 +231,3 @@ def incremental_star_orders(spark: SparkSession, location: str) -> DataFrame:
         out = sized_join(out, dim, [id_col], "inner")
     return out.select(*ORDER_COLUMNS)
 
-
-__all__ = ["ingest_feed_incremental", "incremental_star_orders", "delivery_order", "KEY_COLUMNS"]
