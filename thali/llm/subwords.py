@@ -11,6 +11,7 @@ strings of special tokens go through the library whole.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -24,8 +25,8 @@ UNUSUAL_SPACE = re.compile(r"[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200
 # A token boundary whatever stands further left or right.
 STABLE = re.compile(r"(?<=[^\s]) (?=[^\s])")
 
-#: Words remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 300_000
+#: Words remembered by one Python worker.
+REMEMBERED_WORDS = 600_000
 #: Characters that are encoded at once, and the first overlap of two such chunks.
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 256
 
@@ -56,7 +57,7 @@ class Encoder:
         self.remembered, self.words = remembered, {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
+        return [np.asarray(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def plain(self, text: str) -> bool:
         """Whether the text may be split at every space."""
@@ -84,9 +85,10 @@ class Encoder:
         heads = self.whole([t if s is None else s[0] for t, s in zip(texts, split)])
         tails = [s[1:] if s else [] for s in split]
         new = set().union(*tails).difference(self.words)
-        if len(self.words) + len(new) > self.remembered:  # what is forgotten must be learnt again
-            self.words.clear()
-            new = set().union(*tails)
+        if len(self.words) + len(new) > self.remembered:
+            # The words learnt first are the most frequent ones, so the later half goes.
+            self.words = dict(itertools.islice(self.words.items(), self.remembered // 2))
+            new = set().union(*tails).difference(self.words)
         self._learn(list(new))
         known = self.words.__getitem__
         return [h + b"".join(map(known, t)) for h, t in zip(heads, tails)]
