@@ -5,14 +5,15 @@ is one of its own, rarer ones share a class and have a fixed share of it. One
 attention layer predicts the next class from a window of classes. It starts from
 the factorised statistics of neighbouring classes and is trained in numpy by
 replicas that work on their own part of the corpus and are averaged after each
-round; each training document gives one window, so training grows with the
-corpus. A text is scored in overlapping windows: each gives ``CONTEXT`` subwords
+round; each training document gives windows, so training grows with the corpus. A text is scored in overlapping windows: each gives ``CONTEXT`` subwords
 to look back on and scores the ``STRIDE`` after them, so every subword is scored
 once.
 
-Beside it stands a word unigram model of the same training texts. Its counts are
-taken and looked up by blocks of documents, and only the distinct words of a
-block travel.
+A word unigram model of the same training texts stands beside it. Its counts are
+taken and looked up by blocks of documents, so only the distinct words of a
+block travel. The model's probability of a word is the mean of the two: the
+unigram knows frequent words best, the attention model those rarely or never
+seen.
 """
 
 from __future__ import annotations
@@ -26,15 +27,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thali.llm.phrase_index import WordHasher
+from thali.llm.simhash import FOLD
 from thali.llm.subwords import default_tokenizer, encoder, slices
 from thali.session import cut_lineage, scratch_path
 
 CONTEXT, STRIDE = 16, 32
 SPAN = CONTEXT + STRIDE - 1  # subwords that a window reads to predict STRIDE
 CLASSES, SHARED, WIDTH = 192, 32, 24
-REPLICAS, ROUNDS, LEAST_STEPS, BATCH = 24, 3, 40, 32
-#: Words in a block of documents, and parts into which the words of all blocks are dealt.
-BLOCK_WORDS = 2_000_000
+#: Copies trained side by side, rounds after which they are averaged, and batches in a round at least.
+REPLICAS, ROUNDS, LEAST_STEPS, BATCH = 12, 3, 100, 32
+#: Windows that a training document gives.
+WINDOWS_EACH = 2
+#: Words in a block of documents.
+BLOCK_WORDS = 1_000_000
 
 WORDS = WordHasher(b for b in range(256) if b not in b" \t\n\r\x0b\x0c")
 
@@ -86,16 +91,20 @@ MASK = np.where(np.arange(SPAN) <= np.arange(CONTEXT - 1, SPAN)[:, None], 0, -1e
 
 def forward(w: dict[str, np.ndarray], classes: np.ndarray) -> tuple:
     """Scores of all next classes after each of the last STRIDE places of each window, and what led there."""
-    x = w["embed"][classes] + w["place"]
+    x = w["embed"][classes]
+    x += w["place"]
     recent = np.ascontiguousarray(x[:, CONTEXT - 1 :])
-    q, k, v = recent @ (w["query"] / np.float32(np.sqrt(WIDTH))), x @ w["key"], x @ w["value"]
+    times = lambda t, m: (t.reshape(-1, WIDTH) @ m).reshape(t.shape)  # one large product instead of one a window
+    q, k, v = times(recent, w["query"] / np.float32(np.sqrt(WIDTH))), times(x, w["key"]), times(x, w["value"])
     a = q @ k.transpose(0, 2, 1)
     a += MASK
     np.exp(np.minimum(a, 30, out=a), out=a)
     a /= a.sum(axis=2, keepdims=True)
     mixed = a @ v
-    h = recent + mixed @ w["out"]
-    return h.reshape(-1, WIDTH) @ w["next"] + w["bias"], h, mixed, a, q, k, v, x, recent
+    h = recent + times(mixed, w["out"])
+    logits = h.reshape(-1, WIDTH) @ w["next"]
+    logits += w["bias"]
+    return logits, h, mixed, a, q, k, v, x, recent
 
 
 def probabilities(w: dict[str, np.ndarray], classes: np.ndarray) -> np.ndarray:
@@ -153,72 +162,115 @@ def windows_of(ids: np.ndarray, end: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, SPAN + 1)[::STRIDE]
 
 
-def score_texts(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], at_once: int = 256) -> np.ndarray:
-    """log10 probability of each text of subword ids, its end included."""
-    found = np.zeros(len(texts))
-    for i in range(0, len(texts)):
-        rows = windows_of(texts[i], vocabulary.end)
-        left = len(texts[i]) + 1
-        for s in range(0, len(rows), at_once):
-            part = rows[s : s + at_once]
-            classes = vocabulary.class_of[part]
-            logits = forward(w, classes[:, :-1])[0]
-            target = classes[:, CONTEXT:].ravel()
-            picked = logits[np.arange(len(logits)), target]
-            np.exp(logits, out=logits)
-            values = (picked - np.log(logits @ np.ones(logits.shape[1], np.float32))) / np.float32(np.log(10)) + vocabulary.share[part[:, CONTEXT:]].ravel()
-            found[i] += values[:left].sum(dtype=np.float64)
-            left -= len(values)
-    return found
+def subword_logs(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], at_once: int = 512) -> Iterator[np.ndarray]:
+    """For each text of subword ids the log10 probability of every subword and of the end."""
+    rows = np.concatenate([windows_of(t, vocabulary.end) for t in texts])
+    logs = np.empty((len(rows), STRIDE), np.float32)
+    for s in range(0, len(rows), at_once):
+        part = rows[s : s + at_once]
+        classes = vocabulary.class_of[part]
+        logits = forward(w, classes[:, :-1])[0]
+        picked = np.take_along_axis(logits, classes[:, CONTEXT:].reshape(-1, 1).astype(np.int64), 1)[:, 0]
+        np.exp(logits, out=logits)
+        picked -= np.log(logits @ np.ones(logits.shape[1], np.float32))
+        logs[s : s + at_once] = picked.reshape(-1, STRIDE) / np.float32(np.log(10)) + vocabulary.share[part[:, CONTEXT:]]
+    at = 0
+    for t in texts:
+        n = -(-(len(t) + 1) // STRIDE)
+        yield logs[at : at + n].ravel()[: len(t) + 1]
+        at += n
 
 
 # --- the corpus --------------------------------------------------------------------------------
 
+BLOCKS = "block long, ids array<long>, held_out array<boolean>, lengths binary, nth binary, hashes binary, counts binary, sizes binary, subwords binary"
 
-def encoded_texts(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
-    """Write the subword ids of all rows (``id``, ``version``, ``held_out``, ``text``) to a new table."""
 
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def text_blocks(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
+    """Write rows (``id``, ``held_out``, ``text``) in blocks to a new table and return it.
+
+    A block has each document's number of tokens (``lengths``), the tokens as
+    places (``nth``) in its sorted distinct ``hashes``, how often its training
+    texts have each (``counts``), and the subword ids of the lower-cased,
+    single-spaced texts with their numbers (``sizes``). No shuffle.
+    """
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         enc = encoder(tokenizer)
-        small = "<u2" if len(enc.n_bytes) < 65_536 else "<u4"
-        for texts in batches:
-            yield pd.Series([np.frombuffer(x, "<u4").astype(small).tobytes() for group in slices(texts.tolist()) for x in enc.encode_all(group)], dtype=object)
+        block, rows, size = TaskContext.get().partitionId() << 24, [], 0
+
+        def row() -> pd.DataFrame:
+            ids, held, words, subwords = zip(*rows)
+            hashes, nth = np.unique(np.concatenate(words), return_inverse=True)
+            lengths, sizes = (np.array([len(x) for x in v]) for v in (words, subwords))
+            trains = np.repeat(~np.array(held), lengths)
+            return pd.DataFrame([{
+                "block": block, "ids": list(ids), "held_out": list(held), "lengths": lengths.astype("<u4").tobytes(), "nth": nth.astype("<u4").tobytes(),
+                "hashes": hashes.tobytes(), "counts": np.bincount(nth[trains], minlength=len(hashes)).astype("<i8").tobytes(),
+                "sizes": (sizes // 4).astype("<u4").tobytes(), "subwords": np.frombuffer(b"".join(subwords), "<u4").astype(id_type(len(enc.n_bytes))).tobytes(),
+            }])
+
+        for batch in batches:
+            at = 0
+            for group in slices(batch["text"].tolist()):
+                plain = [b" ".join(t.encode("utf-8", "replace").translate(FOLD).split()).decode() for t in group]
+                for text, subwords in zip(plain, enc.encode_all(plain)):
+                    words = np.append(WORDS.hashes(text), np.uint64(0))  # 0 is the end
+                    rows.append((int(batch["id"].iat[at]), bool(batch["held_out"].iat[at]), words, subwords))
+                    at += 1
+                    size += len(words)
+                    if size >= BLOCK_WORDS:
+                        yield row()
+                        block, rows, size = block + 1, [], 0
+        if rows:
+            yield row()
+
+    docs.select("id", "held_out", "text").mapInPandas(blocks, BLOCKS).write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(BLOCKS).parquet(path)
 
-    docs.select("id", "version", "held_out", ids("text").alias("ids")).write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema("id long, version long, held_out boolean, ids binary").parquet(path)
 
+def id_type(n_ids: int) -> str:
+    return "<u2" if n_ids < 65_536 else "<u4"
 
-def fit(encoded: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabulary]:
-    """Train on all rows (``id``, ``ids``); an empty table gives an untrained, uniform model."""
-    kind = "<u2" if n_ids < 65_536 else "<u4"
+
+def texts_of(sizes: bytes, subwords: bytes, n_ids: int) -> list[np.ndarray]:
+    return np.split(np.frombuffer(subwords, id_type(n_ids)), np.cumsum(np.frombuffer(sizes, "<u4"), dtype=np.int64)[:-1])
+
+
+def fit(blocks: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabulary]:
+    """Train on the texts of all blocks that are not held out; without any the model is untrained."""
+    stored = blocks.select("ids", "held_out", "sizes", "subwords")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(n_ids + 1, np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                total[:-1] += np.bincount(np.frombuffer(x, kind), minlength=n_ids) if len(x) > n_ids else 0
-                if len(x) <= n_ids:
-                    np.add.at(total, np.frombuffer(x, kind), 1)
-            total[-1] += len(batch)
+            for b in batch.itertuples():
+                trains = ~np.asarray(b.held_out, dtype=bool)
+                mine = np.repeat(trains, np.frombuffer(b.sizes, "<u4"))
+                total[:-1] += np.bincount(np.frombuffer(b.subwords, id_type(n_ids))[mine], minlength=n_ids)
+                total[-1] += trains.sum()
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"token": seen, "n": total[seen]})
 
     counts = np.zeros(n_ids + 1, np.int64)
-    for row in encoded.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():  # one row per subword at most
+    for row in stored.mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():  # one row per subword at most
         counts[row["token"]] = row["n"]
     vocabulary = Vocabulary(counts)
 
-    @F.pandas_udf("binary")
-    def window(ids: pd.Series, pick: pd.Series) -> pd.Series:
-        out = []
-        for x, k in zip(ids, pick):
-            rows = windows_of(np.frombuffer(x, kind), vocabulary.end)
-            out.append(vocabulary.class_of[rows[k % len(rows)]].tobytes())
-        return pd.Series(out, dtype=object)
-
-    part = F.pmod(F.xxhash64("id"), F.lit(REPLICAS * ROUNDS)).cast("int")
-    windows = cut_lineage(encoded.select(part.alias("part"), window("ids", F.abs(F.hash("id")).cast("long")).alias("row")))
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                parts, rows = [], []
+                for id_, held, text in zip(b.ids, b.held_out, texts_of(b.sizes, b.subwords, n_ids)):
+                    if not held:
+                        windows, chance = windows_of(text, vocabulary.end), np.random.default_rng(abs(int(id_)))
+                        for k in chance.integers(0, len(windows), WINDOWS_EACH):
+                            parts.append(int(chance.integers(REPLICAS * ROUNDS)))
+                            rows.append(vocabulary.class_of[windows[k]].tobytes())
+                if rows:
+                    yield pd.DataFrame({"part": parts, "row": rows})
+
+    windows = cut_lineage(stored.mapInPandas(pick, "part int, row binary"))
     rows_of = lambda rows: np.frombuffer(b"".join(rows), np.uint8).reshape(-1, SPAN + 1)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -245,7 +297,7 @@ def fit(encoded: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabula
 
     for round_ in range(ROUNDS):
         mine = windows.where(F.col("part") % ROUNDS == round_)
-        trained = mine.groupBy("part").applyInPandas(replica_from(weights, 0.003 / (1 + round_)), "n long, weights binary").collect()  # REPLICAS rows at most
+        trained = mine.groupBy("part").applyInPandas(replica_from(weights, 0.004 / (1 + round_)), "n long, weights binary").collect()  # REPLICAS rows at most
         if trained:
             mean = np.average([np.frombuffer(r["weights"], np.float32) for r in trained], axis=0, weights=[r["n"] for r in trained]).astype(np.float32)
             ends = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
@@ -253,42 +305,14 @@ def fit(encoded: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabula
     return weights, vocabulary
 
 
-def word_scores(docs: DataFrame, path: str) -> DataFrame:
-    """Unigram scores of rows (``id``, ``version``, ``held_out``, ``text``), learnt from those not held out.
+def word_totals(blocks: DataFrame) -> DataFrame:
+    """How often the training texts of all blocks have the words of each block.
 
-    Columns: ``id``, ``version``, ``n_tokens``, ``n_known``, ``train_tokens``,
-    ``base_score``. Tokens are lower-cased words and one end per text; with a
-    token's count c, the number of all N and of distinct ones V, its log10
-    probability is that of (c + 0.5) / (N + 0.5 (V + 1)).
+    Rows: ``block``, places ``at`` in its ``hashes`` and their ``totals``. Words
+    are dealt to as many parts as there are blocks; ``tokens`` and ``distinct``
+    add up to the numbers of all and of distinct training tokens.
     """
-    block_type = "block long, ids array<long>, versions array<long>, lengths binary, nth binary, hashes binary, counts binary"
-
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, rows, size = TaskContext.get().partitionId() << 24, [], 0
-
-        def row() -> pd.DataFrame:
-            hashes, nth = np.unique(np.concatenate([r[3] for r in rows]), return_inverse=True)
-            lengths = np.array([len(r[3]) for r in rows])
-            trains = np.repeat([not r[2] for r in rows], lengths)
-            return pd.DataFrame([{
-                "block": block, "ids": [r[0] for r in rows], "versions": [r[1] for r in rows], "lengths": lengths.astype("<u4").tobytes(),
-                "nth": nth.astype("<u4").tobytes(), "hashes": hashes.tobytes(), "counts": np.bincount(nth[trains], minlength=len(hashes)).astype("<i8").tobytes(),
-            }])
-
-        for batch in batches:
-            for id_, version, held, text in zip(*(batch[c].tolist() for c in ("id", "version", "held_out", "text"))):
-                rows.append((id_, version, held, np.append(WORDS.hashes(text), np.uint64(0))))  # 0 is the end
-                size += len(rows[-1][3])
-                if size >= BLOCK_WORDS:
-                    yield row()
-                    block, rows, size = block + 1, [], 0
-        if rows:
-            yield row()
-
-    spark = docs.sparkSession
-    docs.mapInPandas(blocks, block_type).write.option("compression", "zstd").parquet(path)
-    stored = spark.read.schema(block_type).parquet(path)
-    parts = max(8, stored.count())
+    parts = max(8, blocks.count())
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -314,57 +338,55 @@ def word_scores(docs: DataFrame, path: str) -> DataFrame:
             "tokens": np.where(first, known.sum(), 0), "distinct": np.where(first, len(known), 0),
         })
 
-    counted = cut_lineage(
-        stored.select("block", "hashes", "counts").mapInPandas(deal, "part int, block long, at binary, hashes binary, counts binary")
-        .groupBy("part").applyInPandas(total, "block long, at binary, totals binary, tokens long, distinct long")
-    )
-    n, v = counted.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    n, v = int(n), int(v)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for b in batch.itertuples():
-                totals = np.zeros(len(b.hashes) // 8, np.int64)
-                for x in b.found:
-                    totals[np.frombuffer(x["at"], "<u4")] = np.frombuffer(x["totals"], "<i8")
-                c = totals[np.frombuffer(b.nth, "<u4")]
-                lengths = np.frombuffer(b.lengths, "<u4").astype(np.int64)
-                firsts = np.cumsum(lengths) - lengths
-                logs = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
-                yield pd.DataFrame({
-                    "id": b.ids, "version": b.versions, "n_tokens": lengths, "n_known": np.add.reduceat((c > 0).astype(np.int64), firsts),
-                    "train_tokens": n, "base_score": np.add.reduceat(logs, firsts),
-                })
-
-    found = counted.groupBy("block").agg(F.collect_list(F.struct("at", "totals")).alias("found"))
-    return stored.select("block", "ids", "versions", "lengths", "nth", "hashes").join(found, "block").mapInPandas(
-        score, "id long, version long, n_tokens long, n_known long, train_tokens long, base_score double"
-    )
+    dealt = blocks.select("block", "hashes", "counts").mapInPandas(deal, "part int, block long, at binary, hashes binary, counts binary")
+    return cut_lineage(dealt.groupBy("part").applyInPandas(total, "block long, at binary, totals binary, tokens long, distinct long"))
 
 
 def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``, the log10 probabilities of the whole text under
-    the word unigram and the attention model.
+    the word unigram alone and under the model.
 
-    Both learn from the documents that are not ``held_out`` alone. NULL counts
-    as an empty text, which has one token, its end.
+    Tokens are lower-cased words and one end per text. The unigram gives a token
+    seen c times among N, of V distinct ones, (c + 0.5) / (N + 0.5 (V + 1)). Only
+    documents that are not ``held_out`` are learnt from. NULL counts as an empty
+    text, which has one token, its end.
     """
     path, spark = tokenizer or default_tokenizer(), docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.alias("text"))
-    words = word_scores(rows, scratch_path(spark, "word-blocks")).groupBy("id", "version").agg(
-        *[F.first(c).alias(c) for c in ("n_tokens", "n_known", "train_tokens", "base_score")]  # repeated rows have equal scores
-    )
-    encoded = encoded_texts(rows, scratch_path(spark, "subword-ids"), path)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    blocks = text_blocks(rows, scratch_path(spark, "text-blocks"), path)
+    totals = word_totals(blocks)
+    n, v = (int(x) for x in totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
     n_ids = len(encoder(path).n_bytes)
-    weights, vocabulary = fit(encoded.where("not held_out"), n_ids)
-    kind = "<u2" if n_ids < 65_536 else "<u4"
+    weights, vocabulary = fit(blocks, n_ids)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
-            yield pd.Series(score_texts(weights, vocabulary, [np.frombuffer(x, kind) for x in ids]))
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        starts = np.append(encoder(path).starts, True)
+        for batch in batches:
+            for b in batch.itertuples():
+                total = np.zeros(len(b.hashes) // 8, np.int64)
+                for x in b.found:
+                    total[np.frombuffer(x["at"], "<u4")] = np.frombuffer(x["totals"], "<i8")
+                c = total[np.frombuffer(b.nth, "<u4")]
+                lengths = np.frombuffer(b.lengths, "<u4").astype(np.int64)
+                firsts = np.cumsum(lengths) - lengths
+                unigram = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
+                subword = np.zeros(len(c))
+                texts = texts_of(b.sizes, b.subwords, n_ids)
+                for at in range(0, len(texts), 64):
+                    for k, logs in enumerate(subword_logs(weights, vocabulary, texts[at : at + 64]), at):
+                        # A word begins at the subword that holds the space before it, the end is a word of its own.
+                        word = np.cumsum(starts[np.append(texts[k], n_ids)])
+                        word = np.minimum(word - word[0], lengths[k] - 1)
+                        word[-1] = lengths[k] - 1
+                        subword[firsts[k] : firsts[k] + lengths[k]] = np.bincount(word, logs, lengths[k])
+                both = np.logaddexp(unigram * np.log(10), subword * np.log(10)) / np.log(10) - np.log10(2)
+                yield pd.DataFrame({
+                    id_col: b.ids, "held_out": b.held_out, "n_tokens": lengths, "n_known": np.add.reduceat((c > 0).astype(np.int64), firsts), "train_tokens": n,
+                    "base_score": np.add.reduceat(unigram, firsts), "score": np.add.reduceat(both, firsts),
+                })
 
-    scored = encoded.select("id", "version", "held_out", score("ids").alias("score"))
-    return scored.join(words, ["id", "version"]).select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    found = totals.groupBy("block").agg(F.collect_list(F.struct("at", "totals")).alias("found"))
+    return blocks.drop("counts").join(found, "block").mapInPandas(
+        score, f"`{id_col}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    )
