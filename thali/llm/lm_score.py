@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -186,6 +187,15 @@ def subword_logs(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[n
 BLOCKS = "block long, ids array<long>, held_out array<boolean>, lengths binary, nth binary, hashes binary, counts binary, sizes binary, subwords binary"
 
 
+def squeezed(x: np.ndarray) -> bytes:
+    """Compressed, as blocks are stored, shuffled and checkpointed."""
+    return zstandard.compress(x.tobytes(), 1)
+
+
+def restored(x: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(x), kind)
+
+
 def text_blocks(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
     """Write rows (``id``, ``held_out``, ``text``) in blocks to a new table and return it.
 
@@ -205,9 +215,9 @@ def text_blocks(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
             lengths, sizes = (np.array([len(x) for x in v]) for v in (words, subwords))
             trains = np.repeat(~np.array(held), lengths)
             return pd.DataFrame([{
-                "block": block, "ids": list(ids), "held_out": list(held), "lengths": lengths.astype("<u4").tobytes(), "nth": nth.astype("<u4").tobytes(),
-                "hashes": hashes.tobytes(), "counts": np.bincount(nth[trains], minlength=len(hashes)).astype("<i8").tobytes(),
-                "sizes": (sizes // 4).astype("<u4").tobytes(), "subwords": np.frombuffer(b"".join(subwords), "<u4").astype(id_type(len(enc.n_bytes))).tobytes(),
+                "block": block, "ids": list(ids), "held_out": list(held), "lengths": lengths.astype("<u4").tobytes(), "nth": squeezed(nth.astype("<u4")),
+                "hashes": hashes.tobytes(), "counts": squeezed(np.bincount(nth[trains], minlength=len(hashes)).astype("<i8")),
+                "sizes": (sizes // 4).astype("<u4").tobytes(), "subwords": squeezed(np.frombuffer(b"".join(subwords), "<u4").astype(id_type(len(enc.n_bytes)))),
             }])
 
         for batch in batches:
@@ -234,7 +244,7 @@ def id_type(n_ids: int) -> str:
 
 
 def texts_of(sizes: bytes, subwords: bytes, n_ids: int) -> list[np.ndarray]:
-    return np.split(np.frombuffer(subwords, id_type(n_ids)), np.cumsum(np.frombuffer(sizes, "<u4"), dtype=np.int64)[:-1])
+    return np.split(restored(subwords, id_type(n_ids)), np.cumsum(np.frombuffer(sizes, "<u4"), dtype=np.int64)[:-1])
 
 
 def fit(blocks: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabulary]:
@@ -247,7 +257,7 @@ def fit(blocks: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabular
             for b in batch.itertuples():
                 trains = ~np.asarray(b.held_out, dtype=bool)
                 mine = np.repeat(trains, np.frombuffer(b.sizes, "<u4"))
-                total[:-1] += np.bincount(np.frombuffer(b.subwords, id_type(n_ids))[mine], minlength=n_ids)
+                total[:-1] += np.bincount(restored(b.subwords, id_type(n_ids))[mine], minlength=n_ids)
                 total[-1] += trains.sum()
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"token": seen, "n": total[seen]})
@@ -317,24 +327,24 @@ def word_totals(blocks: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                hashes, counts = np.frombuffer(b.hashes, "<u8"), np.frombuffer(b.counts, "<i8")
+                hashes, counts = np.frombuffer(b.hashes, "<u8"), restored(b.counts, "<i8")
                 part = (hashes >> np.uint64(11)) % np.uint64(parts)
                 order = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 yield pd.DataFrame([
-                    {"part": p, "block": b.block, "at": order[i:j].astype("<u4").tobytes(), "hashes": hashes[order[i:j]].tobytes(), "counts": counts[order[i:j]].tobytes()}
+                    {"part": p, "block": b.block, "at": squeezed(order[i:j].astype("<u4")), "hashes": hashes[order[i:j]].tobytes(), "counts": squeezed(counts[order[i:j]])}
                     for p, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if i < j
                 ])
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = np.frombuffer(b"".join(rows["hashes"]), "<u8"), np.frombuffer(b"".join(rows["counts"]), "<i8")
+        hashes, counts = np.frombuffer(b"".join(rows["hashes"]), "<u8"), np.concatenate([restored(x, "<i8") for x in rows["counts"]])
         _, nth = np.unique(hashes, return_inverse=True)
         totals = np.bincount(nth, counts).astype(np.int64)
         cuts = np.cumsum(rows["hashes"].map(len).to_numpy() // 8)[:-1]
         known = totals[totals > 0]
         first = np.arange(len(rows)) == 0
         return pd.DataFrame({
-            "block": rows["block"], "at": rows["at"], "totals": [x.tobytes() for x in np.split(totals[nth], cuts)],
+            "block": rows["block"], "at": rows["at"], "totals": [squeezed(x) for x in np.split(totals[nth], cuts)],
             "tokens": np.where(first, known.sum(), 0), "distinct": np.where(first, len(known), 0),
         })
 
@@ -364,10 +374,10 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
         starts = np.append(encoder(path).starts, True)
         for batch in batches:
             for b in batch.itertuples():
-                total = np.zeros(len(b.hashes) // 8, np.int64)
+                total = np.zeros(b.distinct, np.int64)
                 for x in b.found:
-                    total[np.frombuffer(x["at"], "<u4")] = np.frombuffer(x["totals"], "<i8")
-                c = total[np.frombuffer(b.nth, "<u4")]
+                    total[restored(x["at"], "<u4")] = restored(x["totals"], "<i8")
+                c = total[restored(b.nth, "<u4")]
                 lengths = np.frombuffer(b.lengths, "<u4").astype(np.int64)
                 firsts = np.cumsum(lengths) - lengths
                 unigram = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
@@ -387,6 +397,6 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
                 })
 
     found = totals.groupBy("block").agg(F.collect_list(F.struct("at", "totals")).alias("found"))
-    return blocks.drop("counts").join(found, "block").mapInPandas(
+    return blocks.withColumn("distinct", (F.octet_length("hashes") / 8).cast("int")).drop("counts", "hashes").join(found, "block").mapInPandas(
         score, f"`{id_col}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
