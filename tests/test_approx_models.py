@@ -4,6 +4,8 @@ import math
 import unicodedata
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from helpers import duck
 from thali.plans import jobs
 from thali.plans.report_sql import _FACT
@@ -169,8 +171,12 @@ def test_demand_forecast_on_held_out_weeks(spark, sf001):
     keys = [k for k in actual if k in fc]
     assert keys
     mae = sum(abs(fc[k] - actual[k]) for k in keys) / len(keys)
-    zero = sum(actual[k] for k in keys) / len(keys)
-    assert mae < zero
+    last_week = {(r.city, r.order_date): r.orders for r in daily_city_orders(history, cut).collect()}
+    back = lambda day: day - datetime.timedelta(days=7 * ((day - cut).days // 7 + ((day - cut).days % 7 > 0)))
+    repeated = sum(abs(last_week.get((k[0], back(k[1])), 0) - actual[k]) for k in keys) / len(keys)
+    assert mae < repeated  # better than the same weekday of the last known week
+    new = history.limit(1).withColumn("city", F.lit("New")).withColumn("order_date", F.lit(cut))
+    assert demand_forecast(history.unionByName(new), end=str(cut)).where("city = 'New' and predicted_orders > 0").count() == 28
     full = jobs.demand_forecast(spark, sf001)
     per_city = full.groupBy("city").count().collect()
     assert all(r["count"] == 28 for r in per_city)
@@ -181,6 +187,11 @@ def test_restaurant_segments_cover_every_name(spark, sf001):
     names = {r[0] for r in duck(sf001).execute(FACT + "SELECT DISTINCT restaurant_name FROM fact").fetchall()}
     assert {r.restaurant_name for r in segs} == names and len(segs) == len(names)
     assert {r.segment for r in segs} <= set(range(4))
+    # Segments explain most of the spread of what they are made of.
+    for measure in (lambda r: math.log1p(r.total_orders), lambda r: math.log1p(max(0, r.avg_price or 0))):
+        groups = [[measure(r) for r in segs if r.segment == k] for k in range(4)]
+        spread = lambda v: sum((x - sum(v) / len(v)) ** 2 for x in v) if v else 0
+        assert sum(map(spread, groups)) < 0.8 * spread([x for g in groups for x in g])
 
 
 def test_price_anomalies_flag_impossible_prices(spark, sf001):
@@ -189,6 +200,6 @@ def test_price_anomalies_flag_impossible_prices(spark, sf001):
     assert len(scored) == fact_n
     bad = [r for r in scored if r.price_inr is not None and r.price_inr <= 0]
     assert bad and all(r.is_anomaly for r in bad)
-    assert all(r.anomaly_score is None for r in scored if r.price_inr is None)
+    assert all((r.anomaly_score is None) == (r.price_inr is None) for r in scored)
     flagged = sum(1 for r in scored if r.is_anomaly)
     assert flagged < 0.1 * len(scored)

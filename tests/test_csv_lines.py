@@ -133,3 +133,12 @@ def test_hand_made_lines(spark):
 def test_skipped_lines_are_neither_loaded_nor_rejected(spark, line):
     df = spark.createDataFrame([("f.csv", 1, line)], "file_name string, line_no int, line string")
     assert load_orders_csv(df).count() == 0 and csv_quarantine(df).count() == 0
+
+
+def test_long_fields_line_ends_and_separators(spark):
+    """Made-up lines at the edges of what the import accepts."""
+    row = lambda name, count="7": f'Delhi,Delhi,2024-01-31,{name},CP,Thali,Dal,100.00,4.5,{count}'
+    lines = [row('"' + "x" * 100_000 + '"'), "," * 50_000, row("A") + "\r", row("A") + "\r\r", row("A", '"7"\u2028'), row('"say ""hi"""')]
+    table = spark.createDataFrame([("f", i + 2, x) for i, x in enumerate(lines)], "file_name string, line_no int, line string")
+    assert {r.line_no: len(r.restaurant_name) for r in load_orders_csv(table).collect()} == {2: 100_000, 4: 1, 7: 8}
+    assert sorted(r.line_no for r in csv_quarantine(table).collect()) == [3, 5, 6]

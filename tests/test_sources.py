@@ -34,3 +34,25 @@ def test_load_orders_formats(spark, sf0001):
     assert load_orders(spark, path + "/c", "csv").count() == feed.count()
     with pytest.raises(ValueError):
         load_orders(spark, path, "xml")
+
+
+def test_lateness_is_the_same_in_every_time_zone(spark, sf001):
+    from thali.plans import jobs
+
+    found = []
+    for zone in ("UTC", "Asia/Kolkata", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found.append([sorted(map(str, job(spark, sf001).collect())) for job in (jobs.batch_arrival_lateness, jobs.late_share_by_source)])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1] == found[2]
+
+
+def test_band_tables_of_any_length(spark):
+    from thali.plans.reports import custom_price_bands
+
+    bands = spark.createDataFrame([(f"b{i}", i, i + 1, i) for i in range(3000)], "band_label string, lower_inr int, upper_inr int, sort_order int")
+    orders = spark.createDataFrame([("0.00",), ("2999.99",), ("3000.00",), ("7.50",), ("7.00",), (None,)], "price_inr string").selectExpr("cast(price_inr as decimal(10,2)) price_inr")
+    got = {r.band_label: r.total_orders for r in custom_price_bands(orders, bands).collect()}
+    assert len(got) == 3001 and {k: n for k, n in got.items() if n} == {"b0": 1, "b2999": 1, "b7": 2, None: 2}

@@ -163,3 +163,14 @@ def test_price_outliers_with_salted_join(spark, sf0001):
     base = sorted(tuple(r) for r in reports.price_outliers(orders).collect())
     salted = sorted(tuple(r) for r in reports.price_outliers(orders, broadcast_limit=-1).collect())
     assert base == salted
+
+
+def test_keys_do_not_depend_on_the_number_of_partitions(spark, sf0001):
+    from thali.operators.star import build_star
+    from thali.sources.feed import read_order_feed
+
+    def tables(buckets):
+        star = build_star(read_order_feed(spark, sf0001), buckets=buckets)
+        return {name: sorted(map(str, t.collect())) for name, t in star.tables().items()}
+
+    assert tables(1) == tables(8) == tables(13)

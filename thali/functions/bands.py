@@ -12,6 +12,8 @@ Two flavours:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,30 +38,26 @@ def legacy_price_band(price: str | Column = "price_inr") -> Column:
     return label.otherwise(F.lit(LEGACY_OTHERWISE))
 
 
-# A band table is configuration: it is read once on the driver and turned
-# into a CASE expression, so pricing rows never leave whole-stage codegen and
-# nothing is joined. Larger tables are refused rather than broadcast blindly.
-MAX_BANDS = 1000
+LOWEST_PRICE = Decimal("-99999999.99")
 
 
 def band_case(bands: DataFrame, price: str | Column = "price_inr") -> tuple[Column, Column]:
-    """(band_label, sort_order) expressions for a contiguous band table.
+    """(band_label, sort_order) expressions for a contiguous band table of any length.
 
     A price p is in a band when (lower_inr is NULL or p >= lower_inr) and
     (upper_inr is NULL or p < upper_inr). NULL prices get NULL band columns.
+    The table is configuration: it is read once and becomes constant arrays in
+    which the last lower bound at or below the price is looked up.
     """
-    rows = bands.select("band_label", "lower_inr", "upper_inr", "sort_order").limit(MAX_BANDS + 1).collect()
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"band table has more than {MAX_BANDS} rows; it is not a band table")
+    rows = bands.select("band_label", "lower_inr", "upper_inr", "sort_order").collect()
+    rows.sort(key=lambda r: (r["lower_inr"] is not None, r["lower_inr"] or 0, r["upper_inr"] is None, r["upper_inr"] or 0))
+    if not rows:
+        return F.lit(None).cast("string"), F.lit(None).cast("int")
     p = F.col(price) if isinstance(price, str) else price
-    label = F.lit(None).cast("string")
-    order = F.lit(None).cast("int")
-    for r in sorted(rows, key=lambda r: r["sort_order"], reverse=True):
-        cond = p.isNotNull()
-        if r["lower_inr"] is not None:
-            cond = cond & (p >= F.lit(r["lower_inr"]))
-        if r["upper_inr"] is not None:
-            cond = cond & (p < F.lit(r["upper_inr"]))
-        label = F.when(cond, F.lit(r["band_label"])).otherwise(label)
-        order = F.when(cond, F.lit(r["sort_order"])).otherwise(order)
-    return label, order
+    constant = lambda values, kind: F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
+    lowers = constant([LOWEST_PRICE if r["lower_inr"] is None else r["lower_inr"] for r in rows], "decimal(10,2)")
+    at = F.size(F.filter(lowers, lambda x: x <= p)) - 1
+    upper = F.get(constant([r["upper_inr"] for r in rows], "decimal(10,2)"), at)
+    inside = p.isNotNull() & (at >= 0) & (upper.isNull() | (p < upper))
+    found = lambda column, kind: F.when(inside, F.get(constant([r[column] for r in rows], kind), at))
+    return found("band_label", "string"), found("sort_order", "int")

@@ -54,3 +54,12 @@ def calendar_columns(d: str | Column) -> list[Column]:
         week_of_year(d).alias("week"),
         F.dayofmonth(d).alias("day"),
     ]
+
+
+def written_date(timestamp: str | Column) -> Column:
+    """The day of a landed timestamp as its sender wrote it.
+
+    Landed timestamps have no zone. They are read as UTC instants, which the
+    session would shift into its own zone before taking the day.
+    """
+    return F.to_date(F.to_utc_timestamp(timestamp, F.current_timezone()))

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thali.functions.dates import written_date
 from thali.functions.text import is_blank
 from thali.operators.sized_join import sized_join
 from thali.schemas import ORDER_COLUMNS, TEXT_COLUMNS
@@ -49,15 +50,13 @@ def batch_reconciliation(feed: DataFrame, batches: DataFrame) -> DataFrame:
 def batch_arrival_lateness(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """Per delivered file: rows dated before its window or after its arrival.
 
-    Dates come from the timestamps as written (no time-zone shift): the
-    manifest timestamps are cast to dates in the session's zone, in which
-    they were read.
+    Dates come from the timestamps as written, in any session time zone.
     """
     per_day = feed.groupBy("batch_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
     manifest = batches.select(
         "batch_id",
-        F.to_date("window_start").alias("_window_day"),
-        F.to_date("received_at").alias("_arrival_day"),
+        written_date("window_start").alias("_window_day"),
+        written_date("received_at").alias("_arrival_day"),
     )
     j = sized_join(per_day, manifest, ["batch_id"], "inner")
     late = F.col("order_date") < F.col("_window_day")
@@ -101,8 +100,8 @@ def late_share_by_source(feed: DataFrame, batches: DataFrame) -> DataFrame:
     manifest = batches.select(
         "batch_id",
         "source",
-        F.to_date("window_start").alias("_window_day"),
-        F.trunc(F.to_date("received_at"), "month").alias("arrival_month"),
+        written_date("window_start").alias("_window_day"),
+        F.trunc(written_date("received_at"), "month").alias("arrival_month"),
     )
     j = sized_join(per_day, manifest, ["batch_id"], "inner")
     late = F.col("order_date") < F.col("_window_day")

@@ -4,12 +4,15 @@ A global ``row_number()`` would pull every row through one task and
 ``monotonically_increasing_id`` is neither dense nor stable across
 re-partitioning. Instead:
 
-1. each row goes to a bucket by a hash of its (unique) order columns;
-2. rows are numbered inside their bucket, ordered by those columns;
+1. each row goes to a bucket by the leading bits of a hash of its (unique)
+   order columns;
+2. rows are numbered inside their bucket, ordered by the hash, then by those
+   columns;
 3. per-bucket counts (one row per bucket, a proven size bound) are turned
    into running offsets and broadcast back.
 
-Every step is a pure function of the rows, so a rerun, or a recomputation
+Buckets are ranges of the hash, so the numbering is the order of the hash
+whatever the number of buckets. Every step is a pure function of the rows: a rerun, or a recomputation
 after a lost executor, gives the same key to the same row.
 """
 
@@ -35,10 +38,10 @@ def assign_surrogate_keys(
     (several tables keyed in one pass). The id is the first column of the
     result.
     """
-    n = buckets or default_buckets(df.sparkSession)
+    bits = max(1, ((buckets or default_buckets(df.sparkSession)) - 1).bit_length())
     groups = list(within or [])
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(n)).cast("int"))
-    within_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    bucketed = df.withColumn("_hash", F.xxhash64(*order_cols)).withColumn("_bucket", F.shiftright("_hash", 64 - bits))
+    within_bucket = Window.partitionBy(*groups, "_bucket").orderBy("_hash", *[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = bucketed.withColumn("_rn", F.row_number().over(within_bucket))
     # One row per bucket (and group): the offsets table is bounded by the bucket count.
     before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

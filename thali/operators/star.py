@@ -173,13 +173,15 @@ def fact_orders(
     buckets: int | None = None,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """The order fact: clean rows with all keys present, natural keys swapped for ids."""
-    rows = fact_rows(clean)
+    """The order fact: clean rows with all keys present, natural keys swapped for ids.
+
+    Rows are numbered before the joins: the numbering then needs no second run
+    of them, and order ids do not depend on the dimensions' ids.
+    """
+    rows = assign_surrogate_keys(fact_rows(clean).select(*ORDER_COLUMNS), ORDER_COLUMNS, "order_id", buckets)
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
         rows = lookup(rows, dims[dim_name], row_cols, dim_cols, id_col, broadcast_limit)
-    measures = rows.select(*[c for c in FACT_COLUMNS if c != "order_id"])
-    order_cols = ["date_id", "location_id", "restaurant_id", "category_id", "dish_id", "price_inr", "rating", "rating_count"]
-    return assign_surrogate_keys(measures, order_cols, "order_id", buckets).select(*FACT_COLUMNS)
+    return rows.select(*FACT_COLUMNS)
 
 
 def display_spellings(feed: DataFrame, column: str) -> DataFrame:

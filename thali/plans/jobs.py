@@ -8,6 +8,8 @@ nothing is sampled or capped unless sampling is the feature.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from thali.functions.text import FOLD
@@ -36,6 +38,11 @@ def order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fact_rows(quality.clean_orders(read_order_feed(spark, data_dir)))
 
 
+def repeated_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows with their repeats, for answers that repeats cannot change: no shuffle."""
+    return quality.fact_rows(read_order_feed(spark, data_dir).select(*quality.ORDER_COLUMNS))
+
+
 # ---------------------------------------------------------------- checks and cleaning
 
 
@@ -120,7 +127,8 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fk_check(_star(spark, data_dir))
+    star = _star(spark, data_dir)
+    return _fk_check(replace(star, fact_orders=cut_lineage(star.fact_orders)))  # read once for each link
 
 
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +148,9 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports on the fact rows
 
 
-def _report(fn):
+def _report(fn, view=order_view):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(order_view(spark, data_dir))
+        return fn(view(spark, data_dir))
 
     run.__name__ = fn.__name__
     run.__doc__ = fn.__doc__
@@ -162,7 +170,7 @@ daily_orders = _report(reports.daily_orders)
 running_revenue = _report(reports.running_revenue)
 month_over_month_growth = _report(reports.month_over_month_growth)
 year_over_year_monthly = _report(reports.year_over_year_monthly)
-new_restaurants_by_month = _report(reports.new_restaurants_by_month)
+new_restaurants_by_month = _report(reports.new_restaurants_by_month, repeated_order_view)
 top_cities = _report(reports.top_cities)
 revenue_by_state = _report(reports.revenue_by_state)
 revenue_share_by_state = _report(reports.revenue_share_by_state)
@@ -180,7 +188,7 @@ rating_distribution = _report(reports.rating_distribution)
 dish_price_spread = _report(reports.dish_price_spread)
 category_price_stats = _report(reports.category_price_stats)
 price_outliers = _report(reports.price_outliers)
-dish_price_changes = _report(reports.dish_price_changes)
+dish_price_changes = _report(reports.dish_price_changes, repeated_order_view)
 top_restaurants_per_city = _report(reports.top_restaurants_per_city)
 top_restaurants_per_state = _report(reports.top_restaurants_per_state)
 top_dishes_per_category = _report(reports.top_dishes_per_category)
@@ -218,8 +226,9 @@ def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_feed_lines(spark, data_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{INGEST_DATABASE}`")
     location = database_location(spark, INGEST_DATABASE)
-    write_table(csv_lines.csv_quarantine(lines), INGEST_DATABASE, "csv_quarantine", location)
-    return csv_lines.load_orders_csv(lines)
+    parsed = cut_lineage(csv_lines.parse_lines(lines))  # both outputs come from one parse
+    write_table(csv_lines.rejected_lines(parsed), INGEST_DATABASE, "csv_quarantine", location)
+    return csv_lines.accepted_orders(parsed)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +252,7 @@ def ingest_feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_distinct_per_state(order_view(spark, data_dir))
+    return approx.approx_distinct_per_state(repeated_order_view(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +268,7 @@ def stratified_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_daily_distinct_dishes(order_view(spark, data_dir))
+    return approx.approx_daily_distinct_dishes(repeated_order_view(spark, data_dir))
 
 
 def restaurant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -323,7 +323,9 @@ def price_range_orders(orders: DataFrame) -> DataFrame:
 def custom_price_bands(orders: DataFrame, bands: DataFrame) -> DataFrame:
     """Orders per band of a contiguous band table; empty bands show 0, NULL prices one extra row."""
     label, order = band_case(bands, "price_inr")
-    counts = orders.groupBy(label.alias("band_label"), order.alias("sort_order")).agg(_orders())
+    # One row per distinct price, stored: the orders are read once for both halves of the result.
+    per_price = cut_lineage(orders.groupBy("price_inr").agg(_orders()))
+    counts = per_price.groupBy(label.alias("band_label"), order.alias("sort_order")).agg(F.sum("total_orders").alias("total_orders"))
     listed = bands.select("band_label", "sort_order").join(
         counts.where(F.col("band_label").isNotNull()), ["band_label", "sort_order"], "left"
     )

@@ -32,18 +32,19 @@ from thali.schemas import ORDER_COLUMNS
 HEADER = "State,City,Order_Date,Restaurant_Name,Location,Category,Dish_Name,Price (INR),Rating,Rating_Count"
 
 # One field: a quoted run (with "" escapes) or an unquoted run free of commas and quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+# Possessive quantifiers never back-track, so long fields and lines need no stack; \z is the very end.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # Each field is matched with the comma before it (a comma is prepended to the
 # line), so no match is empty and a leading empty field is not skipped.
 _SPLIT = rf",({_FIELD})"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
-_INTEGER = r"^-?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DECIMAL = r"\A-?[0-9]++(\.[0-9]{0,2})?\z"
+_INTEGER = r"\A-?[0-9]++\z"
+_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _normalised_line() -> Column:
-    line = F.regexp_replace(F.col("line"), "\r$", "")
+    line = F.regexp_replace(F.col("line"), r"\r\z", "")
     return F.when(F.col("line_no") == 1, F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
 
 
@@ -67,9 +68,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         (F.col("_text") != "") & (F.col("_text") != HEADER)
     )
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_SPLIT), 1), _unquote)
-    parsed = staged.withColumn("_ok_quotes", F.col("_text").rlike(_LINE)).withColumn(
-        "_f", F.when(F.col("_ok_quotes"), fields)
-    )
+    # explode() of one element keeps the split fields as a column; without it every use would split the line again.
+    checked = staged.withColumn("_ok_quotes", F.col("_text").rlike(_LINE))
+    parsed = checked.select("*", F.explode(F.array(F.when(F.col("_ok_quotes"), fields))).alias("_f"))
     # get() is NULL past the end, so short lines never fail; they are rejected by count.
     raw = {c: F.get(F.col("_f"), i) for i, c in enumerate(ORDER_COLUMNS)}
     typed = {
@@ -94,11 +95,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("file_name", "line_no", "line", *cols, reason.alias("reason"))
 
 
+def accepted_orders(parsed: DataFrame) -> DataFrame:
+    """Accepted rows of :func:`parse_lines`, keyed by (file_name, line_no)."""
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *ORDER_COLUMNS)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Rejected rows of :func:`parse_lines` with their original text and the first rule they break."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
 def load_orders_csv(lines: DataFrame) -> DataFrame:
-    """Accepted lines as typed order rows keyed by (file_name, line_no)."""
-    return parse_lines(lines).where(F.col("reason").isNull()).select("file_name", "line_no", *ORDER_COLUMNS)
+    """Accepted lines as typed order rows."""
+    return accepted_orders(parse_lines(lines))
 
 
 def csv_quarantine(lines: DataFrame) -> DataFrame:
-    """Rejected lines with their original text and the first rule they break."""
-    return parse_lines(lines).where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    """Rejected lines and why."""
+    return rejected_lines(parse_lines(lines))
