@@ -61,3 +61,15 @@ def band_case(bands: DataFrame, price: str | Column = "price_inr") -> tuple[Colu
     inside = p.isNotNull() & (at >= 0) & (upper.isNull() | (p < upper))
     found = lambda column, kind: F.when(inside, F.get(constant([r[column] for r in rows], kind), at))
     return found("band_label", "string"), found("sort_order", "int")
+
+
+def bands_array(bands: DataFrame, price: str | Column | None = None) -> Column:
+    """Constant array of a band table's (band_label, sort_order); with ``price`` those the price is in."""
+    rows = bands.select("band_label", "sort_order", "lower_inr", "upper_inr").collect()
+    kind = "array<struct<band_label:string,sort_order:int,lower_inr:decimal(10,2),upper_inr:decimal(10,2)>>"
+    listed = F.array(*[F.struct(*[F.lit(v) for v in r]) for r in rows]).cast(kind)
+    if price is not None:
+        p = F.col(price) if isinstance(price, str) else price
+        within = lambda b: (b["lower_inr"].isNull() | (p >= b["lower_inr"])) & (b["upper_inr"].isNull() | (p < b["upper_inr"]))
+        listed = F.filter(listed, lambda b: p.isNotNull() & within(b))
+    return F.transform(listed, lambda b: F.struct(b["band_label"].alias("band_label"), b["sort_order"].alias("sort_order")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from thali.functions.dates import written_date
 from thali.functions.text import is_blank
 from thali.operators.sized_join import sized_join
+from thali.session import cut_lineage
 from thali.schemas import ORDER_COLUMNS, TEXT_COLUMNS
 
 
@@ -112,3 +113,28 @@ def late_share_by_source(feed: DataFrame, batches: DataFrame) -> DataFrame:
     return out.withColumn("late_share", F.col("late_rows").cast("double") / F.col("rows").cast("double")).orderBy(
         "source", "arrival_month"
     )
+
+
+def resent_file_overlap(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per resent delivery: its rows, and how many of them the file's first delivery had brought.
+
+    The first delivery of a file is the earliest received one, the smallest
+    ``batch_id`` among equals. Repeated rows count each.
+    """
+    names = batches.groupBy("file_name").agg(F.min(F.struct("received_at", "batch_id")).alias("_f"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    resent = cut_lineage(
+        batches.join(names, "file_name").select("batch_id", "file_name", F.col("_f.batch_id").alias("first_batch_id")).where("batch_id != first_batch_id")
+    )
+    rows = feed.groupBy("batch_id", *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    # A first delivery's row goes to each of the file's resends, where it meets the equal row if there is one.
+    brought = sized_join(rows, resent.select(F.col("first_batch_id").alias("batch_id"), F.col("batch_id").alias("_resent")), ["batch_id"])
+    again = sized_join(rows, resent.select("batch_id", F.col("batch_id").alias("_resent")), ["batch_id"])
+    met = (
+        brought.select("_resent", *ORDER_COLUMNS, F.lit(0).alias("_n"), F.lit(1).alias("_first"))
+        .union(again.select("_resent", *ORDER_COLUMNS, "_n", F.lit(0)))
+        .groupBy("_resent", *ORDER_COLUMNS).agg(F.sum("_n").alias("_n"), F.max("_first").alias("_first"))
+    )
+    counts = met.groupBy(F.col("_resent").alias("batch_id")).agg(F.sum("_n").alias("rows"), F.sum(F.col("_n") * F.col("_first")).alias("already_loaded_rows"))
+    return resent.join(counts, "batch_id", "left").select(
+        "batch_id", "file_name", "first_batch_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "already_loaded_rows")]
+    )

@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ from thali.operators.sized_join import sized_join
 from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 
 MEASURES = ["price_inr", "rating", "rating_count"]
-from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage
+from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage, size_of
 
 # Dimension name -> (natural key columns, surrogate key column).
 DIMENSIONS = {
@@ -156,6 +158,7 @@ def lookup(
     dim_cols: list[str],
     id_col: str,
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Inner-join ``rows`` to ``dim`` on natural keys and add the dimension's ``id_col``.
 
@@ -164,7 +167,7 @@ def lookup(
     join is salted so a hot key is split over many tasks.
     """
     renamed = dim.select(F.col(id_col), *[F.col(d).alias(r) for d, r in zip(dim_cols, row_cols)])
-    return sized_join(rows, renamed, row_cols, "inner", broadcast_limit)
+    return sized_join(rows, renamed, row_cols, "inner", broadcast_limit, small_fits=fits)
 
 
 def fact_orders(
@@ -179,8 +182,10 @@ def fact_orders(
     of them, and order ids do not depend on the dimensions' ids.
     """
     rows = assign_surrogate_keys(fact_rows(clean).select(*ORDER_COLUMNS), ORDER_COLUMNS, "order_id", buckets)
+    sizes = reduce(DataFrame.union, [size_of(dims[d]).select(F.lit(d).alias("dim"), "bytes") for d, _, _ in FACT_LINKS.values()])
+    small = {r["dim"]: r["bytes"] <= broadcast_limit for r in sizes.collect()}  # all five measured by one job
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
-        rows = lookup(rows, dims[dim_name], row_cols, dim_cols, id_col, broadcast_limit)
+        rows = lookup(rows, dims[dim_name], row_cols, dim_cols, id_col, broadcast_limit, small[dim_name])
     return rows.select(*FACT_COLUMNS)
 
 

@@ -303,4 +303,19 @@ weighted_category_rating = _report(reports.weighted_category_rating)
 
 def late_share_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.late_share_by_source(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))
+
+
 restaurant_rating_trend = _report(reports.restaurant_rating_trend)
+restaurant_cohort_retention = _report(reports.restaurant_cohort_retention, repeated_order_view)
+
+
+def category_price_bands_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_price_bands_matrix(order_view(spark, data_dir), read_price_bands(spark, data_dir))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_restatements(read_order_feed(spark, data_dir))
+
+
+def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deliveries.resent_file_overlap(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))

@@ -543,3 +543,39 @@ REPORT_SQL = {
     "late_share_by_source": LATE_SHARE_BY_SOURCE_SQL,
     "restaurant_rating_trend": RESTAURANT_RATING_TREND_SQL,
 }
+
+REPORT_SQL["category_price_bands_matrix"] = _FACT + """,
+cells AS (SELECT category, band_label, sort_order, lower_inr, upper_inr FROM (SELECT DISTINCT category FROM fact), price_bands)
+SELECT c.category, c.band_label, c.sort_order, count(f.category) AS total_orders
+FROM cells c LEFT JOIN fact f ON f.category = c.category AND f.price_inr IS NOT NULL
+  AND (c.lower_inr IS NULL OR f.price_inr >= c.lower_inr) AND (c.upper_inr IS NULL OR f.price_inr < c.upper_inr)
+GROUP BY ALL
+UNION ALL SELECT category, NULL, NULL, count(*) FROM fact WHERE price_inr IS NULL GROUP BY category
+"""
+
+REPORT_SQL["restaurant_cohort_retention"] = _FACT + """,
+active AS (SELECT DISTINCT restaurant_name, date_trunc('month', order_date) AS m FROM fact),
+cohort AS (SELECT *, min(m) OVER (PARTITION BY restaurant_name) AS f FROM active)
+SELECT year(f)::INT AS first_year, month(f)::INT AS first_month, date_diff('month', f, m)::INT AS months_later,
+  (SELECT count(DISTINCT restaurant_name) FROM cohort c WHERE c.f = cohort.f) AS cohort_size, count(*) AS active_restaurants
+FROM cohort GROUP BY f, m
+"""
+
+REPORT_SQL["revenue_restatements"] = """
+WITH fact AS (
+  SELECT state, city, order_date, restaurant_name, location, category, dish_name, price_inr, rating, rating_count, min(received_at) AS arrived
+  FROM order_feed WHERE state IS NOT NULL AND city IS NOT NULL AND order_date IS NOT NULL AND restaurant_name IS NOT NULL
+    AND location IS NOT NULL AND category IS NOT NULL AND dish_name IS NOT NULL GROUP BY ALL),
+monthly AS (SELECT year(order_date)::INT AS y, month(order_date)::INT AS m, year(arrived)::INT AS ay, month(arrived)::INT AS am,
+  count(*) AS n, sum(price_inr) AS r FROM fact GROUP BY 1, 2, 3, 4)
+SELECT y AS year, m AS month, ay AS arrival_year, am AS arrival_month, n AS new_orders, r::DECIMAL(20,2) AS new_revenue,
+  (sum(r) OVER (PARTITION BY y, m ORDER BY ay, am))::DECIMAL(20,2) AS revenue_to_date FROM monthly
+"""
+
+REPORT_SQL["resent_file_overlap"] = """
+WITH b AS (SELECT batch_id, file_name, first_value(batch_id) OVER (PARTITION BY file_name ORDER BY received_at, batch_id) AS first_batch_id FROM feed_batches),
+r AS (SELECT batch_id, (state, city, order_date, restaurant_name, location, category, dish_name, price_inr, rating, rating_count)::VARCHAR AS v FROM order_feed)
+SELECT b.batch_id, file_name, first_batch_id, (SELECT count(*) FROM r WHERE r.batch_id = b.batch_id) AS rows,
+  (SELECT count(*) FROM r WHERE r.batch_id = b.batch_id AND v IN (SELECT v FROM r f WHERE f.batch_id = b.first_batch_id)) AS already_loaded_rows
+FROM b WHERE batch_id <> first_batch_id
+"""

@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thali.functions.bands import band_case, legacy_price_band
-from thali.functions.dates import day_name, month_name, week_of_year, weekday_number
+from thali.functions.bands import band_case, bands_array, legacy_price_band
+from thali.functions.dates import day_name, month_name, week_of_year, weekday_number, written_date
 from thali.functions.numbers import display_2dp, pct_change, truncated_mean
+from thali.operators.quality import fact_rows
 from thali.operators.ranking import ordered_running_total, running_total, top_n, top_n_per_group
 from thali.operators.sized_join import sized_join
 from thali.schemas import ORDER_COLUMNS
@@ -539,3 +540,60 @@ def restaurant_rating_trend(orders: DataFrame) -> DataFrame:
     return monthly.withColumn("prev_avg_rating", F.lag("avg_rating").over(w)).withColumn(
         "change", F.col("avg_rating") - F.col("prev_avg_rating")
     ).orderBy("restaurant_name", "year", "month")
+
+
+# ---------------------------------------------------------------- menus by price, restaurants by age
+
+
+def category_price_bands_matrix(orders: DataFrame, bands: DataFrame) -> DataFrame:
+    """Orders of every menu category in every price band, 0 if none.
+
+    Orders without a price form one more row per category that has them, with
+    NULL band columns. A price in overlapping bands counts in each.
+    """
+    per_price = cut_lineage(orders.groupBy("category", "price_inr").agg(_orders()))
+    cells = per_price.select("category").distinct().select("category", F.inline(bands_array(bands)), F.lit(0).cast("bigint").alias("total_orders"))
+    priced = per_price.select("category", F.inline(bands_array(bands, "price_inr")), "total_orders")
+    unpriced = per_price.where(F.col("price_inr").isNull()).select(
+        "category", F.lit(None).cast("string").alias("band_label"), F.lit(None).cast("int").alias("sort_order"), "total_orders"
+    )
+    return (
+        cells.union(priced).union(unpriced).groupBy("category", "band_label", "sort_order")
+        .agg(F.sum("total_orders").alias("total_orders"))
+        .orderBy("category", F.col("sort_order").asc_nulls_last())
+    )
+
+
+def restaurant_cohort_retention(orders: DataFrame) -> DataFrame:
+    """Of the restaurant names that first sold in a month, how many sell ``months_later`` months after it."""
+    months = orders.select("restaurant_name", (F.year("order_date") * 12 + F.month("order_date") - 1).alias("_m")).distinct()
+    # One bitmap-like array of months per name: its length is bounded by the calendar.
+    per_name = months.groupBy("restaurant_name").agg(F.min("_m").alias("_first"), F.collect_set("_m").alias("_active"))
+    counted = (
+        per_name.select("_first", F.explode("_active").alias("_m"))
+        .groupBy("_first", (F.col("_m") - F.col("_first")).cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("active_restaurants"))
+    )
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active_restaurants"))).over(Window.partitionBy("_first"))
+    return counted.select(
+        F.floor(F.col("_first") / 12).cast("int").alias("first_year"), (F.col("_first") % 12 + 1).cast("int").alias("first_month"),
+        "months_later", size.alias("cohort_size"), "active_restaurants",
+    ).orderBy("first_year", "first_month", "months_later")
+
+
+def revenue_restatements(feed: DataFrame) -> DataFrame:
+    """Orders and revenue of every order month by the month in which they arrived.
+
+    ``feed`` is the raw feed: an order arrives when it is first delivered, so
+    resent files change nothing. ``revenue_to_date`` is what a report of the
+    order month showed after that arrival month.
+    """
+    first = fact_rows(feed.groupBy(*ORDER_COLUMNS).agg(F.min("received_at").alias("_arrived")))
+    day = written_date("_arrived")
+    monthly = first.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), F.year(day).alias("arrival_year"), F.month(day).alias("arrival_month")
+    ).agg(F.count(F.lit(1)).alias("new_orders"), F.sum("price_inr").cast("decimal(20,2)").alias("new_revenue"))
+    so_far = Window.partitionBy("year", "month").orderBy("arrival_year", "arrival_month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("revenue_to_date", F.sum("new_revenue").over(so_far).cast("decimal(20,2)")).orderBy(
+        "year", "month", "arrival_year", "arrival_month"
+    )

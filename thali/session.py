@@ -44,8 +44,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Measured size of ``df``: text bytes plus 8 bytes per other value, per row.
+def size_of(df: DataFrame) -> DataFrame:
+    """One row, ``bytes``: text bytes plus 8 bytes per other value, per row of ``df``.
 
     One aggregate pass; use it on dimensions and other sides whose size must
     be proven before they are broadcast.
@@ -59,8 +59,12 @@ def estimated_bytes(df: DataFrame) -> int:
     total = parts[0]
     for p in parts[1:]:
         total = total + p
-    row = df.agg(F.coalesce(F.sum(total.cast("bigint")), F.lit(0)).alias("b")).first()
-    return int(row["b"])
+    return df.agg(F.coalesce(F.sum(total.cast("bigint")), F.lit(0)).alias("bytes"))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Measured size of ``df`` in bytes."""
+    return int(size_of(df).first()["bytes"])
 
 
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
