@@ -184,7 +184,7 @@ def subword_logs(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[n
 
 # --- the corpus --------------------------------------------------------------------------------
 
-BLOCKS = "block long, ids array<long>, held_out array<boolean>, lengths binary, nth binary, hashes binary, counts binary, sizes binary, subwords binary"
+BLOCKS = "block long, ids array<long>, held_out array<boolean>, lengths binary, nth binary, distinct int, hashes binary, counts binary, sizes binary, subwords binary"
 
 
 def squeezed(x: np.ndarray) -> bytes:
@@ -196,6 +196,15 @@ def restored(x: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(x), kind)
 
 
+def squeezed_hashes(ascending: np.ndarray) -> bytes:
+    """As differences, whose leading bytes are mostly zero."""
+    return squeezed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def restored_hashes(x: bytes) -> np.ndarray:
+    return np.cumsum(restored(x, "<u8"), dtype=np.uint64)
+
+
 def text_blocks(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
     """Write rows (``id``, ``held_out``, ``text``) in blocks to a new table and return it.
 
@@ -216,7 +225,7 @@ def text_blocks(docs: DataFrame, path: str, tokenizer: str) -> DataFrame:
             trains = np.repeat(~np.array(held), lengths)
             return pd.DataFrame([{
                 "block": block, "ids": list(ids), "held_out": list(held), "lengths": lengths.astype("<u4").tobytes(), "nth": squeezed(nth.astype("<u4")),
-                "hashes": hashes.tobytes(), "counts": squeezed(np.bincount(nth[trains], minlength=len(hashes)).astype("<i8")),
+                "distinct": len(hashes), "hashes": squeezed_hashes(hashes), "counts": squeezed(np.bincount(nth[trains], minlength=len(hashes)).astype("<i8")),
                 "sizes": (sizes // 4).astype("<u4").tobytes(), "subwords": squeezed(np.frombuffer(b"".join(subwords), "<u4").astype(id_type(len(enc.n_bytes)))),
             }])
 
@@ -327,20 +336,21 @@ def word_totals(blocks: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for b in batch.itertuples():
-                hashes, counts = np.frombuffer(b.hashes, "<u8"), restored(b.counts, "<i8")
+                hashes, counts = restored_hashes(b.hashes), restored(b.counts, "<i8")
                 part = (hashes >> np.uint64(11)) % np.uint64(parts)
                 order = np.argsort(part, kind="stable")
                 cuts = np.searchsorted(part[order], np.arange(parts + 1))
                 yield pd.DataFrame([
-                    {"part": p, "block": b.block, "at": squeezed(order[i:j].astype("<u4")), "hashes": hashes[order[i:j]].tobytes(), "counts": squeezed(counts[order[i:j]])}
+                    {"part": p, "block": b.block, "at": squeezed(order[i:j].astype("<u4")), "hashes": squeezed_hashes(hashes[order[i:j]]), "counts": squeezed(counts[order[i:j]])}
                     for p, (i, j) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if i < j
                 ])
 
     def total(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, counts = np.frombuffer(b"".join(rows["hashes"]), "<u8"), np.concatenate([restored(x, "<i8") for x in rows["counts"]])
+        each = [restored_hashes(x) for x in rows["hashes"]]
+        hashes, counts = np.concatenate(each), np.concatenate([restored(x, "<i8") for x in rows["counts"]])
         _, nth = np.unique(hashes, return_inverse=True)
         totals = np.bincount(nth, counts).astype(np.int64)
-        cuts = np.cumsum(rows["hashes"].map(len).to_numpy() // 8)[:-1]
+        cuts = np.cumsum([len(x) for x in each])[:-1]
         known = totals[totals > 0]
         first = np.arange(len(rows)) == 0
         return pd.DataFrame({
@@ -397,6 +407,6 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
                 })
 
     found = totals.groupBy("block").agg(F.collect_list(F.struct("at", "totals")).alias("found"))
-    return blocks.withColumn("distinct", (F.octet_length("hashes") / 8).cast("int")).drop("counts", "hashes").join(found, "block").mapInPandas(
+    return blocks.drop("counts", "hashes").join(found, "block").mapInPandas(
         score, f"`{id_col}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
