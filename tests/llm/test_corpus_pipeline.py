@@ -16,9 +16,9 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "in" / "documents.parquet"))
     spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "in" / "benchmark.parquet"))
     placed = corpus_pipeline.run(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert {r.doc_id for r in placed.collect()} == set(range(30)) | ({35} if 35 in {r.doc_id for r in placed.collect()} else set())
     kept = [{r.doc_id for r in spark.read.parquet(str(tmp_path / "out" / f"stage-{n}")).collect()} for n in (1, 2, 3)]
     assert kept[0] == set(range(36)) - {32, 33}
     assert not kept[1] & {30, 31} and kept[1] >= set(range(30)) | {34}
     assert kept[1] - kept[2] == {34}
     assert spark.read.parquet(str(tmp_path / "out" / "stage-3")).columns == docs.columns
+    assert {r.doc_id for r in placed.collect()} == kept[2]
