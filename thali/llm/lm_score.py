@@ -86,25 +86,25 @@ def initial_weights(vocabulary: Vocabulary, pairs: np.ndarray, seed: int = 3) ->
     return {k: x.astype(np.float32) for k, x in w.items()}
 
 
-#: Each of the last STRIDE places sees itself and what is left of it.
-MASK = np.where(np.arange(SPAN) <= np.arange(CONTEXT - 1, SPAN)[:, None], 0, -1e9).astype(np.float32)
+#: Highest attention score: each of the last STRIDE places sees itself and what is left of it.
+CEILING = np.where(np.arange(SPAN) <= np.arange(CONTEXT - 1, SPAN)[:, None], 30, -1e9).astype(np.float32)
 
 
 def forward(w: dict[str, np.ndarray], classes: np.ndarray) -> tuple:
     """Scores of all next classes after each of the last STRIDE places of each window, and what led there."""
-    x = w["embed"][classes]
+    x = w["embed"].take(classes, axis=0)
     x += w["place"]
     recent = np.ascontiguousarray(x[:, CONTEXT - 1 :])
     times = lambda t, m: (t.reshape(-1, WIDTH) @ m).reshape(t.shape)  # one large product instead of one a window
     q, k, v = times(recent, w["query"] / np.float32(np.sqrt(WIDTH))), times(x, w["key"]), times(x, w["value"])
-    a = q @ k.transpose(0, 2, 1)
-    a += MASK
-    np.exp(np.minimum(a, 30, out=a), out=a)
-    a /= a.sum(axis=2, keepdims=True)
+    a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    np.exp(np.minimum(a, CEILING, out=a), out=a)
+    a /= (a.reshape(-1, SPAN) @ np.ones(SPAN, np.float32)).reshape(*a.shape[:2], 1)
     mixed = a @ v
     h = recent + times(mixed, w["out"])
-    logits = h.reshape(-1, WIDTH) @ w["next"]
-    logits += w["bias"]
+    with_one = np.ones((h.shape[0] * STRIDE, WIDTH + 1), np.float32)  # the bias is the weight of the one
+    with_one[:, :WIDTH] = h.reshape(-1, WIDTH)
+    logits = with_one @ np.vstack([w["next"], w["bias"]])
     return logits, h, mixed, a, q, k, v, x, recent
 
 
@@ -163,8 +163,11 @@ def windows_of(ids: np.ndarray, end: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, SPAN + 1)[::STRIDE]
 
 
-def subword_logs(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], at_once: int = 512) -> Iterator[np.ndarray]:
-    """For each text of subword ids the log10 probability of every subword and of the end."""
+def subword_logs(w: dict[str, np.ndarray], vocabulary: Vocabulary, texts: list[np.ndarray], at_once: int = 32) -> Iterator[np.ndarray]:
+    """For each text of subword ids the log10 probability of every subword and of the end.
+
+    The scores of ``at_once`` windows fit a core's cache.
+    """
     rows = np.concatenate([windows_of(t, vocabulary.end) for t in texts])
     logs = np.empty((len(rows), STRIDE), np.float32)
     for s in range(0, len(rows), at_once):
