@@ -191,12 +191,20 @@ BLOCKS = "block long, ids array<long>, held_out array<boolean>, lengths binary,
 
 
 def squeezed(x: np.ndarray) -> bytes:
-    """Compressed, as blocks are stored, shuffled and checkpointed."""
-    return zstandard.compress(x.tobytes(), 1)
+    """Compressed, as blocks are stored, shuffled and checkpointed.
+
+    Wide numbers go byte by byte, first all lowest bytes: the upper ones are mostly zero.
+    """
+    if x.itemsize > 2:
+        x = x.view(np.uint8).reshape(-1, x.itemsize).T
+    return zstandard.compress(x.tobytes(), 3)
 
 
 def restored(x: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(x), kind)
+    plain, size = zstandard.decompress(x), np.dtype(kind).itemsize
+    if size > 2:
+        plain = np.frombuffer(plain, np.uint8).reshape(size, -1).T.tobytes()
+    return np.frombuffer(plain, kind)
 
 
 def squeezed_hashes(ascending: np.ndarray) -> bytes:
