@@ -1,10 +1,13 @@
 """Star build: dense repeatable keys, key audits, fact law, publishing and refresh."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from helpers import duck, rows_of, same_multiset
 from thali.functions.text import FOLD
 from thali.operators.audit import foreign_key_check, primary_key_check
 from thali.operators.star import Star, build_star, star_orders
-from thali.plans import incremental
+from thali.plans import incremental, publish
 from thali.plans.publish import publish_star, read_star, refresh_reports
 from thali.plans.report_sql import INGEST_FEED_INCREMENTAL_SQL
 from thali.plans.reports import CORE_REPORTS
@@ -91,6 +94,30 @@ def test_publish_counts_rerun_and_refresh(spark, sf0001):
     assert spark.table("reports_test.monthly_orders").count() == reports["monthly_orders"]
 
 
+def test_stopped_publish_leaves_the_old_star(spark, sf0001, monkeypatch):
+    feed = read_order_feed(spark, sf0001)
+    publish_star(feed, "star_stopped_test")
+    rows = lambda: {name: sorted(map(str, table.collect())) for name, table in read_star(spark, "star_stopped_test").tables().items()}
+    before = rows()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(publish, "switch_tables", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish_star(feed.where("city < 'M'"), "star_stopped_test")
+    assert rows() == before
+    publish_star(feed.where("city < 'M'"), "star_stopped_test")
+    assert len(rows()["fact_orders"]) < len(before["fact_orders"])
+
+
+def test_publish_can_refuse_long_names(spark, sf0001):
+    long_name = read_order_feed(spark, sf0001).limit(3).withColumn("dish_name", F.lit("x" * 300))
+    with pytest.raises(Exception, match="longer than"):
+        publish_star(long_name, "star_lengths_test", enforce_lengths=True)
+
+
 def test_folded_star_loses_no_fact_row(spark, sf0001):
     feed = read_order_feed(spark, sf0001)
     counts = dict((r.table_name, r.row_count) for r in publish_star(feed, "star_folded_test", text_match=FOLD).collect())
@@ -111,13 +138,17 @@ def test_folded_star_loses_no_fact_row(spark, sf0001):
     assert shown.count() == dish - 1
 
 
-def test_incremental_load_resumes_and_matches_rebuild(spark, sf0001):
+def test_incremental_load_resumes_and_matches_rebuild(spark, sf0001, monkeypatch):
     feed = read_order_feed(spark, sf0001)
     batches = read_feed_batches(spark, sf0001)
     location = scratch_path(spark, "incremental-test")
     assert incremental.ingest_feed_incremental(feed, batches, location, max_deliveries=2) == 2
     before = sorted(tuple(r) for r in incremental.dimensions(spark, location)["dim_restaurant"].collect())
-    incremental.ingest_feed_incremental(feed, batches, location)
+    profiled = []
+    profiles = incremental.delivery_profiles
+    monkeypatch.setattr(incremental, "delivery_profiles", lambda rows: profiled.append(profiles(rows)) or profiled[-1])
+    loaded = incremental.ingest_feed_incremental(feed, batches, location)
+    assert len(profiled[0]) == loaded == feed.select("batch_id").distinct().count() - 2  # only what was pending is read
     dims = incremental.dimensions(spark, location)
     after = {tuple(r) for r in dims["dim_restaurant"].collect()}
     assert set(before) <= after  # existing keys never change

@@ -23,9 +23,9 @@ always equals a full rebuild. Each loaded delivery:
 4. appends the new fact rows with their keys;
 5. records the delivery in ``loads``.
 
-Delivery sizes, content hashes and touched months come from one aggregate
-over the feed, and each run stages the feed once by batch_id, so every
-delivery reads only its own partition.
+Each run reads pending deliveries only. Their sizes, content hashes and touched
+months come from one aggregate, and they are staged once by batch_id, so every
+delivery reads only its own partition. The staged copy goes when the run ends.
 
 Every step is idempotent against what earlier steps wrote, so a job that
 stops anywhere and is started again neither loses nor repeats rows.
@@ -34,7 +34,6 @@ stops anywhere and is started again neither loses nor repeats rows.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ from thali.operators.quality import fact_rows, has_null_key
 from thali.operators.sized_join import sized_join
 from thali.operators.star import FACT_LINKS, dimension_members, split_dimensions
 from thali.schemas import ORDER_COLUMNS, ORDERS
-from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage
+from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage, fits_broadcast, remove_folder, scratch_path
 from thali.streaming.feed_stream import path_exists
 
 MEASURES = ["price_inr", "rating", "rating_count"]
@@ -138,15 +137,18 @@ def load_delivery(spark: SparkSession, delivery: DataFrame, months: list, locati
     partitions of the loaded fact are read to find rows already present.
     """
     rows = fact_rows(delivery.select(*ORDER_COLUMNS).distinct())
-    rows = rows.withColumn("_month", F.trunc("order_date", "month"))
+    rows = cut_lineage(rows.withColumn("_month", F.trunc("order_date", "month")))
     state = _table(spark, location, "fact_state")
     if state is not None:
         touched = state.where(F.col("_month").isin(months)).select(*ORDER_COLUMNS, "_month")
+        hashes = rows.select(F.xxhash64(*ORDER_COLUMNS).alias("_hash")).distinct()
+        if fits_broadcast(hashes):
+            # History that cannot match is left out where it is read, so months of it are not shuffled.
+            touched = touched.withColumn("_hash", F.xxhash64(*ORDER_COLUMNS)).join(F.broadcast(hashes), "_hash", "left_semi").drop("_hash")
         cond = [rows[c].eqNullSafe(touched[c]) for c in ORDER_COLUMNS + ["_month"]]
-        rows = rows.join(touched, cond, "left_anti")
-    # The delivery's new rows are read by six writers below, one of which
-    # appends to fact_state itself: materialise them once, reliably.
-    rows = cut_lineage(rows)
+        # The new rows are read by six writers below, one of which appends to
+        # fact_state itself: materialise them once, reliably.
+        rows = cut_lineage(rows.join(touched, cond, "left_anti"))
     _add_members(spark, location, rows)
     dims = dimensions(spark, location)
     small = _broadcastable(spark, location)
@@ -166,9 +168,10 @@ def stage_deliveries(feed: DataFrame, folder: str) -> DataFrame:
     """Write the feed once, partitioned by batch_id, so each delivery is read alone.
 
     A landing area already laid out one folder per delivery needs no staging;
-    a single feed table would otherwise be scanned once per delivery.
+    a single feed table would otherwise be scanned once per delivery. Large
+    deliveries are split over several tasks and files.
     """
-    feed.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(folder)
+    feed.hint("rebalance", F.col("batch_id")).write.partitionBy("batch_id").parquet(folder)
     return feed.sparkSession.read.schema(feed.schema).parquet(folder)
 
 
@@ -193,14 +196,18 @@ def ingest_feed_incremental(
                 done_files[r.file_name] = (r.row_count, r.content_hash)
     seq = len(done_ids)
     loaded = 0
-    pending = [(b, f) for b, f in delivery_order(feed, batches) if b not in done_ids]
+    if loads is not None:  # one row per delivered file: a list that is small beside the feed
+        done = loads.select("batch_id").distinct()
+        feed = feed.join(F.broadcast(done) if fits_broadcast(done) else done, "batch_id", "left_anti").select(feed.columns)
+    pending = delivery_order(feed, batches)[:max_deliveries]
     if not pending:
         return 0
+    if max_deliveries is not None:
+        feed = feed.where(F.col("batch_id").isin([b for b, _ in pending]))
     profiles = delivery_profiles(feed)
-    staged = stage_deliveries(feed, os.path.join(location, f"_staged-{uuid.uuid4().hex[:12]}"))
+    staging = scratch_path(spark, "deliveries")
+    staged = stage_deliveries(feed, staging)
     for batch_id, file_name in pending:
-        if max_deliveries is not None and loaded >= max_deliveries:
-            break
         count, content_hash, months = profiles[batch_id]
         content = (count, content_hash)
         skipped = file_name is not None and done_files.get(file_name) == content
@@ -216,6 +223,7 @@ def ingest_feed_incremental(
         if file_name is not None and file_name not in done_files:
             done_files[file_name] = content
         loaded += 1
+    remove_folder(spark, staging)
     return loaded
 
 

@@ -7,7 +7,9 @@
 3. de-duplicate without touching the input;
 4. build five dimensions and the fact with dense, repeatable keys;
 5. audit primary and foreign keys, and refuse to publish a broken star;
-6. replace the six tables in one named database, dimensions first.
+6. write the six tables to a new version folder and, once all are complete,
+   point the tables of one named database at it. A run that stops earlier
+   leaves the old star whole. Older versions stay until their owner removes them.
 
 The ten-column grouping behind both the duplicate report and the
 de-duplication is computed once and materialised, so the feed is shuffled a
@@ -18,6 +20,7 @@ and writes each report to its own table, replacing earlier results.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,13 +60,35 @@ def read_star(spark: SparkSession, database: str) -> Star:
     return Star(**{t: spark.table(f"`{database}`.`{t}`") for t in STAR_TABLES})
 
 
+def write_version(star: Star, location: str) -> str:
+    """Write the six tables to a new folder below ``location`` and return it."""
+    version = os.path.join(location, f"version-{uuid.uuid4().hex[:12]}")
+    for name, table in star.tables().items():
+        table.write.parquet(os.path.join(version, name))
+    return version
+
+
+def switch_tables(spark: SparkSession, database: str, version: str) -> None:
+    """Point the six tables of ``database`` at the files in ``version``; no data moves."""
+    for name in STAR_TABLES:
+        table, path = f"`{database}`.`{name}`", os.path.join(version, name).replace("'", "\\'")
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        else:
+            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+
+
 def publish_star(
     feed: DataFrame,
     database: str,
     location: str | None = None,
     text_match: str = EXACT,
+    enforce_lengths: bool = False,
 ) -> DataFrame:
-    """Validate, clean, model and publish the star; returns (table_name, row_count)."""
+    """Validate, clean, model and publish the star; returns (table_name, row_count).
+
+    With ``enforce_lengths`` a text longer than its declared length stops the run.
+    """
     spark = feed.sparkSession
     location = database_location(spark, database, location)
     _create_database(spark, database, location)
@@ -81,17 +106,15 @@ def publish_star(
         # distinct folded rows of the whole feed.
         clean = fold_text(clean).distinct()
     # Types are conformed after de-duplication, as an insert into the star would.
-    clean = conform_types(clean)
+    clean = conform_types(clean, enforce_lengths=enforce_lengths)
 
     # Dimensions read the materialised groups: the same values as the feed, once each.
     star = build_star(groups.select(*ORDER_COLUMNS), text_match=text_match, clean=clean)
     star = Star(**{**star.tables(), "fact_orders": cut_lineage(star.fact_orders)})
     assert_keys_sound(star)
 
-    published = {}
-    for name in STAR_TABLES:
-        published[name] = write_table(getattr(star, name), database, name, location)
-    counts = [(name, published[name].count()) for name in STAR_TABLES]
+    switch_tables(spark, database, write_version(star, location))
+    counts = [(name, spark.table(f"`{database}`.`{name}`").count()) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

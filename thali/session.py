@@ -38,6 +38,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, "thali", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder from ``scratch_path`` that this run wrote and has finished with."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)
