@@ -7,8 +7,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from helpers import duck
+from thali.operators.models import load_rating_model, score_ratings
 from thali.plans import jobs
 from thali.plans.report_sql import _FACT
+from thali.session import scratch_path
 
 FACT = _FACT + " "
 
@@ -139,7 +141,8 @@ def test_similar_restaurants_match_brute_force(spark, sf0001):
 
 
 def test_rating_model_beats_category_mean(spark, sf001):
-    scored = jobs.rating_model(spark, sf001)
+    path = scratch_path(spark, "rating-test")
+    scored = jobs.rating_model(spark, sf001, path)
     rows = scored.collect()
     fact_n = duck(sf001).execute(FACT + "SELECT count(*) FROM fact").fetchall()[0][0]
     assert len(rows) == fact_n
@@ -152,6 +155,13 @@ def test_rating_model_beats_category_mean(spark, sf001):
     mae_model = sum(abs(r.predicted_rating - float(r.rating)) for r in rated) / len(rated)
     mae_base = sum(abs(mean[r.category] - float(r.rating)) for r in rated) / len(rated)
     assert mae_model < mae_base
+    # The saved model gives the same ratings, and one to names that it never saw.
+    model = load_rating_model(spark, path)
+    orders = jobs.order_view(spark, sf001)
+    again = score_ratings(model, orders).agg(F.sum("predicted_rating")).first()[0]
+    assert math.isclose(again, sum(r.predicted_rating for r in rows), rel_tol=1e-9)
+    new = orders.limit(5).withColumn("restaurant_name", F.lit("Never seen")).withColumn("dish_name", F.lit(None).cast("string"))
+    assert score_ratings(model, new).where("predicted_rating BETWEEN 1 AND 5").count() == 5
 
 
 def test_demand_forecast_on_held_out_weeks(spark, sf001):

@@ -241,9 +241,13 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.export_orders_csv(clean, scratch_path(spark, "orders-csv"))
 
 
-def ingest_feed_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every delivery one at a time into a fresh star folder, then read the fact back."""
-    location = scratch_path(spark, "incremental-star")
+def ingest_feed_incremental(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load pending deliveries one at a time into the star at ``location``, then read the fact back.
+
+    Run it again with the same ``location`` to resume or to add later
+    deliveries; by default the star starts empty in the shared scratch area.
+    """
+    location = location or scratch_path(spark, "incremental-star")
     incremental.ingest_feed_incremental(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir), location)
     return incremental.incremental_star_orders(spark, location)
 
@@ -279,10 +283,16 @@ def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_restaurants(order_view(spark, data_dir))
 
 
-def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the rating model (saved under the shared scratch area) and score every fact row."""
+def rating_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the rating model, save it and score every fact row.
+
+    The model goes to the new folder ``model_path``, by default one in the
+    shared scratch area; ``models.load_rating_model`` reads it back.
+    """
     orders = cut_lineage(order_view(spark, data_dir))
-    return models.rating_model(orders, scratch_path(spark, "rating-model"))
+    model = models.train_rating_model(orders)
+    model.save(model_path or scratch_path(spark, "rating-model"))
+    return models.score_ratings(model, orders)
 
 
 def restaurant_segments(spark: SparkSession, data_dir: str) -> DataFrame:
