@@ -102,7 +102,7 @@ def forward(w: dict[str, np.ndarray], classes: np.ndarray) -> tuple:
     a /= (a.reshape(-1, SPAN) @ np.ones(SPAN, np.float32)).reshape(*a.shape[:2], 1)
     mixed = a @ v
     h = recent + times(mixed, w["out"])
-    with_one = np.ones((h.shape[0] * STRIDE, WIDTH + 1), np.float32)  # the bias is the weight of the one
+    with_one = np.ones((h.shape[0] * STRIDE, WIDTH + 1), h.dtype)  # the bias is the weight of the one
     with_one[:, :WIDTH] = h.reshape(-1, WIDTH)
     logits = with_one @ np.vstack([w["next"], w["bias"]])
     return logits, h, mixed, a, q, k, v, x, recent
