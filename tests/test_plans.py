@@ -3,7 +3,10 @@
 import pytest
 
 from thali.plans import jobs, reports
+from thali.session import cut_lineage
 
+# Reports on deliveries, which read the delivery columns.
+ON_DELIVERIES = {"revenue_restatements"}
 REPORTS = sorted(
     name
     for name in dir(reports)
@@ -11,7 +14,7 @@ REPORTS = sorted(
     and callable(getattr(reports, name))
     and getattr(getattr(reports, name), "__module__", "") == reports.__name__
     and getattr(jobs, name, None) is not None
-    and name not in {"custom_price_bands", "category_orders_folded", "restaurant_revenue_pareto"}
+    and name not in {"category_orders_folded", "restaurant_revenue_pareto"}
 )
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
@@ -22,15 +25,17 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_plan(spark, sf0001, name):
-    plan = plan_text(getattr(jobs, name)(spark, sf0001))
+def test_report_plan(spark, sf0001, name, monkeypatch):
+    stored = []  # plans of intermediate results, which the final plan only reads back
+    monkeypatch.setattr(reports, "cut_lineage", lambda df: stored.append(plan_text(df)) or cut_lineage(df))
+    plan = "\n".join([plan_text(getattr(jobs, name)(spark, sf0001)), *stored])
     for bad in FORBIDDEN:
         assert bad not in plan, f"{name} plans {bad}"
     # The NULL-key filter of the fact rows is pushed into the Parquet scan...
     assert "PushedFilters: [IsNotNull(state)" in plan or "IsNotNull(state)" in plan
     # ...and the delivery columns are never read.
     scans = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan parquet" in line]
-    assert scans and all("received_at" not in line and "batch_id" not in line for line in scans)
+    assert scans and (name in ON_DELIVERIES or all("received_at" not in line and "batch_id" not in line for line in scans))
 
 
 def test_top_n_uses_take_ordered(spark, sf0001):
