@@ -17,8 +17,13 @@ from thali.session import scratch_path
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is found: those without text or without a letter."""
+    """Drop documents in which no language is found: those without text or without a letter.
+
+    Without any labelled document no language can be learnt; what has a letter stays.
+    """
     model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     marked = docs.select(F.struct("*").alias("doc"), language_id.predict_language(model, F.col("text"))["lang_pred"].alias("found"))
     return marked.where("found != 'und'").select("doc.*")
 

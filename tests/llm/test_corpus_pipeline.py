@@ -22,3 +22,10 @@ def test_stages_drop_what_they_should(spark, tmp_path):
     assert kept[1] - kept[2] == {34}
     assert spark.read.parquet(str(tmp_path / "out" / "stage-3")).columns == docs.columns
     assert {r.doc_id for r in placed.collect()} == kept[2]
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["The mill stood by the river.", "水車小屋", None, "", "12 !?"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 1}
