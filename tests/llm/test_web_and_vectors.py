@@ -52,6 +52,32 @@ def test_main_text_is_the_article_alone():
     assert html_text.main_text("") == html_text.main_text(PAGE % "") == html_text.main_text("<script>x") == ""
 
 
+STORY = [f"Part {i}: the mill stood by the river for two hundred years before anyone thought of painting it." for i in range(6)]
+
+
+@pytest.mark.parametrize("around", [
+    "<div class='site-content has-sidebar'>%s</div>", "<form id=page action=x>%s</form>", "<form><div class='has-sidebar'>%s</div></form>",
+    "<p class=notice>Closed on Monday.<div>%s</div>",
+])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_do_not_hide_the_text(around, tag):
+    side = "<div class=sidebar><p>Ten more stories about mills, rivers and the people who paint them.</div>"
+    body = f"<{tag}><h1>The mill</h1>{''.join(f'<p>{x}</p>' for x in STORY)}</{tag}>{side}"
+    page = f"<html><body><div class=menu><a href=/>Home</a></div>{around % body}<footer>Example</footer></body></html>"
+    assert html_text.main_text(page) == "\n".join(["The mill", *STORY])
+
+
+def test_text_in_many_marked_blocks_is_whole():
+    blocks = "".join(f"<div class='block-widget widget-{i}'><p>{x}</p></div>" for i, x in enumerate(STORY))
+    assert html_text.main_text(PAGE % blocks) == "\n".join(STORY)
+
+
+def test_short_texts_and_long_comments():
+    assert html_text.main_text(PAGE % "<div>The mill is closed today.</div>") == "The mill is closed today."
+    comments = f"<div class=comments>{''.join(f'<p>{x}</p>' for x in STORY)}</div>"
+    assert html_text.main_text(PAGE % f"<article><p>{STORY[0]}</p></article>{comments}") == STORY[0]
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "u", f"<main><p>é {'x' * 99}</main>"), (3, "u", "<")], "page_id long, url string, html string")
     assert sorted((r.page_id, r.n_chars) for r in html_text.extract_pages(pages).collect()) == [(1, 0), (2, 0), (3, 0), (3, 101)]

@@ -2,10 +2,12 @@
 
 Markup is stripped into lines, one per block element. The lengths of the lines
 are summed over a sliding window; where the sum surges the main text begins, and
-where it dives to nearly nothing it ends. Elements that never hold main text
-(scripts, forms, menus, adverts and the like) are left out beforehand, text in
-links counts nothing, and a line inside ``<article>`` or ``<main>`` counts as a
-long one, so short paragraphs at the edges of an article stay.
+where it dives to nearly nothing it ends. Text in links counts nothing, and text
+inside ``<article>`` or ``<main>`` counts several times.
+
+Elements that seldom hold main text (forms, menus, adverts and the like) are left
+out by their name or class, unless they hold most of the page's running text: a
+form around the whole page or a class such as ``has-sidebar`` hides nothing.
 """
 
 from __future__ import annotations
@@ -41,32 +43,83 @@ TOKEN = re.compile(
 )
 MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
+WORD = re.compile(r"[^\W_]")
 
-#: Lines in a window; characters in it that mark the surge, and the length of a line inside an article.
-WINDOW, SURGE = 3, 80
-
+#: Elements whose end tags may be left out.
+OPEN_ENDED = set("p li dt dd tr td th option".split())
 
-def lines_of(page: str) -> list[tuple[str, int]]:
-    """(text, counted length) of each non-empty block in page order, without what surrounds articles."""
-    lines: list[tuple[str, int]] = []
-    parts: list[str] = []
-    plain = inside = at = 0
-    open_: list[tuple[str, bool, bool]] = []  # name, whether it hides its content, whether it is an article
-    hidden = links = 0
+#: Lines in a window, and characters in it that mark the surge (on pages with little text, half of the fullest window).
+WINDOW, SURGE = 3, 80
+#: How often text inside an article counts, and characters outside of articles that are much running text.
+ARTICLE_WEIGHT, MUCH = 4, 200
+
+
+def mark_of(name: str, attrs: str) -> str | None:
+    """What marks an element as surroundings of an article: its name, or the first such class, id or role."""
+    if name in ASIDE:
+        return name
+    if attrs and name not in ("html", "body", "article", "main"):
+        for word in " ".join("".join(x) for x in MARKS.findall(attrs)).lower().split():
+            if not ASIDE_WORDS.isdisjoint(re.split("[_-]+", word)):
+                return f".{word}"
+    return None
+
+
+def shown_areas(areas: list[tuple[str, int]], lengths: list[int], articles: set[int]) -> list[bool]:
+    """Which areas, given as (mark, enclosing area), hold text to look at. The first is the page itself.
+
+    A mark whose areas hold more than twice the running text shown so far does
+    not tell surroundings from text on this page, so its areas are shown, and
+    what encloses them.
+    """
+    shown = [i == 0 for i in range(len(areas))]
+    while True:
+        hidden: dict[str, int] = {}
+        for i, (mark, _) in enumerate(areas):
+            if not shown[i]:
+                hidden[mark] = hidden.get(mark, 0) + lengths[i]
+        seen = sum(n for n, s in zip(lengths, shown) if s)
+        with_article = {areas[i][0] for i in articles}
+        found = [m for m, n in hidden.items() if n > 2 * seen and (n >= MUCH or m in with_article)]
+        if not found:
+            return shown
+        most = max(found, key=hidden.__getitem__)
+        for i, (mark, _) in enumerate(areas):
+            if mark == most and lengths[i]:
+                while not shown[i]:
+                    shown[i] = True
+                    i = areas[i][1]
+
+
+def lines_of(page: str) -> list[tuple[str, int, bool]]:
+    """(text, counted length, whether in an article) of each non-empty block in page order, without what surrounds articles."""
+    lines: list[tuple[list[tuple[str, int, int]], bool]] = []  # parts of each line: text, counted length, area
+    parts: list[tuple[str, int, int]] = []
+    areas, lengths, articles = [("", 0)], [0], set()
+    open_: list[tuple[str, int, bool]] = []  # name, the area around it, whether it is an article
+    area = inside = links = at = 0
 
     def close_line() -> None:
-        nonlocal plain
+        nonlocal parts
         if parts:
-            if text := SPACE.sub(" ", html.unescape("".join(parts))).strip():
-                lines.append((text, max(plain, SURGE) if inside else plain))
-            parts.clear()
-        plain = 0
+            lines.append((parts, inside > 0))
+            parts = []
 
     def text_until(end: int) -> None:
-        nonlocal plain
-        if end > at and not hidden:
-            parts.append(page[at:end])
-            plain += 0 if links else len(page[at:end].strip())
+        if end > at:
+            text = page[at:end]
+            n = len(text.strip()) if WORD.search(text) else 0
+            running = 0 if links else n * (ARTICLE_WEIGHT if inside else 1)
+            lengths[area] += running
+            if inside and running:
+                articles.add(area)
+            parts.append((text, n if links and inside else running, area))
+
+    def close_from(depth: int) -> None:
+        nonlocal area, inside
+        area = open_[depth][1]
+        inside -= sum(main for _, _, main in open_[depth:])
+        del open_[depth:]
 
     for m in TOKEN.finditer(page):
         text_until(m.start())
@@ -77,7 +130,7 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         if name not in INLINE:
             close_line()
         elif name == "br":
-            parts.append(" ")
+            parts.append((" ", 0, area))
         if name == "a":
             links = 0 if m["end"] else 1
         if name in VOID or name in INLINE and name not in ("span", "label"):
@@ -85,30 +138,37 @@ def lines_of(page: str) -> list[tuple[str, int]]:
         if m["end"]:
             depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
             if depth is not None:
-                for _, hides, main in open_[depth:]:
-                    hidden -= hides
-                    inside -= main
-                del open_[depth:]
+                close_from(depth)
         elif not m["attrs"].endswith("/"):
-            marks = " ".join("".join(x) for x in MARKS.findall(m["attrs"])).lower() if m["attrs"] else ""
-            main = name in ("article", "main")
-            hides = name in ASIDE or (name not in ("html", "body", "article", "main") and not ASIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", marks)))
-            if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and not hides:
-                continue  # their end tags may be left out
-            open_.append((name, hides, main))
-            hidden += hides
+            if open_ and open_[-1][0] in OPEN_ENDED and (name == open_[-1][0] or open_[-1][0] == "p" and name not in INLINE):
+                close_from(len(open_) - 1)
+            mark, main = mark_of(name, m["attrs"]), name in ("article", "main")
+            if name in OPEN_ENDED and not mark:
+                continue
+            open_.append((name, area, main))
             inside += main
+            if mark:
+                areas.append((mark, area))
+                lengths.append(0)
+                area = len(areas) - 1
     text_until(len(page))
     close_line()
-    return lines
+
+    shown = shown_areas(areas, lengths, articles)
+    found = []
+    for line, main in lines:
+        if text := SPACE.sub(" ", html.unescape("".join(t for t, _, i in line if shown[i]))).strip():
+            found.append((text, sum(n for _, n, i in line if shown[i]), main))
+    return found
 
 
 def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
     """The main text of one page: its blocks joined by line feeds, empty if there is none."""
     lines = lines_of(page)
-    sums = [sum(n for _, n in lines[i : i + window]) for i in range(len(lines))]
+    sums = [sum(n for _, n, _ in lines[i : i + window]) for i in range(len(lines))]
+    surge = min(surge, max(sums, default=0) / 2)
     kept: list[str] = []
-    i = 0
+    i = last = 0
     while i < len(lines):
         if sums[i] < surge or not lines[i][1]:
             i += 1
@@ -116,8 +176,10 @@ def main_text(page: str, window: int = WINDOW, surge: int = SURGE) -> str:
         end = i  # the dive: a whole window without text of its own
         while end < len(lines) and sums[end]:
             end += 1
-        kept += [text for text, _ in lines[i:end]]
-        i = end
+        while i > last and lines[i][2] and lines[i - 1][2]:  # short lines at the head of an article
+            i -= 1
+        kept += [text for text, _, _ in lines[i:end]]
+        i = last = end
     return "\n".join(kept)
 
 
