@@ -227,6 +227,18 @@ def test_attention_gradients_and_probabilities():
     assert shares[shares > 0] == pytest.approx(1)
 
 
+def test_attention_model_learns_all_of_a_long_text(spark, tmp_path):
+    words = [a + b for a in "bcdfghklmnprst" for b in ("at", "in", "on", "ed", "us", "ing", "er")]
+    random.Random(4).shuffle(words)
+    text = " ".join(words * 60)  # each word has one successor
+    rows = spark.createDataFrame([(1, False, text)], "id long, held_out boolean, text string")
+    enc = Encoder(default_tokenizer())
+    weights, vocabulary = lm_score.fit(lm_score.text_blocks(rows, str(tmp_path / "blocks"), default_tokenizer()), len(enc.n_bytes))
+    ids = np.frombuffer(enc.encode_all([" ".join(words)])[0], "<u4")
+    logs = next(lm_score.subword_logs(weights, vocabulary, [ids]))
+    assert logs[:-1].mean() > -0.5
+
+
 def test_empty_table_has_no_scores(docs):
     assert lm_score.score_documents(docs.limit(0), F.lit(False)).collect() == []
 

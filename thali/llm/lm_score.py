@@ -4,10 +4,11 @@ Texts become subword ids once. The ids fall into classes: every frequent subword
 is one of its own, rarer ones share a class and have a fixed share of it. One
 attention layer predicts the next class from a window of classes. It starts from
 the factorised statistics of neighbouring classes and is trained in numpy by
-replicas that work on their own part of the corpus and are averaged after each
-round; each training document gives windows, so training grows with the corpus. A text is scored in overlapping windows: each gives ``CONTEXT`` subwords
-to look back on and scores the ``STRIDE`` after them, so every subword is scored
-once.
+replicas, one for each part of the stored corpus, that are averaged after each
+round. Texts are learnt from and scored in overlapping windows: each gives
+``CONTEXT`` subwords to look back on and predicts the ``STRIDE`` after them, so
+every subword of every training text is learnt from once and every subword of a
+text is scored once.
 
 A word unigram model of the same training texts stands beside it. Its counts are
 taken and looked up by blocks of documents, so only the distinct words of a
@@ -18,7 +19,7 @@ seen.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,10 +36,10 @@ from thali.session import cut_lineage, scratch_path
 CONTEXT, STRIDE = 16, 32
 SPAN = CONTEXT + STRIDE - 1  # subwords that a window reads to predict STRIDE
 CLASSES, SHARED, WIDTH = 192, 32, 24
-#: Copies trained side by side, rounds after which they are averaged, and batches in a round at least.
-REPLICAS, ROUNDS, LEAST_STEPS, BATCH = 12, 3, 100, 32
-#: Windows that a training document gives.
-WINDOWS_EACH = 2
+#: Rounds after which the replicas are averaged, batches in a round at least, and windows in a batch.
+ROUNDS, LEAST_STEPS, BATCH = 3, 100, 32
+#: Tasks that add up the replicas' weights.
+ADDERS = 16
 #: Words in a block of documents.
 BLOCK_WORDS = 1_000_000
 
@@ -117,42 +118,57 @@ def probabilities(w: dict[str, np.ndarray], classes: np.ndarray) -> np.ndarray:
 
 def gradients(w: dict[str, np.ndarray], classes: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean cross-entropy of ``targets``."""
-    logits, h, mixed, a, q, k, v, x, recent = forward(w, classes)
-    p = np.exp(logits - logits.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
+    p, h, mixed, a, q, k, v, x, recent = forward(w, classes)
+    p -= p.max(axis=1, keepdims=True)
+    np.exp(p, out=p)
+    p /= (p @ np.ones(p.shape[1], p.dtype))[:, None]
     p[np.arange(len(p)), targets.ravel()] -= 1
-    p /= len(p)
+    p *= p.dtype.type(1 / len(p))
     flat = lambda t: t.reshape(-1, t.shape[-1])
+    times = lambda t, m: (flat(t) @ m.T).reshape(*t.shape[:-1], len(m))  # large products, as in forward
+    turned = lambda t: np.ascontiguousarray(t.transpose(0, 2, 1))
     dh = (p @ w["next"].T).reshape(h.shape)
-    dmixed = dh @ w["out"].T
-    da = dmixed @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True))
+    dmixed = times(dh, w["out"])
+    ds = dmixed @ turned(v)
+    ds -= (dmixed * mixed).sum(axis=2, keepdims=True)
+    ds *= a
     scale = np.float32(1 / np.sqrt(WIDTH))
-    dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dmixed
-    dx = dk @ w["key"].T + dv @ w["value"].T
-    dx[:, CONTEXT - 1 :] += dh + dq @ w["query"].T * scale
-    embed = np.zeros_like(w["embed"])
-    np.add.at(embed, classes, dx)
+    dq, dk, dv = ds @ k, turned(ds) @ q, turned(a) @ dmixed
+    dx = times(dk, w["key"]) + times(dv, w["value"])
+    dx[:, CONTEXT - 1 :] += dh + times(dq, w["query"]) * scale
+    picked = np.zeros((classes.size, len(w["embed"])), dx.dtype)
+    picked[np.arange(classes.size), classes.ravel()] = 1
+    embed = picked.T @ flat(dx)
     return {
         "embed": embed, "place": dx.sum(axis=0), "query": flat(recent).T @ flat(dq) * scale, "key": flat(x).T @ flat(dk), "value": flat(x).T @ flat(dv),
         "out": flat(mixed).T @ flat(dh), "next": flat(h).T @ p, "bias": p.sum(axis=0),
     }
 
 
-def train(w: dict[str, np.ndarray], windows: np.ndarray, rate: float, seed: int = 0) -> dict[str, np.ndarray]:
-    """Adam over rows of SPAN + 1 classes: each once, or as often as LEAST_STEPS batches take."""
+def train(w: dict[str, np.ndarray], parts: Iterable[np.ndarray], rate: float) -> tuple[dict[str, np.ndarray], int]:
+    """Adam over rows of SPAN + 1 classes: each once, or as often as LEAST_STEPS batches take. Also returns their number."""
     w = {k: x.copy() for k, x in w.items()}
     m, v = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    order, n = np.random.default_rng(seed), len(windows)
-    steps = max(LEAST_STEPS, -(-n // BATCH))
-    picks = np.concatenate([order.permutation(n) for _ in range(-(-steps * BATCH // n))])
-    for t in range(1, steps + 1):
-        rows = windows[picks[(t - 1) * BATCH : t * BATCH]]
-        for k, g in gradients(w, rows[:, :-1], rows[:, CONTEXT:]).items():
-            m[k] += 0.1 * (g - m[k])
-            v[k] += 0.01 * (g * g - v[k])
-            w[k] -= np.float32(rate) * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.99**t)) + 1e-8)
-    return w
+    n = t = 0
+
+    def learn(windows: np.ndarray) -> None:
+        nonlocal t
+        for at in range(0, len(windows), BATCH):
+            rows, t = windows[at : at + BATCH], t + 1
+            for k, g in gradients(w, rows[:, :-1], rows[:, CONTEXT:]).items():
+                m[k] += 0.1 * (g - m[k])
+                v[k] += 0.01 * (g * g - v[k])
+                w[k] -= np.float32(rate) * (m[k] / (1 - 0.9**t)) / (np.sqrt(v[k] / (1 - 0.99**t)) + 1e-8)
+
+    few = []
+    for windows in parts:
+        n += len(windows)
+        if t < LEAST_STEPS:
+            few.append(windows)
+        learn(windows)
+    while n and t < LEAST_STEPS:
+        learn(np.concatenate(few))
+    return w, n
 
 
 def windows_of(ids: np.ndarray, end: int) -> np.ndarray:
@@ -269,7 +285,7 @@ def texts_of(sizes: bytes, subwords: bytes, n_ids: int) -> list[np.ndarray]:
 
 def fit(blocks: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabulary]:
     """Train on the texts of all blocks that are not held out; without any the model is untrained."""
-    stored = blocks.select("ids", "held_out", "sizes", "subwords")
+    stored = blocks.select("block", "held_out", "sizes", "subwords")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(n_ids + 1, np.int64)
@@ -287,49 +303,52 @@ def fit(blocks: DataFrame, n_ids: int) -> tuple[dict[str, np.ndarray], Vocabular
         counts[row["token"]] = row["n"]
     vocabulary = Vocabulary(counts)
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def training_classes(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, list[np.ndarray]]]:
+        """Number of each block and the classes of its training texts."""
         for batch in batches:
             for b in batch.itertuples():
-                parts, rows = [], []
-                for id_, held, text in zip(b.ids, b.held_out, texts_of(b.sizes, b.subwords, n_ids)):
-                    if not held:
-                        windows, chance = windows_of(text, vocabulary.end), np.random.default_rng(abs(int(id_)))
-                        for k in chance.integers(0, len(windows), WINDOWS_EACH):
-                            parts.append(int(chance.integers(REPLICAS * ROUNDS)))
-                            rows.append(vocabulary.class_of[windows[k]].tobytes())
-                if rows:
-                    yield pd.DataFrame({"part": parts, "row": rows})
-
-    windows = cut_lineage(stored.mapInPandas(pick, "part int, row binary"))
-    rows_of = lambda rows: np.frombuffer(b"".join(rows), np.uint8).reshape(-1, SPAN + 1)
+                yield b.block, [vocabulary.class_of[t] for t, held in zip(texts_of(b.sizes, b.subwords, n_ids), b.held_out) if not held]
+
+    end = vocabulary.class_of[vocabulary.end]
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            if len(batch):
-                rows = rows_of(batch["row"]).astype(np.int64)
-                total += np.bincount((rows[:, :-1] * CLASSES + rows[:, 1:]).ravel(), minlength=CLASSES**2)
+        for _, texts in training_classes(batches):
+            row = np.concatenate([[end], *(x for t in texts for x in (t, [end]))]).astype(np.int64)
+            total += np.bincount(row[:-1] * CLASSES + row[1:], minlength=CLASSES**2)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"pair": seen, "n": total[seen]})
 
     after = np.zeros(CLASSES * CLASSES)
-    for row in windows.select("row").mapInPandas(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():  # CLASSES squared at most
+    for row in stored.mapInPandas(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():  # CLASSES squared at most
         after[row["pair"]] = row["n"]
     weights = initial_weights(vocabulary, after.reshape(CLASSES, CLASSES))
     shapes = {k: x.shape for k, x in weights.items()}
 
-    def replica_from(start: dict[str, np.ndarray], rate: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-        def replica(rows: pd.DataFrame) -> pd.DataFrame:
-            trained = train(start, rows_of(rows["row"]), rate, int(rows["part"].iloc[0]))
-            return pd.DataFrame({"n": [len(rows)], "weights": [b"".join(trained[k].tobytes() for k in shapes)]})
+    def replica_from(start: dict[str, np.ndarray], round_: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def windows(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+            for block, texts in training_classes(batches):
+                if texts:
+                    rows = np.concatenate([windows_of(t, end) for t in texts], dtype=np.uint8, casting="unsafe")
+                    yield rows[np.random.default_rng(block).permutation(len(rows))[round_::ROUNDS]]  # each window in one round
+
+        def replica(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            trained, n = train(start, windows(batches), 0.004 / (1 + round_))
+            if n:
+                total = n * np.concatenate([trained[k].ravel() for k in shapes]).astype(np.float64)
+                yield pd.DataFrame({"adder": [TaskContext.get().partitionId() % ADDERS], "n": [n], "weights": [total.tobytes()]})
 
         return replica
 
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(x) for x in rows["weights"])
+        return pd.DataFrame({"n": [rows["n"].sum()], "weights": [total.tobytes()]})
+
     for round_ in range(ROUNDS):
-        mine = windows.where(F.col("part") % ROUNDS == round_)
-        trained = mine.groupBy("part").applyInPandas(replica_from(weights, 0.004 / (1 + round_)), "n long, weights binary").collect()  # REPLICAS rows at most
-        if trained:
-            mean = np.average([np.frombuffer(r["weights"], np.float32) for r in trained], axis=0, weights=[r["n"] for r in trained]).astype(np.float32)
+        trained = stored.mapInPandas(replica_from(weights, round_), "adder int, n long, weights binary")
+        added = trained.groupBy("adder").applyInPandas(add, "n long, weights binary").collect()  # ADDERS rows at most
+        if added:
+            mean = (sum(np.frombuffer(r["weights"]) for r in added) / sum(r["n"] for r in added)).astype(np.float32)
             ends = np.cumsum([int(np.prod(s)) for s in shapes.values()])[:-1]
             weights = {k: x.reshape(shapes[k]) for k, x in zip(shapes, np.split(mean, ends))}
     return weights, vocabulary
