@@ -239,6 +239,15 @@ def test_attention_model_learns_all_of_a_long_text(spark, tmp_path):
     assert logs[:-1].mean() > -0.5
 
 
+def test_unseen_words_are_scored_by_what_they_hold(spark):
+    pick = random.Random(6)
+    unseen = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n)) for n in (20, 200, 2000)]  # made-up words
+    rows = [(i, prose(i, 50)) for i in range(20)] + [(20 + i, t) for i, t in enumerate(unseen)]
+    got = {r.doc_id: r for r in lm_score.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 20).collect()}
+    assert got[20].base_score == got[21].base_score == got[22].base_score
+    assert got[22].score < 5 * got[21].score < 25 * got[20].score
+
+
 def test_empty_table_has_no_scores(docs):
     assert lm_score.score_documents(docs.limit(0), F.lit(False)).collect() == []
 

@@ -10,11 +10,9 @@ round. Texts are learnt from and scored in overlapping windows: each gives
 every subword of every training text is learnt from once and every subword of a
 text is scored once.
 
-A word unigram model of the same training texts stands beside it. Its counts are
-taken and looked up by blocks of documents, so only the distinct words of a
-block travel. The model's probability of a word is the mean of the two: the
-unigram knows frequent words best, the attention model those rarely or never
-seen.
+A word unigram model of the same training texts stands beside it for comparison.
+Its counts are taken and looked up by blocks of documents, so only the distinct
+words of a block travel.
 """
 
 from __future__ import annotations
@@ -395,7 +393,7 @@ def word_totals(blocks: DataFrame) -> DataFrame:
 def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``, the log10 probabilities of the whole text under
-    the word unigram alone and under the model.
+    the word unigram and under the attention model.
 
     Tokens are lower-cased words and one end per text. The unigram gives a token
     seen c times among N, of V distinct ones, (c + 0.5) / (N + 0.5 (V + 1)). Only
@@ -411,7 +409,6 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
     weights, vocabulary = fit(blocks, n_ids)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        starts = np.append(encoder(path).starts, True)
         for batch in batches:
             for b in batch.itertuples():
                 total = np.zeros(b.distinct, np.int64)
@@ -421,19 +418,11 @@ def score_documents(docs: DataFrame, held_out: Column, tokenizer: str | None = N
                 lengths = np.frombuffer(b.lengths, "<u4").astype(np.int64)
                 firsts = np.cumsum(lengths) - lengths
                 unigram = np.log10((c + 0.5) / (n + 0.5 * (v + 1)))
-                subword = np.zeros(len(c))
                 texts = texts_of(b.sizes, b.subwords, n_ids)
-                for at in range(0, len(texts), 64):
-                    for k, logs in enumerate(subword_logs(weights, vocabulary, texts[at : at + 64]), at):
-                        # A word begins at the subword that holds the space before it, the end is a word of its own.
-                        word = np.cumsum(starts[np.append(texts[k], n_ids)])
-                        word = np.minimum(word - word[0], lengths[k] - 1)
-                        word[-1] = lengths[k] - 1
-                        subword[firsts[k] : firsts[k] + lengths[k]] = np.bincount(word, logs, lengths[k])
-                both = np.logaddexp(unigram * np.log(10), subword * np.log(10)) / np.log(10) - np.log10(2)
+                scores = [logs.sum(dtype=float) for at in range(0, len(texts), 64) for logs in subword_logs(weights, vocabulary, texts[at : at + 64])]
                 yield pd.DataFrame({
                     id_col: b.ids, "held_out": b.held_out, "n_tokens": lengths, "n_known": np.add.reduceat((c > 0).astype(np.int64), firsts), "train_tokens": n,
-                    "base_score": np.add.reduceat(unigram, firsts), "score": np.add.reduceat(both, firsts),
+                    "base_score": np.add.reduceat(unigram, firsts), "score": scores,
                 })
 
     found = totals.groupBy("block").agg(F.collect_list(F.struct("at", "totals")).alias("found"))
