@@ -149,5 +149,22 @@ def test_large_components_are_counted_by_blocks(spark, monkeypatch):
 
 
 def test_passes_grow_with_rows():
-    assert vector_dedup.passes_needed(10**4, 0.95) < vector_dedup.passes_needed(10**7, 0.95)
-    assert vector_dedup.passes_needed(1, 0.95) == pytest.approx(4)
+    spread = lambda n: np.eye(1, vector_dedup.ANGLES, vector_dedup.ANGLES // 2) * n
+    passes = lambda n: vector_dedup.passes_needed(spread(n), np.ones(1), 0.95)[0]
+    assert passes(10**4) < passes(10**7)
+    assert passes(1) == pytest.approx(4)
+
+
+@pytest.mark.parametrize("gain", [0, vector_dedup.BLOCK_GAIN])
+def test_links_are_found_in_a_crowd(spark, monkeypatch, gain):
+    monkeypatch.setattr(vector_dedup, "BLOCK_GAIN", gain)  # 0: by passes whatever they cost
+    pick = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = unit(unit(pick.standard_normal((6000, 32))) + 1.5 * unit(np.ones(32)))  # mutual cosine about 0.7
+    step = unit(pick.standard_normal((300, 32)))
+    step = unit(step - (step * x[:300]).sum(axis=1, keepdims=True) * x[:300])
+    x = np.concatenate([x, 0.955 * x[:300] + np.sqrt(1 - 0.955**2) * step])
+    a, b = np.nonzero(np.triu(x @ x.T >= 0.95, 1))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    group = {r.vec_id: r.component_id for r in vector_dedup.near_duplicates(rows).collect()}
+    assert len(a) >= 300 and np.mean([group[i] == group[j] for i, j in zip(a, b)]) >= 0.98

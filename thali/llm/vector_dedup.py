@@ -4,7 +4,9 @@ Each pass gives every vector a key, the signs of its projections on random
 directions one after another, and sorts by it: vectors at a small angle share a
 long first part of the key and so stand close together. Every vector is compared
 with the next ones in that order, and the pairs verified by cosine in any pass
-join their vectors to groups. Inside the groups all pairs are then compared, in
+join their vectors to groups. How many passes that takes depends on how crowded
+the vectors are, which is measured on a sample; where comparing all pairs is
+cheaper, that is done instead. Inside the groups all pairs are then compared, in
 blocks, so that link counts do not depend on the width of the window.
 """
 
@@ -21,8 +23,12 @@ from pyspark.sql import functions as F
 from thali.llm.graph import connected_components, spread_labels
 from thali.session import cut_lineage
 
-#: Random directions of a key, neighbours compared, rows of a group compared at once.
-BITS, WINDOW, BLOCK_ROWS = 48, 64, 4096
+#: Neighbours compared, rows of a group compared at once.
+WINDOW, BLOCK_ROWS = 64, 4096
+#: Vectors around which crowding is measured, and steps of the angle in which it is counted.
+SAMPLE, ANGLES = 256, 90
+#: Pairs compared in a block in the time of one pair of neighbours.
+BLOCK_GAIN = 8
 
 
 def unit_rows(vectors: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -37,51 +43,131 @@ def unit_rows(vectors: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def passes_needed(rows: int, similarity: float, window: int = WINDOW, missed: float = 0.005) -> int:
-    """Passes after which a pair at exactly ``similarity`` has been neighbours but for a share ``missed``.
+def passes_needed(crowds: np.ndarray, spreads: np.ndarray, similarity: float, window: int = WINDOW, missed: float = 0.005) -> tuple[float, int]:
+    """Passes after which a pair at exactly ``similarity`` has been neighbours but for a share ``missed``, and the bits of a key.
 
-    A sign differs with probability angle / pi, and the keys of a pair must agree
-    until about ``window`` rows are left that agree as well.
+    ``crowds[i, k]`` counts the vectors not similar to the i-th of a sample whose
+    angle to it is in the k-th of equal steps, ``spreads`` has the sample's
+    squared distances from the centre. A sign differs with probability angle /
+    pi, and the keys of a pair must agree until about ``window`` others are left
+    that agree as well.
     """
-    same = 1 - math.acos(similarity) / math.pi
-    near = same ** max(1.0, math.log2(max(2.0, rows / window)))
-    return max(4, math.ceil(math.log(missed) / math.log1p(-near)))
+    agree = 1 - (np.arange(crowds.shape[1]) + 0.5) / crowds.shape[1]
+    depth = np.ones(len(crowds))
+    while (more := (crowds * agree ** depth[:, None]).sum(axis=1) > window).any() and depth.max() < 1024:
+        depth += more
+    same = 1 - np.arccos(np.clip(1 - (1 - similarity) / np.maximum(spreads, 1e-9), -1, 1)) / math.pi
+    near = np.clip(same**depth, 1e-12, 1 - 1e-12)
+    passes = 4.0
+    while np.mean((1 - near) ** passes) > missed and passes < 1e9:
+        passes = math.ceil(passes * 1.1)
+    return passes, 8 * math.ceil((depth.max() + 16) / 8)
+
+
+def crowding(vectors: DataFrame, similarity: float) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """Centres of a sample by dimension, and ``crowds`` and ``spreads`` for ``passes_needed``."""
+    sample = [r["v"] for r in vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").collect()]
+    known = {d: (at, x, x.mean(axis=0) if len(at) > 1 else np.zeros(d)) for d, (at, x) in unit_rows(sample).items()} if sample else {}
+    spreads = np.ones(len(sample))
+    for at, x, centre in known.values():
+        spreads[at] = ((x - centre) ** 2).sum(axis=1)
+
+    def angles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(sample) * ANGLES, np.int64)
+        for batch in batches:
+            for d, (_, x) in unit_rows(batch["v"].tolist()).items():
+                if d in known:
+                    at, y, centre = known[d]
+                    lengths = np.linalg.norm(x - centre, axis=1) * np.linalg.norm(y - centre, axis=1)[:, None]
+                    angle = np.arccos(np.clip((y - centre) @ (x - centre).T / np.maximum(lengths, 1e-12), -1, 1))
+                    cell = at[:, None] * ANGLES + np.minimum(angle / math.pi * ANGLES, ANGLES - 1).astype(int)
+                    total += np.bincount(cell[y @ x.T < similarity], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": seen, "n": total[seen]})
+
+    crowds = np.zeros(len(sample) * ANGLES)
+    for row in vectors.select("v").mapInPandas(angles, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():  # SAMPLE * ANGLES at most
+        crowds[row["cell"]] = row["n"]
+    return {d: centre for d, (_, _, centre) in known.items()}, crowds.reshape(len(sample), ANGLES), spreads
+
+
+def window_links(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links that connect what is similar among the next WINDOW rows of the same pass."""
+    ids, pass_ = rows["id"].to_numpy(), rows["pass"].to_numpy()
+    labels = np.arange(len(ids))
+    for at, x in unit_rows(rows["v"].tolist()).values():
+        for step in range(1, min(WINDOW, len(at) - 1) + 1):
+            near = np.einsum("ij,ij->i", x[:-step], x[step:]) >= similarity
+            near &= pass_[at[:-step]] == pass_[at[step:]]
+            i = np.flatnonzero(near)
+            spread_labels(labels, at[i], at[i + step])
+    linked = np.flatnonzero(ids[labels] != ids)
+    return pd.DataFrame({"a": ids[linked], "b": ids[labels[linked]]})
 
 
 def neighbour_links(vectors: DataFrame, similarity: float, rows: int, seed: int = 7) -> DataFrame:
-    """Links (``a``, ``b``) that connect the rows (``id``, ``v``) found similar in any pass."""
-    passes = passes_needed(rows, similarity)
+    """Links (``a``, ``b``) that connect the rows (``id``, ``v``) found similar in any pass, or all similar rows."""
+    centres, crowds, spreads = crowding(vectors, similarity)
+    if not len(spreads):
+        return vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    passes, bits = passes_needed(crowds, spreads, similarity)
+    if passes * WINDOW * BLOCK_GAIN >= rows:
+        return all_links(vectors, similarity, rows)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes: dict[int, np.ndarray] = {}
-        weights = 1 << np.arange(BITS - 1, -1, -1, dtype=np.int64)
         for batch in batches:
             for d, (at, x) in unit_rows(batch["v"].tolist()).items():
-                if d not in planes:
-                    planes[d] = np.random.default_rng((seed, d)).standard_normal((d, passes * BITS))
-                signs = (x @ planes[d] > 0).reshape(len(at), passes, BITS)
-                rows_ = batch.iloc[at]
+                rows_, centred = batch.iloc[at], x - centres.get(d, 0)
                 for p in range(passes):
-                    yield pd.DataFrame({"pass": p, "key": signs[:, p] @ weights, "id": rows_["id"], "v": rows_["v"]})
+                    planes = np.random.default_rng((seed, d, p)).standard_normal((d, bits))
+                    key = np.packbits(centred @ planes > 0, axis=1)
+                    yield pd.DataFrame({"pass": p, "key": [k.tobytes() for k in key], "id": rows_["id"].to_numpy(), "v": rows_["v"].to_numpy()})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None
+        last, head = None, 0
         for batch in batches:
+            if head < WINDOW:  # the first and last rows meet those of the partitions beside this one
+                yield batch.head(WINDOW - head)
+                head += len(batch)
             rows_ = batch if last is None else pd.concat([last, batch], ignore_index=True)
             last = rows_.tail(WINDOW)
-            ids, pass_ = rows_["id"].to_numpy(), rows_["pass"].to_numpy()
-            labels = np.arange(len(ids))
-            for at, x in unit_rows(rows_["v"].tolist()).values():
-                for step in range(1, min(WINDOW, len(at) - 1) + 1):
-                    near = np.einsum("ij,ij->i", x[:-step], x[step:]) >= similarity
-                    near &= pass_[at[:-step]] == pass_[at[step:]]
-                    i = np.flatnonzero(near)
-                    spread_labels(labels, at[i], at[i + step])
-            linked = np.flatnonzero(ids[labels] != ids)
-            yield pd.DataFrame({"a": ids[linked], "b": ids[labels[linked]]})
-
-    keyed = vectors.mapInPandas(keys, "pass int, key long, id long, v array<double>")
-    return keyed.repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id").mapInPandas(compare, "a long, b long")
+            yield window_links(rows_, similarity)
+        if last is not None:
+            yield last
+
+    def compare_edges(rows_: pd.DataFrame) -> pd.DataFrame:
+        return window_links(rows_.drop_duplicates("id").sort_values(["key", "id"], ignore_index=True), similarity)
+
+    columns = ["pass", "key", "id", "v", "a", "b"]
+    whole = lambda parts: (x.assign(**{c: None for c in columns if c not in x})[columns].astype({c: "Int64" for c in ("pass", "id", "a", "b")}) for x in parts)
+    keyed = vectors.mapInPandas(keys, "pass long, key binary, id long, v array<double>")
+    ordered = keyed.repartitionByRange("pass", "key", "id").sortWithinPartitions("pass", "key", "id")
+    found = cut_lineage(ordered.mapInPandas(lambda batches: whole(compare(batches)), "pass long, key binary, id long, v array<double>, a long, b long"))
+    edges = found.where("a is null").select("pass", "key", "id", "v").groupBy("pass").applyInPandas(compare_edges, "a long, b long")
+    return found.where("a is not null").select("a", "b").union(edges)
+
+
+def all_links(vectors: DataFrame, similarity: float, rows: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar rows (``id``, ``v``), from every pair of blocks."""
+    blocks = math.ceil(rows / BLOCK_ROWS)
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
+    paired = vectors.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+        "id", "v", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
+    )
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, first = group["id"].to_numpy(), (group["block"] == group["i"]).to_numpy()
+        labels = np.arange(len(ids))
+        for at, x in unit_rows(group["v"].tolist()).values():
+            one = np.flatnonzero(first[at])
+            two = one if first.all() else np.flatnonzero(~first[at])
+            for k in range(0, len(one), 512):
+                i, j = np.nonzero(x[one[k : k + 512]] @ x[two].T >= similarity)
+                spread_labels(labels, at[one[k + i]], at[two[j]])
+        linked = np.flatnonzero(ids[labels] != ids)
+        return pd.DataFrame({"a": ids[linked], "b": ids[labels[linked]]})
+
+    return paired.groupBy("i", "j").applyInPandas(compare, "a long, b long")
 
 
 def count_links(members: DataFrame, similarity: float) -> DataFrame:
