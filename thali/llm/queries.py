@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thali.llm import html_text, language_id, lm_score, packing, phrase_index, simhash, token_counts, url_filter, vector_dedup, warc
+from thali.llm import collocations, html_text, language_id, lm_score, packing, phrase_index, simhash, token_counts, url_filter, vector_dedup, warc, whitening
 from thali.session import scratch_path
 
 
@@ -77,3 +77,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from three quarters of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     return language_id.identify(table(spark, folder, "documents"), held_out)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in the 32 directions in which they vary most, uncorrelated and of variance 1."""
+    return whitening.whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 most telling phrases of every language."""
+    return collocations.mine(table(spark, folder, "documents"))
