@@ -8,7 +8,7 @@ from thali.llm.whitening import whiten
 def test_whitened_vectors_equal_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((300, 6)) * [1, 2, 3, 4, 5, 0] + 7
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [1.0, None, 1, 1, 1, 1]), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (904, [])]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (902, [float("nan")] * 6), (903, [float("inf")] * 6), (904, [])]
     got = whiten(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), components=4).toPandas().sort_values(["vec_id", "component"])
     whole = np.floor(x * 64).astype(int) + 1_000_000
     apart = len(x) * whole - whole.sum(axis=0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thali.llm import collocations, html_text, language_id, lm_score, packing, phrase_index, simhash, token_counts, url_filter, vector_dedup, warc, whitening
+from thali.llm import collocations, html_text, language_id, lm_score, packing, personal_data, phrase_index, simhash, token_counts, url_filter, vector_dedup, warc, whitening
 from thali.session import scratch_path
 
 
@@ -87,3 +87,12 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 most telling phrases of every language."""
     return collocations.mine(table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: what patterns find by kind, and all spans as ``kind:start:end``."""
+    found = personal_data.find(table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("personal", lambda s: s["by_pattern"])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("personal")).alias("spans"))

@@ -26,6 +26,8 @@ from thali.session import cut_lineage
 
 #: Components are counted in steps of 1 / SCALE and moved by SHIFT to be positive.
 SCALE, SHIFT = 64, 1_000_000
+#: Components from here on count as infinite.
+LARGEST = 1e9
 #: Numbers in a block, columns of a block at most, and blocks that a task multiplies.
 BLOCK_NUMBERS, BLOCK_COLUMNS, TASK_BLOCKS = 1 << 18, 1024, 8
 #: Components with less of the total variance than this have none but for rounding.
@@ -97,14 +99,14 @@ def whiten(vectors: DataFrame, components: int = 32, id_col: str = "vec_id", vec
     ``explained`` the direction's share of the variance and ``identity_error``
     how far the covariance of all whitened values is from the identity matrix.
 
-    Vectors that are NULL, empty or hold NULL or non-finite components are left
+    Vectors that are NULL, empty or hold NULL or non-finite components, or such of 1e9 and more, are left
     out. Vectors of different width are whitened apart. Repeated rows count and
     return as often as they occur. Directions without variance have no rows, so
     an empty table, a single vector and equal vectors give none.
     """
     v = F.col(vector_col).cast("array<double>")
-    usable = F.forall(v, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    rows = vectors.where(usable).select(F.col(id_col).alias("id"), F.transform(v, lambda c: F.floor(c * SCALE) + SHIFT).alias("x"))
+    whole = F.transform(v, lambda c: F.when(F.abs(c) < LARGEST, F.floor(c * SCALE) + SHIFT))
+    rows = vectors.select(F.col(id_col).alias("id"), whole.alias("x")).where(F.forall("x", lambda x: x.isNotNull()))
     widths = sorted(r[0] for r in rows.select(F.size("x")).distinct().collect() if r[0])
     parts = [p for w in widths if (p := whiten_width(rows.where(F.size("x") == w), w, components)) is not None]
     if not parts:
