@@ -17,10 +17,11 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thali.llm import quotient_filter
+from thali.llm.leaders import first_rows
 from thali.llm.quotient_filter import Packing
 from thali.operators.keys import assign_surrogate_keys
 from thali.operators.sized_join import sized_join
@@ -252,6 +253,5 @@ def mine(texts: DataFrame, text: str | Column = "text", lang: str | Column = "la
     scored = cut_lineage(best_scores(phrases, words, totals).join(absorbed(phrases, absorb_percent), "ids", "left_anti"))
     spelled = sized_join(scored.select("ids", F.posexplode("ids").alias("at", "id")), words.select("id", F.col("word").cast("string").alias("word")), ["id"])
     spelled = spelled.groupBy("ids").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("phrase"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.join(spelled, "ids").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = first_rows(scored.join(spelled, "ids"), "lang", [F.desc("score"), F.desc("a"), F.col("phrase")], top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

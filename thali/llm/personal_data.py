@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thali.llm import tagger
+from thali.llm.leaders import first_rows
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -98,9 +99,8 @@ def training_rows(texts: DataFrame, text: Column, rows_each: int) -> list[tuple[
                     out.append((kind, t[start : start + TRAINED - 16]))
             yield pd.DataFrame(out, columns=["kind", "piece"])
 
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("piece"), "piece")
     cut = texts.select(text.alias("text")).where(F.length("text") > 0).mapInPandas(pieces, "kind int, piece string")
-    picked = cut.withColumn("at", F.row_number().over(order)).where(F.col("at") <= rows_each)
+    picked = first_rows(cut, "kind", [F.xxhash64("piece"), F.col("piece")], rows_each, "at")
     return [(r["piece"], pattern_spans(r["piece"])) for r in picked.orderBy("kind", "at").collect()]
 
 
