@@ -7,7 +7,7 @@ from helpers import duck, rows_of, same_multiset
 from thali.functions.text import FOLD
 from thali.operators.audit import foreign_key_check, primary_key_check
 from thali.operators.star import Star, build_star, star_orders
-from thali.plans import incremental, publish
+from thali.plans import incremental, star_store
 from thali.plans.publish import publish_star, read_star, refresh_reports
 from thali.plans.report_sql import INGEST_FEED_INCREMENTAL_SQL
 from thali.plans.reports import CORE_REPORTS
@@ -104,7 +104,7 @@ def test_stopped_publish_leaves_the_old_star(spark, sf0001, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(publish, "switch_tables", stop)
+        patch.setattr(star_store, "switch_version", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             publish_star(feed.where("city < 'M'"), "star_stopped_test")
     assert rows() == before

@@ -93,8 +93,8 @@ def dimension(orders: DataFrame, columns: list[str], id_col: str, buckets: int |
     return assign_surrogate_keys(members, columns, id_col, buckets)
 
 
-def dimension_members(orders: DataFrame) -> DataFrame:
-    """Distinct dimension members of order rows as (dim, k1, k2, k3) text rows.
+def dimension_members(orders: DataFrame, per: list[str] | None = None) -> DataFrame:
+    """Distinct dimension members of order rows as (dim, k1, k2, k3) text rows, once for each value of the columns ``per``.
 
     Each order row is unpivoted into one member per dimension (the date as
     ISO text; unused key slots NULL) and the members of all five dimensions
@@ -115,14 +115,43 @@ def dimension_members(orders: DataFrame) -> DataFrame:
                     member("dim_category", [F.col("category")]),
                     member("dim_dish", [F.col("dish_name")]),
                 )
-            ).alias("m")
+            ).alias("m"),
+            *(per or []),
         )
-        .select("m.*")
+        .select("m.*", *(per or []))
         .where((F.col("dim") != "dim_date") | F.col("k1").isNotNull())
         .distinct()
     )
 
 
+def member_ids(star: Star, members: DataFrame, how: str = "inner") -> DataFrame:
+    """``members`` (dim, k1, k2, k3, ...) with the key ``id`` they have in ``star``; NULLs are equal."""
+    known = []
+    for name, (cols, id_col) in DIMENSIONS.items():
+        keys = [F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(cols, 1)]
+        keys += [F.lit(None).cast("string").alias(f"k{i}") for i in range(len(cols) + 1, 4)]
+        known.append(getattr(star, name).select(F.lit(name).alias("dim"), *keys, F.col(id_col).alias("id")))
+    known = reduce(DataFrame.union, known)
+    known = known.toDF("_dim", "_k1", "_k2", "_k3", "id")
+    return members.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("dim", "k1", "k2", "k3")], how).select(*members.columns, "id")
+
+
+def order_ids(star: Star, orders: DataFrame) -> DataFrame:
+    """Those of the distinct ``orders`` (natural values, any other columns) that ``star`` holds, with their ``order_id``.
+
+    Order rows become keys by way of the dimensions, then meet the fact on all
+    of its columns. Few orders are broadcast, so that the fact is only scanned.
+    """
+    rows = orders
+    for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
+        rows = lookup(rows, getattr(star, dim_name), row_cols, dim_cols, id_col)
+    rows = cut_lineage(rows)
+    shared = [*FACT_LINKS, *MEASURES]
+    fact = star.fact_orders.select("order_id", *[F.col(c).alias(f"_{c}") for c in shared])
+    few = size_of(rows).first()["bytes"] <= BROADCAST_LIMIT_BYTES
+    return fact.join(F.broadcast(rows) if few else rows, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in shared]).select("order_id", *orders.columns)
+
+
 def split_dimensions(members: DataFrame, id_col: str = "_id") -> dict[str, DataFrame]:
     """The five dimension tables from keyed (dim, k1, k2, k3, id) members."""
     dims = {}

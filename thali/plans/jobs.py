@@ -18,7 +18,7 @@ from thali.operators.audit import foreign_key_check as _fk_check
 from thali.operators.audit import primary_key_check as _pk_check
 from thali.operators import star as star_ops
 from thali.operators.star import build_star
-from thali.plans import incremental, reports
+from thali.plans import corrections, incremental, reports
 from thali.plans.publish import publish_star as _publish_star
 from thali.plans.publish import refresh_reports as _refresh_reports
 from thali.operators import approx, deliveries, models, similarity
@@ -29,6 +29,8 @@ from thali.sources.feed import read_feed_batches, read_feed_lines, read_order_fe
 
 STAR_DATABASE = "thali_star"
 FOLDED_STAR_DATABASE = "thali_star_folded"
+CORRECTED_STAR_DATABASE = "thali_star_corrected"
+BACKFILLED_STAR_DATABASE = "thali_star_backfilled"
 REPORT_DATABASE = "thali_reports"
 INGEST_DATABASE = "thali_ingest"
 
@@ -139,6 +141,20 @@ def publish_star_folded(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_star(read_order_feed(spark, data_dir), FOLDED_STAR_DATABASE, text_match=FOLD)
 
 
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star from the feed, then withdraw the deliveries that contradict the manifest."""
+    feed = read_order_feed(spark, data_dir)
+    _publish_star(feed, CORRECTED_STAR_DATABASE, count_deliveries=True)
+    faulty = corrections.faulty_deliveries(feed, read_feed_batches(spark, data_dir))
+    return corrections.withdraw_deliveries(feed, faulty, CORRECTED_STAR_DATABASE)
+
+
+def backfill_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star from the feed, then add the orders that only the CSV exports hold."""
+    _publish_star(read_order_feed(spark, data_dir), BACKFILLED_STAR_DATABASE)
+    return corrections.backfill_csv_exports(read_feed_lines(spark, data_dir), BACKFILLED_STAR_DATABASE)
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star from the feed, then refresh every core report from it."""
     _publish_star(read_order_feed(spark, data_dir), STAR_DATABASE)

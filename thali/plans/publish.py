@@ -7,9 +7,9 @@
 3. de-duplicate without touching the input;
 4. build five dimensions and the fact with dense, repeatable keys;
 5. audit primary and foreign keys, and refuse to publish a broken star;
-6. write the six tables to a new version folder and, once all are complete,
-   point the tables of one named database at it. A run that stops earlier
-   leaves the old star whole. Older versions stay until their owner removes them.
+6. write the six tables and, once all are complete, publish them together
+   (:mod:`thali.plans.star_store`). A run that stops earlier leaves the old
+   star whole. Older versions stay readable until they are removed.
 
 The ten-column grouping behind both the duplicate report and the
 de-duplication is computed once and materialised, so the feed is shuffled a
@@ -20,21 +20,20 @@ and writes each report to its own table, replacing earlier results.
 from __future__ import annotations
 
 import os
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thali.functions.text import EXACT, FOLD
 from thali.operators.audit import assert_keys_sound
-from thali.operators.quality import blank_rows, conform_types, fold_text, null_profile
-from thali.operators.star import Star, build_star, star_orders
+from thali.operators.quality import blank_rows, conform_types, fact_rows, fold_text, null_profile
+from thali.operators.star import Star, build_star, dimension_members, member_ids, order_ids, star_orders
+from thali.plans import star_store
 from thali.plans.reports import CORE_REPORTS
 from thali.schemas import ORDER_COLUMNS
 from thali.session import cut_lineage
 
-STAR_TABLES = ["dim_date", "dim_location", "dim_restaurant", "dim_category", "dim_dish", "fact_orders"]
-
 
 def database_location(spark: SparkSession, database: str, location: str | None = None) -> str:
     """Folder of ``database``: ``location`` if given, else under the session's warehouse."""
@@ -56,26 +55,21 @@ def _create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def read_star(spark: SparkSession, database: str) -> Star:
-    """The six published tables of ``database``."""
-    return Star(**{t: spark.table(f"`{database}`.`{t}`") for t in STAR_TABLES})
-
+    """The six published tables of ``database``, all of one version."""
+    location = spark.catalog.getDatabase(database).locationUri
+    return star_store.star_of(spark, location, star_store.current_parts(spark, location))
 
-def write_version(star: Star, location: str) -> str:
-    """Write the six tables to a new folder below ``location`` and return it."""
-    version = os.path.join(location, f"version-{uuid.uuid4().hex[:12]}")
-    for name, table in star.tables().items():
-        table.write.parquet(os.path.join(version, name))
-    return version
 
+def delivery_support(groups: DataFrame, star: Star) -> DataFrame:
+    """Rows of the ``support`` table: orders and members that more than one delivery brought.
 
-def switch_tables(spark: SparkSession, database: str, version: str) -> None:
-    """Point the six tables of ``database`` at the files in ``version``; no data moves."""
-    for name in STAR_TABLES:
-        table, path = f"`{database}`.`{name}`", os.path.join(version, name).replace("'", "\\'")
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        else:
-            spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    ``groups`` holds each distinct order row once for every ``batch_id``.
+    """
+    repeated = cut_lineage(fact_rows(groups.groupBy(*ORDER_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")))
+    orders = order_ids(star, repeated).select(F.lit("fact_orders").alias("table_name"), F.col("order_id").alias("id"), "extra")
+    brought = dimension_members(groups, ["batch_id"]).groupBy("dim", "k1", "k2", "k3").agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
+    members = member_ids(star, brought).select(F.col("dim").alias("table_name"), "id", "extra")
+    return orders.union(members).withColumn("source", F.lit("deliveries"))
 
 
 def publish_star(
@@ -84,10 +78,15 @@ def publish_star(
     location: str | None = None,
     text_match: str = EXACT,
     enforce_lengths: bool = False,
+    count_deliveries: bool = False,
+    label: str = "",
 ) -> DataFrame:
     """Validate, clean, model and publish the star; returns (table_name, row_count).
 
     With ``enforce_lengths`` a text longer than its declared length stops the run.
+    With ``count_deliveries`` the star also knows how many deliveries brought
+    each row, so that deliveries can be withdrawn later
+    (:func:`thali.plans.corrections.withdraw_deliveries`); text must match exactly then.
     """
     spark = feed.sparkSession
     location = database_location(spark, database, location)
@@ -97,7 +96,11 @@ def publish_star(
     # carry their multiplicity, so the NULL profile and the duplicate report
     # both come from them; only the blank-row listing rescans the feed.
     write_table(blank_rows(feed), database, "check_blank_rows", location)
-    groups = cut_lineage(feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
+    if count_deliveries:
+        brought = cut_lineage(feed.groupBy(*ORDER_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("duplicate_count")))
+        groups = cut_lineage(brought.groupBy(*ORDER_COLUMNS).agg(F.sum("duplicate_count").alias("duplicate_count")))
+    else:
+        groups = cut_lineage(feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
     write_table(null_profile(groups, weight="duplicate_count"), database, "check_null_profile", location)
     write_table(groups.where(F.col("duplicate_count") > 1), database, "check_duplicate_groups", location)
     clean = groups.select(*ORDER_COLUMNS)
@@ -113,9 +116,17 @@ def publish_star(
     star = Star(**{**star.tables(), "fact_orders": cut_lineage(star.fact_orders)})
     assert_keys_sound(star)
 
-    switch_tables(spark, database, write_version(star, location))
-    counts = [(name, spark.table(f"`{database}`.`{name}`").count()) for name in STAR_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    side = {"support": delivery_support(brought, star)} if count_deliveries else {}
+    part = star_store.write_part(spark, location, star.tables() | side)
+    star_store.switch_version(spark, location, [part], label)
+    star_store.create_views(spark, database, location, star)
+    return table_counts(star_store.star_of(spark, location, [part]))
+
+
+def table_counts(star: Star) -> DataFrame:
+    """(table_name, row_count) of the six tables."""
+    counts = [table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, table in star.tables().items()]
+    return reduce(DataFrame.union, counts)
 
 
 # Columns each core report reads; only the dimensions behind them are joined

@@ -58,13 +58,16 @@ def _unquote(f: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every non-empty, non-header line with its typed fields and a rejection ``reason``.
+LINE_COLUMNS = ["file_name", "line_no", "line"]
+
+
+def parse_lines(lines: DataFrame, keep: list[str] = LINE_COLUMNS) -> DataFrame:
+    """Every non-empty, non-header line with its columns ``keep``, its typed fields and a rejection ``reason``.
 
     ``reason`` is NULL for accepted lines.
     """
     text = _normalised_line()
-    staged = lines.select("file_name", "line_no", "line", text.alias("_text")).where(
+    staged = lines.select(*keep, text.alias("_text")).where(
         (F.col("_text") != "") & (F.col("_text") != HEADER)
     )
     fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_SPLIT), 1), _unquote)
@@ -92,7 +95,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(bad("rating_count"), F.lit("rating_count is not an int"))
     )
     cols = [typed[c].alias(c) if c in typed else raw[c].alias(c) for c in ORDER_COLUMNS]
-    return parsed.select("file_name", "line_no", "line", *cols, reason.alias("reason"))
+    return parsed.select(*keep, *cols, reason.alias("reason"))
 
 
 def accepted_orders(parsed: DataFrame) -> DataFrame:
