@@ -18,10 +18,11 @@ from thali.operators.audit import foreign_key_check as _fk_check
 from thali.operators.audit import primary_key_check as _pk_check
 from thali.operators import star as star_ops
 from thali.operators.star import build_star
-from thali.plans import corrections, incremental, reports
+from thali.plans import corrections, incremental, reports, rollups
 from thali.plans.publish import publish_star as _publish_star
+from thali.plans.publish import publish_star_versions as _publish_star_versions
 from thali.plans.publish import refresh_reports as _refresh_reports
-from thali.operators import approx, deliveries, models, similarity
+from thali.operators import approx, deliveries, models, repairs, shifts, similarity
 from thali.plans.publish import database_location, write_table
 from thali.session import cut_lineage, scratch_path
 from thali.sources import csv_export, csv_lines
@@ -31,6 +32,8 @@ STAR_DATABASE = "thali_star"
 FOLDED_STAR_DATABASE = "thali_star_folded"
 CORRECTED_STAR_DATABASE = "thali_star_corrected"
 BACKFILLED_STAR_DATABASE = "thali_star_backfilled"
+VERSIONED_STAR_DATABASE = "thali_star_versions"
+SUMMARY_DATABASE = "thali_summaries"
 REPORT_DATABASE = "thali_reports"
 INGEST_DATABASE = "thali_ingest"
 
@@ -45,6 +48,12 @@ def repeated_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.fact_rows(read_order_feed(spark, data_dir).select(*quality.ORDER_COLUMNS))
 
 
+def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as a table of the summary database, replacing an earlier one, and read back."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{SUMMARY_DATABASE}`")
+    return write_table(df, SUMMARY_DATABASE, name, database_location(spark, SUMMARY_DATABASE))
+
+
 # ---------------------------------------------------------------- checks and cleaning
 
 
@@ -345,3 +354,30 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.resent_file_overlap(read_order_feed(spark, data_dir), read_feed_batches(spark, data_dir))
+
+
+def publish_star_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish_star_versions(read_order_feed(spark, data_dir), VERSIONED_STAR_DATABASE)
+
+
+def null_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repairs.null_key_repairs(read_order_feed(spark, data_dir))
+
+
+def fill_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without a price and the price in force; the price history goes to the table ``price_periods``."""
+    orders = cut_lineage(order_view(spark, data_dir))
+    periods = stored_table(spark, repairs.price_periods(orders), "price_periods")
+    if overlapping := repairs.overlapping_periods(periods).take(1):
+        raise ValueError(f"price periods overlap: {overlapping[0]}")
+    return repairs.fill_missing_prices(orders, periods)
+
+
+def order_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals of all levels, from the table ``order_totals`` that this stores."""
+    return rollups.rollups(stored_table(spark, rollups.partial_totals(order_view(spark, data_dir)), "order_totals"))
+
+
+restaurant_current_rating = _report(reports.restaurant_current_rating)
+like_for_like_revenue = _report(reports.like_for_like_revenue)
+city_demand_shifts = _report(shifts.city_demand_shifts)

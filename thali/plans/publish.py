@@ -25,6 +25,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thali.functions.dates import written_date
 from thali.functions.text import EXACT, FOLD
 from thali.operators.audit import assert_keys_sound
 from thali.operators.quality import blank_rows, conform_types, fact_rows, fold_text, null_profile
@@ -123,6 +124,28 @@ def publish_star(
     return table_counts(star_store.star_of(spark, location, [part]))
 
 
+def publish_star_versions(feed: DataFrame, database: str, location: str | None = None, keep: int = 2) -> DataFrame:
+    """Publish the star once for every year in which orders arrived, from all that had arrived by its end.
+
+    The newest ``keep`` versions stay readable. What this run stored for older ones is deleted once a newer one
+    is published, so a stop never harms a version in use; versions of earlier runs are left to
+    their owner. Returns (as_of_year, table_name, row_count, is_current) of the versions kept.
+    """
+    spark = feed.sparkSession
+    location = database_location(spark, database, location)
+    arrived = F.year(written_date("received_at"))
+    kept: list[tuple[int, list[int]]] = []
+    for year in sorted(r[0] for r in feed.select(arrived).distinct().collect()):
+        publish_star(feed.where(arrived <= year), database, location, label=str(year))
+        kept.append((year, star_store.current_parts(spark, location)))
+        for _, parts in kept[:-keep]:
+            for part in parts:
+                star_store.drop_part(spark, location, part)
+        kept = kept[-keep:]
+    counts = [table_counts(star_store.star_of(spark, location, parts)).select(F.lit(y).alias("as_of_year"), "table_name", "row_count", F.lit(y == kept[-1][0]).alias("is_current")) for y, parts in kept]
+    return reduce(DataFrame.union, counts) if counts else spark.createDataFrame([], "as_of_year int, table_name string, row_count bigint, is_current boolean")
+
+
 def table_counts(star: Star) -> DataFrame:
     """(table_name, row_count) of the six tables."""
     counts = [table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, table in star.tables().items()]

@@ -579,3 +579,40 @@ SELECT b.batch_id, file_name, first_batch_id, (SELECT count(*) FROM r WHERE r.ba
   (SELECT count(*) FROM r WHERE r.batch_id = b.batch_id AND v IN (SELECT v FROM r f WHERE f.batch_id = b.first_batch_id)) AS already_loaded_rows
 FROM b WHERE batch_id <> first_batch_id
 """
+
+_TEXT = ["state", "city", "restaurant_name", "location", "category", "dish_name"]
+_MASKED = " UNION ALL ".join(
+    f"SELECT c.*, '{c}' AS column_name, min(f.{c}) AS proposed_value FROM clean c JOIN fact f ON "
+    + " AND ".join(f"c.{k} = f.{k}" for k in _TEXT if k != c)
+    + f" WHERE c.order_date IS NOT NULL AND c.{c} IS NULL GROUP BY ALL HAVING count(DISTINCT f.{c}) = 1"
+    for c in _TEXT
+)
+REPORT_SQL["null_key_repairs"] = _FACT + _MASKED
+
+REPORT_SQL["fill_missing_prices"] = _FACT + """,
+missing AS (SELECT * FROM fact WHERE price_inr IS NULL),
+priced AS (SELECT m.*, p.order_date AS priced_on, min(p.price_inr) AS list_price
+  FROM missing m LEFT JOIN fact p ON p.price_inr IS NOT NULL AND p.order_date <= m.order_date AND (p.state, p.city, p.location, p.restaurant_name, p.dish_name)
+    = (m.state, m.city, m.location, m.restaurant_name, m.dish_name) GROUP BY ALL)
+SELECT state, city, order_date, restaurant_name, location, category, dish_name, rating, rating_count,
+  arg_max(list_price, priced_on) AS list_price, max(priced_on) AS priced_on FROM priced GROUP BY ALL
+"""
+
+REPORT_SQL["restaurant_current_rating"] = _FACT + """,
+latest AS (SELECT * FROM fact WHERE rating IS NOT NULL AND rating_count IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY state, city, location, restaurant_name, dish_name ORDER BY order_date DESC, rating_count DESC, rating DESC) = 1)
+SELECT restaurant_name, count(*) AS rated_items, sum(rating_count)::BIGINT AS ratings,
+  CASE WHEN sum(rating_count) <> 0 THEN sum(rating * rating_count)::DOUBLE / sum(rating_count) END AS current_rating
+FROM latest GROUP BY restaurant_name
+"""
+
+REPORT_SQL["like_for_like_revenue"] = _FACT + """,
+s AS (SELECT (state, city, location, restaurant_name, dish_name) AS item, state, year(order_date)::INT AS year, sum(price_inr) AS r, count(*) AS n
+  FROM fact WHERE price_inr IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT coalesce(a.year, b.year + 1) AS year, coalesce(a.state, b.state) AS state, a.r, a.n, b.r AS rb, b.n AS nb
+  FROM s a FULL JOIN s b ON a.item = b.item AND a.year = b.year + 1)
+SELECT year, state, coalesce(sum(rb) FILTER (r IS NULL), 0)::DECIMAL(20,2) AS dropped_revenue, coalesce(sum(r) FILTER (rb IS NULL), 0)::DECIMAL(20,2) AS new_revenue,
+  coalesce(sum(rb) FILTER (r IS NOT NULL), 0)::DECIMAL(20,2) AS kept_before, coalesce(sum(r) FILTER (rb IS NOT NULL), 0)::DECIMAL(20,2) AS kept_after,
+  coalesce(sum(r) FILTER (rb IS NOT NULL), 0)::DOUBLE / nullif(sum(n * rb::DOUBLE / nb) FILTER (r IS NOT NULL), 0) AS price_index
+FROM pairs GROUP BY year, state HAVING count(r) > 0 AND count(rb) > 0
+"""

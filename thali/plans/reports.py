@@ -25,6 +25,7 @@ from thali.functions.numbers import display_2dp, pct_change, truncated_mean
 from thali.operators.quality import fact_rows
 from thali.operators.ranking import ordered_running_total, running_total, top_n, top_n_per_group
 from thali.operators.sized_join import sized_join
+from thali.operators.repairs import ITEM_COLUMNS
 from thali.schemas import ORDER_COLUMNS
 from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage
 
@@ -597,3 +598,48 @@ def revenue_restatements(feed: DataFrame) -> DataFrame:
     return monthly.withColumn("revenue_to_date", F.sum("new_revenue").over(so_far).cast("decimal(20,2)")).orderBy(
         "year", "month", "arrival_year", "arrival_month"
     )
+
+
+def restaurant_current_rating(orders: DataFrame) -> DataFrame:
+    """How each restaurant name is rated now: the latest rating of every dish at every outlet, weighted by its number of ratings.
+
+    Ratings are running figures, so older rows of a dish would count the same customers again.
+    """
+    rated = orders.where(F.col("rating").isNotNull() & F.col("rating_count").isNotNull())
+    latest = rated.groupBy(*ITEM_COLUMNS).agg(F.max(F.struct("order_date", "rating_count", "rating")).alias("last"))
+    ratings = F.sum(F.col("last.rating_count").cast("long"))
+    total = F.sum(F.col("last.rating") * F.col("last.rating_count"))
+    return latest.groupBy("restaurant_name").agg(
+        F.count(F.lit(1)).alias("rated_items"), ratings.alias("ratings"), F.when(ratings != 0, total.cast("double") / ratings).alias("current_rating")
+    )
+
+
+def like_for_like_revenue(orders: DataFrame) -> DataFrame:
+    """Yearly revenue change of each state by dishes dropped, added and sold in both years, with a price index of the last.
+
+    A dish counts by outlet. Each year's sales also stand beside the next
+    year's, so that one grouping compares them. The index divides what the kept dishes earned by
+    what they would have earned at last year's mean prices.
+    """
+    sales = orders.where(F.col("price_inr").isNotNull()).groupBy(*ITEM_COLUMNS, F.year("order_date").alias("year")).agg(
+        F.sum("price_inr").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("sold")
+    )
+    none = F.lit(None)
+    sides = sales.select(*ITEM_COLUMNS, "year", "revenue", "sold", none.cast("decimal(20,2)").alias("revenue_before"), none.cast("long").alias("sold_before")).union(
+        sales.select(*ITEM_COLUMNS, F.col("year") + 1, none, none, "revenue", "sold")
+    )
+    now, before = F.col("revenue"), F.col("revenue_before")
+    items = sides.groupBy(*ITEM_COLUMNS, "year").agg(*[F.max(c).alias(c) for c in ("revenue", "sold", "revenue_before", "sold_before")])
+    total = lambda amount, where: F.coalesce(F.sum(F.when(where, amount)), F.lit(0)).cast("decimal(20,2)")
+    kept = now.isNotNull() & before.isNotNull()
+    expected = F.sum(F.when(kept, F.col("sold") * before.cast("double") / F.col("sold_before")))
+    return (
+        items.groupBy("year", "state")
+        .agg(
+            total(before, now.isNull()).alias("dropped_revenue"), total(now, before.isNull()).alias("new_revenue"),
+            total(before, kept).alias("kept_before"), total(now, kept).alias("kept_after"), expected.alias("_expected"), F.count(now).alias("_now"), F.count(before).alias("_before"),
+        )
+        .where("_now > 0 AND _before > 0")
+        .withColumn("price_index", F.when(F.col("_expected") != 0, F.col("kept_after").cast("double") / F.col("_expected")))
+        .drop("_expected", "_now", "_before")
+    )
