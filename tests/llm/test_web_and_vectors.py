@@ -168,3 +168,15 @@ def test_links_are_found_in_a_crowd(spark, monkeypatch, gain):
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     group = {r.vec_id: r.component_id for r in vector_dedup.near_duplicates(rows).collect()}
     assert len(a) >= 300 and np.mean([group[i] == group[j] for i, j in zip(a, b)]) >= 0.98
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a "', "<script ", "<!x", "<div>", "</x", "<p><b>", "<"])
+def test_broken_pages_are_read_in_one_pass(part):
+    started = time.process_time()
+    html_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 5
+
+
+def test_text_behind_an_open_quote_is_found():
+    text = "A long enough sentence stands here to be taken for the main text of this short page. " * 2
+    assert html_text.main_text(f'<article><p>{text}</p><p><a href="x>more</a> {text}</p></article>') == f"{text.strip()}\nmore {text.strip()}"

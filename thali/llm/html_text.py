@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -34,13 +35,22 @@ INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
-TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    rf"|<(?P<raw>{'|'.join(RAW.split())})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+
+
+def _markup(attributes: str, end: str) -> re.Pattern:
+    """Comments, elements without text and tags, whose attributes and ends look as given."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        rf"|<(?P<raw>{'|'.join(RAW.split())})(?=[\s/>])[^<>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+        rf"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attrs>{attributes})(?:(?P<closed>>){end})"
+        rf"|<[!?][^>]*+(?:>|\Z)",
+        re.IGNORECASE | re.DOTALL,
+    )
+
+
+#: A tag that is still open at the end of the page matches too, or each one would be searched to the end again.
+TOKEN = _markup(r"(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^'\">])*+", "|\\Z")
+LOOSE_TOKEN = _markup("[^<>]*+", "")
 MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 WORD = re.compile(r"[^\W_]")
@@ -54,6 +64,15 @@ WINDOW, SURGE = 3, 80
 ARTICLE_WEIGHT, MUCH = 4, 200
 
 
+def tokens(page: str) -> Iterator[re.Match]:
+    """The markup of a page, in one pass. From a tag that never ends on, quotes mean nothing and tags end before the next."""
+    for m in TOKEN.finditer(page):
+        if m["name"] and not m["closed"]:
+            yield from LOOSE_TOKEN.finditer(page, m.start())
+            return
+        yield m
+
+
 def mark_of(name: str, attrs: str) -> str | None:
     """What marks an element as surroundings of an article: its name, or the first such class, id or role."""
     if name in ASIDE:
@@ -97,6 +116,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     parts: list[tuple[str, int, int]] = []
     areas, lengths, articles = [("", 0)], [0], set()
     open_: list[tuple[str, int, bool]] = []  # name, the area around it, whether it is an article
+    names: Counter[str] = Counter()  # of what is open
     area = inside = links = at = 0
 
     def close_line() -> None:
@@ -119,9 +139,10 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         nonlocal area, inside
         area = open_[depth][1]
         inside -= sum(main for _, _, main in open_[depth:])
+        names.subtract(name for name, _, _ in open_[depth:])
         del open_[depth:]
 
-    for m in TOKEN.finditer(page):
+    for m in tokens(page):
         text_until(m.start())
         at = m.end()
         name = (m["name"] or "").lower()
@@ -136,9 +157,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if name in VOID or name in INLINE and name not in ("span", "label"):
             continue
         if m["end"]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                close_from(depth)
+            if names[name] > 0:
+                close_from(next(i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name))
         elif not m["attrs"].endswith("/"):
             if open_ and open_[-1][0] in OPEN_ENDED and (name == open_[-1][0] or open_[-1][0] == "p" and name not in INLINE):
                 close_from(len(open_) - 1)
@@ -146,6 +166,7 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             if name in OPEN_ENDED and not mark:
                 continue
             open_.append((name, area, main))
+            names[name] += 1
             inside += main
             if mark:
                 areas.append((mark, area))

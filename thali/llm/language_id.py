@@ -22,11 +22,17 @@ BUCKETS = 1 << 16
 #: Rows that the weights are fitted on, over all languages together (an expected number).
 SAMPLE_ROWS = 6000
 
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and some signs such as fractions and Roman numerals.
+LETTER_LIKE = re.compile(r"[^\W\d_]")
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _ascii_letter = np.array([chr(i).isalpha() for i in range(128)])
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter in Unicode's sense."""
+    return any(m.group().isalpha() for m in LETTER_LIKE.finditer(text))
+
+
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of the text's character 1- to 3-grams (ascending), and 1 + ln of how often each occurs.
 
@@ -64,7 +70,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and calibrated probability; ``und`` and 0 for a text without letters."""
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not has_letter(text):
             return "und", 0.0
         z = self.logits(*features(text)) / self.temperature
         p = np.exp(z - z.max())
@@ -150,7 +156,7 @@ def train_language_model(docs: DataFrame, sample_rows: int = SAMPLE_ROWS, id_col
         out = []
         for i, text in zip(ids, texts):
             start, size = int(i) * 7919 % max(1, len(text) - 20), 20 + int(i) * 104_729 % 180
-            both = [text] + [p for p in [text[start : start + size]] if LETTER.search(p)]
+            both = [text] + [p for p in [text[start : start + size]] if has_letter(p)]
             out.append([{"at": at.astype("<u4").tobytes(), "tf": tf.tobytes()} for at, tf in map(features, both)])
         return pd.Series(out, dtype=object)
 
