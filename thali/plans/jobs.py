@@ -22,7 +22,7 @@ from thali.plans import corrections, incremental, reports, rollups
 from thali.plans.publish import publish_star as _publish_star
 from thali.plans.publish import publish_star_versions as _publish_star_versions
 from thali.plans.publish import refresh_reports as _refresh_reports
-from thali.operators import approx, deliveries, models, repairs, shifts, similarity
+from thali.operators import approx, deliveries, dependencies, models, repairs, shifts, similarity
 from thali.plans.publish import database_location, write_table
 from thali.session import cut_lineage, scratch_path
 from thali.sources import csv_export, csv_lines
@@ -381,3 +381,7 @@ def order_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 restaurant_current_rating = _report(reports.restaurant_current_rating)
 like_for_like_revenue = _report(reports.like_for_like_revenue)
 city_demand_shifts = _report(shifts.city_demand_shifts)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dependencies.column_dependencies(_orders(spark, data_dir))
