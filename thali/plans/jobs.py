@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thali.functions.text import FOLD
 from thali.operators import quality
@@ -315,6 +316,8 @@ def rating_model(spark: SparkSession, data_dir: str, model_path: str | None = No
     shared scratch area; ``models.load_rating_model`` reads it back.
     """
     orders = cut_lineage(order_view(spark, data_dir))
+    if not orders.where("rating BETWEEN 1 AND 5").take(1):  # nothing to learn from: the middle of the scale
+        return orders.select(*quality.ORDER_COLUMNS, F.lit(3.0).alias("predicted_rating"))
     model = models.train_rating_model(orders)
     model.save(model_path or scratch_path(spark, "rating-model"))
     return models.score_ratings(model, orders)
