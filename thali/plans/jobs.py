@@ -23,7 +23,7 @@ from thali.plans import corrections, incremental, reports, rollups
 from thali.plans.publish import publish_star as _publish_star
 from thali.plans.publish import publish_star_versions as _publish_star_versions
 from thali.plans.publish import refresh_reports as _refresh_reports
-from thali.operators import approx, deliveries, dependencies, models, repairs, shifts, similarity
+from thali.operators import approx, deliveries, dependencies, models, repairs, shifts, similarity, spelling
 from thali.plans.publish import database_location, write_table
 from thali.session import cut_lineage, scratch_path
 from thali.sources import csv_export, csv_lines
@@ -388,3 +388,9 @@ city_demand_shifts = _report(shifts.city_demand_shifts)
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.column_dependencies(_orders(spark, data_dir))
+
+
+def standardise_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with one spelling for each value; what was replaced goes to the table ``replaced_spellings``."""
+    clean = cut_lineage(quality.clean_orders(read_order_feed(spark, data_dir)))
+    return spelling.standardise_orders(clean, stored_table(spark, spelling.replaced_spellings(clean), "replaced_spellings"))

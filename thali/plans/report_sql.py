@@ -616,3 +616,15 @@ SELECT year, state, coalesce(sum(rb) FILTER (r IS NULL), 0)::DECIMAL(20,2) AS dr
   coalesce(sum(r) FILTER (rb IS NOT NULL), 0)::DOUBLE / nullif(sum(n * rb::DOUBLE / nb) FILTER (r IS NOT NULL), 0) AS price_index
 FROM pairs GROUP BY year, state HAVING count(r) > 0 AND count(rb) > 0
 """
+
+_FORM = "trim(regexp_replace(lower(nfc_normalize(v)), ' +', ' ', 'g'), ' ')"
+REPORT_SQL["standardise_orders"] = (
+    "WITH "
+    + _CLEAN
+    + ", v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS c, {c} AS v, count(*) AS n FROM clean WHERE {c} IS NOT NULL GROUP BY {c}" for c in _TEXT)
+    + f"), s AS (SELECT c, v, first_value(v) OVER (PARTITION BY c, {_FORM} ORDER BY n DESC, v) AS s FROM v) SELECT DISTINCT "
+    + ", ".join(f"s_{c}.s AS {c}" if c in _TEXT else c for c in _COLS.split(", "))
+    + " FROM clean"
+    + "".join(f" LEFT JOIN s s_{c} ON s_{c}.c = '{c}' AND s_{c}.v = clean.{c}" for c in _TEXT)
+)
