@@ -213,3 +213,12 @@ def test_price_anomalies_flag_impossible_prices(spark, sf001):
     assert all((r.anomaly_score is None) == (r.price_inr is None) for r in scored)
     flagged = sum(1 for r in scored if r.is_anomaly)
     assert flagged < 0.1 * len(scored)
+
+
+def test_models_return_no_rows_on_an_empty_feed(spark, tmp_path):
+    from thali.plans import jobs
+    from thali.schemas import ORDER_FEED
+
+    spark.createDataFrame([], ORDER_FEED).write.parquet(str(tmp_path / "order_feed.parquet"))
+    assert jobs.restaurant_segments(spark, str(tmp_path)).collect() == []
+    assert jobs.rating_model(spark, str(tmp_path)).collect() == []
