@@ -4,10 +4,12 @@ The number of pieces per length is all that planning needs, and it has at most
 ``capacity`` entries however many documents there are. Over this histogram a
 configuration linear program (which combinations of lengths to use, and how
 often) is solved by multiplicative weights: every length has a price, a
-knapsack dynamic program finds the combination of highest price, and lengths
-that the combination serves become cheaper. The solution is rounded down, and
-what is left is packed best-fit, longest first. Executors then place every
-piece by its rank among the pieces of its length.
+knapsack dynamic program finds the combinations of highest price, and lengths
+that they serve become cheaper. Only combinations that fill a sequence but for a
+stated gap are used, so the program's part is within that gap of the fewest
+sequences possible. The solution is rounded down, and what is left is packed
+best-fit, longest first. Executors then place every piece by its rank among the
+pieces of its length.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from thali.session import cut_lineage
 
 #: Groups into which the pieces of one length are dealt to be numbered.
 SALTS = 128
-#: Knapsack solutions that the linear program may ask for.
-MAX_ROUNDS = 300
+#: Share of a sequence that a combination of the linear program may leave empty.
+GAP = 0.001
 
 PIECES = T.ArrayType(
     T.StructType([
@@ -79,8 +81,9 @@ def tokenised_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 0, tok
 Pattern = tuple[tuple[int, int], ...]  # (length, pieces of it) of one sequence, longest first
 
 
-def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[int, int]:
-    """The combination of ``lengths`` (ascending) within ``capacity`` of the highest total price."""
+def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every room up to ``capacity`` the highest total price of ``lengths`` (ascending) that fit,
+    and the place of one of them, or -1 where the last token stays empty."""
     best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for c in range(1, capacity + 1):
@@ -90,44 +93,57 @@ def knapsack(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[int
             j = int(total.argmax())
             if total[j] > best[c]:
                 best[c], taken[c] = total[j], j
-    found: dict[int, int] = defaultdict(int)
-    c = capacity
-    while c > 0:
-        if taken[c] < 0:
-            c -= 1
-        else:
-            found[int(lengths[taken[c]])] += 1
-            c -= int(lengths[taken[c]])
-    return dict(found)
-
-
-def solve_configurations(counts: dict[int, int], capacity: int, rounds: int = MAX_ROUNDS, step: float = 0.5, rate: float = 0.02) -> list[tuple[Pattern, float]]:
-    """A fractional solution of the configuration linear program.
-
-    Prices start at the share of a sequence that a length fills, the optimum
-    where sequences can be filled to the brim. A combination is used for the
-    fraction ``step`` of what its scarcest length still allows, and each length
-    it serves is made cheaper by a factor exponential in the share served, at a
-    ``rate`` small enough that prices do not reward room left empty.
+    return best, taken
+
+
+def combinations(prices: np.ndarray, lengths: np.ndarray, capacity: int, tolerance: float = 0.01) -> Iterator[dict[int, int]]:
+    """For each length the combination of highest price that holds it, as places in ``lengths`` and
+    numbers of pieces. The dearest come first, and none is cheaper than they by more than ``tolerance``."""
+    best, taken = knapsack(prices, lengths, capacity)
+    value = prices + best[capacity - lengths]
+    for first in np.argsort(-value, kind="stable").tolist():
+        if value[first] < (1 - tolerance) * value.max():
+            return
+        found: dict[int, int] = defaultdict(int)
+        found[first], c = 1, capacity - int(lengths[first])
+        while c > 0:
+            if taken[c] < 0:
+                c -= 1
+            else:
+                found[int(taken[c])] += 1
+                c -= int(lengths[taken[c]])
+        yield found
+
+
+def solve_configurations(counts: dict[int, int], capacity: int, gap: float = GAP, step: float = 0.5, rate: float = 0.02) -> list[tuple[Pattern, float]]:
+    """A fractional solution of the configuration linear program, for as many pieces as fill sequences but for ``gap``.
+
+    Prices start near the share of a sequence that a length fills, the optimum
+    where sequences can be filled to the brim; long pieces cost slightly more,
+    so that short ones are kept to fill the last gaps. A combination is used for
+    the fraction ``step`` of what its scarcest length still allows, or for all of
+    it once that is little, and each length it serves is made cheaper by a factor
+    exponential in the share served. The program ends when no combination is
+    left that fills a sequence.
     """
     lengths = np.array(sorted(counts), dtype=np.int64)
     wanted = np.array([counts[int(x)] for x in lengths], dtype=float)
-    served, prices = np.zeros(len(lengths)), lengths / capacity
+    left, prices = wanted.copy(), (lengths / capacity) ** 1.01
     found: dict[Pattern, float] = defaultdict(float)
-    for _ in range(rounds):
-        # A length takes part while the rest of it could fill a sequence of its own.
-        live = np.flatnonzero(wanted * (1 - served) >= np.maximum(1, capacity // lengths))
-        if not len(live):
-            break
-        config = knapsack(prices[live], lengths[live], capacity)
-        at = np.searchsorted(lengths, list(config))
-        used = np.array(list(config.values()), dtype=float)
-        rest = wanted[at] * (1 - served[at]) / used
-        times = rest.min() if rest.min() < 2 * capacity else step * rest.min()
-        share = used * times / wanted[at]
-        served[at] += share
-        prices[at] *= np.exp(-rate * share)
-        found[tuple(sorted(config.items(), reverse=True))] += times
+    used = True
+    while used:
+        used = False
+        live = np.flatnonzero(left >= 1)
+        for config in combinations(prices[live], lengths[live], capacity) if len(live) else ():
+            at, n = live[list(config)], np.array(list(config.values()))
+            most = (left[at] / n).min()
+            if most < 1 or capacity - lengths[at] @ n > gap * capacity:
+                continue
+            times = np.floor(most) if most < 2 * capacity else step * most
+            left[at] -= n * times
+            prices[at] *= np.exp(-rate * n * times / wanted[at])
+            found[tuple(sorted(zip(lengths[at].tolist(), n.tolist()), reverse=True))] += times
+            used = True
     return list(found.items())
 
 
@@ -169,9 +185,7 @@ def plan(counts: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
             chosen.append((pattern, whole))
             for x, n in pattern:
                 left[x] -= n * whole
-    chosen += best_fit({x: n for x, n in left.items() if n}, capacity)
-    plain = best_fit(counts, capacity)
-    return min(chosen, plain, key=lambda p: sum(n for _, n in p))
+    return chosen + best_fit({x: n for x, n in left.items() if n}, capacity)
 
 
 @dataclass(frozen=True)
