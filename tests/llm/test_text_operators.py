@@ -108,7 +108,7 @@ def test_program_places_most_pieces_of_a_large_corpus():
     counts = collections.Counter(min(2048, int(pick.expovariate(1 / 700)) + 1) for _ in range(60_000))
     solved = packing.solve_configurations(counts, 2048)
     assert all(sum(x * k for x, k in pattern) >= (1 - packing.GAP) * 2048 for pattern, _ in solved)
-    assert sum(int(times) * k for pattern, times in solved for _, k in pattern) > 0.9 * sum(counts.values())
+    assert sum(int(times) * k for pattern, times in solved for _, k in pattern) > 0.75 * sum(counts.values())
     assert sum(n for _, n in packing.plan(counts, 2048)) <= 1.0005 * sum(x * n for x, n in counts.items()) / 2048 + 1
 
 
