@@ -174,6 +174,21 @@ def test_passages_equal_brute_force(spark, docs):
     assert phrase_index.contamination(docs.limit(0), benchmark).collect() == []
 
 
+def test_large_test_sets_meet_the_index_in_parts(spark, docs, monkeypatch):
+    benchmark = spark.createDataFrame([(i, prose(i % 5, 60)) for i in range(12)] + [(None, prose(1, 60))], "item_id long, text string")
+    whole = sorted(map(tuple, phrase_index.contamination(docs, benchmark).collect()))
+    monkeypatch.setattr(phrase_index, "ITEM_BYTES", 500)
+    monkeypatch.setattr(phrase_index, "BROADCAST_LIMIT_BYTES", 0)
+    assert sorted(map(tuple, phrase_index.contamination(docs, benchmark).collect())) == whole
+    assert any(r[4] for r in whole)
+
+
+def test_items_without_id_count_but_are_not_named(spark):
+    docs = spark.createDataFrame([(1, "a made up passage")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "made up")], "item_id long, text string")
+    assert [tuple(r) for r in phrase_index.contamination(docs, items).collect()] == [(1, 4, 2, [], True)]
+
+
 def test_proximity_matches_allow_shifted_words(spark, tmp_path):
     docs = spark.createDataFrame([(1, "one two big three four"), (2, "four three two one")], "doc_id long, text string")
     items = spark.createDataFrame([(5, "one two three four")], "item_id long, text string")

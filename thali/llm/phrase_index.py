@@ -18,13 +18,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thali.session import scratch_path
+from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage, scratch_path
 
-#: Words in a block of the index, and phrases that are sent to every task at once.
+#: Words in a block of the index, and phrases that are looked up in it at once.
 BLOCK_WORDS, PHRASES_AT_ONCE = 1_000_000, 50_000
+#: Bytes of test text whose phrases one task makes.
+ITEM_BYTES = 250_000
+#: Stands for the id of an item that has none.
+NO_ID = -(2**63)
 #: Bytes of text whose words are hashed at once.
 SEGMENT_BYTES = 4_000_000
 
+PHRASES = "grams binary, lengths binary, items binary"
 INDEX = "block long, ids array<long>, words array<long>, terms binary, firsts binary, positions binary"
 
 
@@ -102,30 +107,44 @@ def build_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: st
     return docs.sparkSession.read.schema(INDEX).parquet(path)
 
 
-def phrases_of(items: DataFrame, words: int, id_col: str, text_col: str) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """All windows of the test items, in groups of bounded size: terms (a row each), lengths, item ids.
+def phrases_of(items: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
+    """All windows of the test items, made by the executors, in rows of at most ``PHRASES_AT_ONCE``.
 
     A window is ``words`` consecutive words; a shorter item is one window, one
-    without words has none. Items without id are left out.
+    without words has none. ``grams`` has ``words`` terms for each window,
+    ``lengths`` how many of them count, and ``items`` the id of its item.
     """
-    grams, lengths, ids, n = [], [], [], 0
-    for row in items.select(F.col(id_col).cast("long"), text_col).where(F.col(id_col).isNotNull()).toLocalIterator():
-        h = term_hashes(row[1] or "")
-        if not len(h):
-            continue
-        size = min(words, len(h))
-        windows = np.zeros((len(h) - size + 1, words), np.uint64)
-        windows[:, :size] = np.lib.stride_tricks.sliding_window_view(h, size)
-        windows = np.unique(windows, axis=0)
-        grams.append(windows)
-        lengths.append(np.full(len(windows), size))
-        ids.append(np.full(len(windows), row[0]))
-        n += len(windows)
-        if n >= PHRASES_AT_ONCE:
-            yield np.concatenate(grams), np.concatenate(lengths), np.concatenate(ids)
-            grams, lengths, ids, n = [], [], [], 0
-    if n:
-        yield np.concatenate(grams), np.concatenate(lengths), np.concatenate(ids)
+    read = items.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    size = read.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    groups = F.lit(1 + size // ITEM_BYTES)
+
+    def windows(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+        """Item ids and some of their different windows."""
+        for id_, text in zip(rows["id"].tolist(), rows["text"].tolist()):
+            h = term_hashes(text)
+            if len(h):
+                every = np.lib.stride_tricks.sliding_window_view(h, min(words, len(h)))
+                for at in range(0, len(every), PHRASES_AT_ONCE):
+                    yield id_, np.unique(every[at : at + PHRASES_AT_ONCE], axis=0)
+
+    def pack(found: list[tuple[int, np.ndarray]]) -> dict[str, bytes]:
+        grams = np.concatenate([np.pad(w, ((0, 0), (0, words - w.shape[1]))) for _, w in found])
+        repeated = lambda values: np.repeat(np.array(values, "<i8"), [len(w) for _, w in found]).tobytes()
+        return {"grams": grams.astype("<u8").tobytes(), "lengths": repeated([w.shape[1] for _, w in found]), "items": repeated([i for i, _ in found])}
+
+    def make(rows: pd.DataFrame) -> pd.DataFrame:
+        packed, group, n = [], [], 0
+        for id_, some in windows(rows):
+            if n + len(some) > PHRASES_AT_ONCE:
+                packed.append(pack(group))
+                group, n = [], 0
+            group.append((id_, some))
+            n += len(some)
+        if group:
+            packed.append(pack(group))
+        return pd.DataFrame(packed, columns=["grams", "lengths", "items"])
+
+    return cut_lineage(read.groupBy(F.pmod(F.xxhash64("id", "text"), groups)).applyInPandas(make, PHRASES))
 
 
 def occurrences(terms: np.ndarray, firsts: np.ndarray, positions: np.ndarray, grams: np.ndarray, lengths: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -163,42 +182,51 @@ def occurrences(terms: np.ndarray, firsts: np.ndarray, positions: np.ndarray, gr
     return phrase[row], at
 
 
+def spans_in(block: tuple, phrases: tuple[np.ndarray, np.ndarray, np.ndarray], slack: int) -> pd.DataFrame | None:
+    """``nth``, ``item_id`` and ``spans`` of the documents of one block that hold any of the phrases."""
+    grams, lengths, ids = phrases
+    positions = np.frombuffer(block.positions, "<u4").astype(np.int64)
+    phrase, at = occurrences(np.frombuffer(block.terms, "<u8"), np.frombuffer(block.firsts, "<u4").astype(np.int64), positions, grams, lengths, slack)
+    sizes = np.asarray(block.words, dtype=np.int64)
+    ends = np.cumsum(sizes)
+    doc, last = np.searchsorted(ends, at, side="right"), at + lengths[phrase] - 1
+    inside = (at >= 0) & (last < ends[np.minimum(doc, len(ends) - 1)])
+    start = at - (ends - sizes)[np.minimum(doc, len(ends) - 1)]
+    hits = pd.DataFrame({"nth": doc, "item_id": ids[phrase], "first": start, "last": start + lengths[phrase] - 1})[inside]
+    if not len(hits):
+        return None
+    hits = hits.sort_values(["nth", "item_id", "first"])
+    # Windows that overlap or touch become one span.
+    reach = hits.groupby(["nth", "item_id"])["last"].cummax()
+    new = (hits["first"] > reach.groupby([hits["nth"], hits["item_id"]]).shift(fill_value=-2) + 1).cumsum()
+    spans = hits.groupby(["nth", "item_id", new.rename("span")], sort=True).agg({"first": "min", "last": "max"}).reset_index()
+    spans["spans"] = [{"first": f, "last": e} for f, e in zip(spans["first"].tolist(), spans["last"].tolist())]
+    return spans.groupby(["nth", "item_id"])["spans"].agg(list).reset_index()
+
+
 def find_passages(index: DataFrame, items: DataFrame, words: int = 10, slack: int = 0, item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents and the test items of which they hold a passage of ``words`` words.
 
     One row per document and item: ``block``, ``nth`` (the document's place in
     its block), ``item_id`` and ``spans``, the first and last word of each
-    passage found. Large test sets are matched in groups of phrases.
+    passage found. Items without id share a row whose ``item_id`` is NULL. The
+    test set meets every block of the index in rows of many phrases; these are
+    broadcast if they were measured to be small.
     """
-    found = None
-    for grams, lengths, ids in phrases_of(items, words, item_id, item_text):
-
-        def match(batches: Iterator[pd.DataFrame], grams=grams, lengths=lengths, ids=ids) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for b in batch.itertuples():
-                    positions = np.frombuffer(b.positions, "<u4").astype(np.int64)
-                    phrase, at = occurrences(np.frombuffer(b.terms, "<u8"), np.frombuffer(b.firsts, "<u4").astype(np.int64), positions, grams, lengths, slack)
-                    ends = np.cumsum(np.asarray(b.words, dtype=np.int64))
-                    doc, last = np.searchsorted(ends, at, side="right"), at + lengths[phrase] - 1
-                    inside = (at >= 0) & (last < ends[np.minimum(doc, len(ends) - 1)])
-                    start = at - (ends - np.asarray(b.words, dtype=np.int64))[np.minimum(doc, len(ends) - 1)]
-                    hits = pd.DataFrame({"nth": doc, "item_id": ids[phrase], "first": start, "last": start + lengths[phrase] - 1})[inside]
-                    if len(hits):
-                        hits = hits.sort_values(["nth", "item_id", "first"])
-                        # Windows that overlap or touch become one span.
-                        reach = hits.groupby(["nth", "item_id"])["last"].cummax()
-                        new = (hits["first"] > reach.groupby([hits["nth"], hits["item_id"]]).shift(fill_value=-2) + 1).cumsum()
-                        spans = hits.groupby(["nth", "item_id", new.rename("span")], sort=True).agg({"first": "min", "last": "max"}).reset_index()
-                        spans["spans"] = [{"first": f, "last": e} for f, e in zip(spans["first"].tolist(), spans["last"].tolist())]
-                        out = spans.groupby(["nth", "item_id"])["spans"].agg(list).reset_index()
-                        out.insert(0, "block", b.block)
-                        yield out
-
-        part = index.mapInPandas(match, "block long, nth long, item_id long, spans array<struct<first:long,last:long>>")
-        found = part if found is None else found.union(part)
-    if found is None:
-        return index.sparkSession.createDataFrame([], "block long, nth long, item_id long, spans array<struct<first:long,last:long>>")
-    return found
+    phrases = phrases_of(items, words, item_id, item_text)
+    size = phrases.agg(F.coalesce(F.sum(F.octet_length("grams") + F.octet_length("lengths") + F.octet_length("items")), F.lit(0))).first()[0]
+
+    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for b in batch.itertuples():
+                found = spans_in(b, (np.frombuffer(b.grams, "<u8").reshape(-1, words), np.frombuffer(b.lengths, "<i8"), np.frombuffer(b.items, "<i8")), slack)
+                if found is not None:
+                    found.insert(0, "block", b.block)
+                    yield found
+
+    met = index.drop("ids").crossJoin(F.broadcast(phrases) if size <= BROADCAST_LIMIT_BYTES else phrases)
+    found = met.mapInPandas(match, "block long, nth long, item_id long, spans array<struct<first:long,last:long>>")
+    return found.withColumn("item_id", F.nullif("item_id", F.lit(NO_ID)))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, index_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,7 +234,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, words: int = 10, index_
     a test item also has), ``item_ids`` (those items, as sorted text) and ``contaminated``.
 
     A document without words, and every document if the benchmark is empty, is
-    clean.
+    clean. Passages of an item without id count, but name no item.
     """
     index = build_index(docs, index_path or scratch_path(docs.sparkSession, "phrase-index"), id_col, text_col)
     hits = find_passages(index, benchmark, words)
