@@ -155,9 +155,9 @@ def test_passes_grow_with_rows():
     assert passes(1) == pytest.approx(4)
 
 
-@pytest.mark.parametrize("gain", [0, vector_dedup.BLOCK_GAIN])
-def test_links_are_found_in_a_crowd(spark, monkeypatch, gain):
-    monkeypatch.setattr(vector_dedup, "BLOCK_GAIN", gain)  # 0: by passes whatever they cost
+@pytest.mark.parametrize("most_passes", [0, 10**9])
+def test_links_are_found_in_a_crowd(spark, monkeypatch, most_passes):
+    monkeypatch.setattr(vector_dedup, "MOST_PASSES", most_passes)  # 0: all pairs are compared
     pick = np.random.default_rng(8)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
     x = unit(unit(pick.standard_normal((6000, 32))) + 1.5 * unit(np.ones(32)))  # mutual cosine about 0.7

@@ -5,9 +5,11 @@ directions one after another, and sorts by it: vectors at a small angle share a
 long first part of the key and so stand close together. Every vector is compared
 with the next ones in that order, and the pairs verified by cosine in any pass
 join their vectors to groups. How many passes that takes depends on how crowded
-the vectors are, which is measured on a sample; where comparing all pairs is
-cheaper, that is done instead. Inside the groups all pairs are then compared, in
-blocks, so that link counts do not depend on the width of the window.
+the vectors are, which is measured on a sample. Inside the groups all pairs are
+then compared, in blocks, so that link counts do not depend on the width of the
+window. Only where vectors are so crowded that sorting would take more than
+``MOST_PASSES`` passes are all pairs compared from the start, whatever the size
+of the table.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from thali.session import cut_lineage
 WINDOW, BLOCK_ROWS = 64, 4096
 #: Vectors around which crowding is measured, and steps of the angle in which it is counted.
 SAMPLE, ANGLES = 256, 90
-#: Pairs compared in a block in the time of one pair of neighbours.
-BLOCK_GAIN = 8
+#: Passes beyond which sorting separates the vectors too badly to be of use.
+MOST_PASSES = 512
 
 
 def unit_rows(vectors: list) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -111,7 +113,7 @@ def neighbour_links(vectors: DataFrame, similarity: float, rows: int, seed: int
     if not len(spreads):
         return vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))
     passes, bits = passes_needed(crowds, spreads, similarity)
-    if passes * WINDOW * BLOCK_GAIN >= rows:
+    if passes > MOST_PASSES:
         return all_links(vectors, similarity, rows)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
