@@ -22,23 +22,23 @@ changes, cutting lineage every round.
 
 Menu similarity
 ---------------
-Jaccard similarity of dish-name sets, top five partners per restaurant,
-exactly, without generating every pair that shares a popular dish. Dishes
-are ordered rarest first. A first round scores pairs that share one of a
-restaurant's two rarest dishes; its fifth best score is a lower bound t on
-the true fifth best. Any partner scoring at least t must share a dish in
-the first |A| - ceil(t * |A|) + 1 of A's dishes (prefix filtering), so only
-those postings are joined for the exact round.
+Jaccard similarity of dish-name sets, top five partners per restaurant, over all
+pairs of names. Popular dishes make most names partners of each other, so pairs are
+never listed: names are dealt into blocks, each task counts the shared dishes of
+two blocks in memory and hands on only the best partners of each name in it.
 """
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thali.operators.keys import assign_surrogate_keys
 from thali.session import cut_lineage
 
 MIN_EDIT_LENGTH = 8
@@ -121,53 +121,55 @@ def restaurant_name_clusters(feed: DataFrame) -> DataFrame:
     )
 
 
-def _jaccard(pairs: DataFrame, menus: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Exact Jaccard for candidate (a, b) pairs."""
-    a_items = pairs.join(menus.withColumnRenamed("restaurant_name", "a"), "a")
-    common = a_items.join(
-        menus.withColumnRenamed("restaurant_name", "b"), ["b", "dish_name"], "left_semi"
-    ).groupBy("a", "b").agg(F.count(F.lit(1)).alias("_common"))
-    sa = sizes.select(F.col("restaurant_name").alias("a"), F.col("_size").alias("_sa"))
-    sb = sizes.select(F.col("restaurant_name").alias("b"), F.col("_size").alias("_sb"))
-    scored = common.join(sa, "a").join(sb, "b")
-    return scored.select(
-        "a", "b", (F.col("_common") / (F.col("_sa") + F.col("_sb") - F.col("_common"))).cast("double").alias("similarity")
-    )
-
-
-def similar_restaurants(orders: DataFrame, k: int = 5, seed_prefix: int = 2) -> DataFrame:
-    """For each restaurant name, the ``k`` names with the most similar menus (Jaccard)."""
-    menus = cut_lineage(orders.select("restaurant_name", "dish_name").distinct())
-    freq = menus.groupBy("dish_name").agg(F.count(F.lit(1)).alias("_freq"))
-    sizes = menus.groupBy("restaurant_name").agg(F.count(F.lit(1)).alias("_size"))
-    rare_first = Window.partitionBy("restaurant_name").orderBy("_freq", "dish_name")
-    ranked = cut_lineage(
-        menus.join(freq, "dish_name").withColumn("_pos", F.row_number().over(rare_first)).join(sizes, "restaurant_name")
-    )
-    postings = menus.select(F.col("restaurant_name").alias("b"), "dish_name")
-
-    def candidates(prefix: DataFrame) -> DataFrame:
-        return (
-            prefix.select(F.col("restaurant_name").alias("a"), "dish_name")
-            .join(postings, "dish_name")
-            .where(F.col("a") != F.col("b"))
-            .select("a", "b")
-            .distinct()
-        )
-
-    seeds = _jaccard(candidates(ranked.where(F.col("_pos") <= seed_prefix)), menus, sizes)
-    kth = Window.partitionBy("a").orderBy(F.col("similarity").desc(), "b")
-    bound = (
-        seeds.withColumn("_r", F.row_number().over(kth))
-        .where(F.col("_r") == k)
-        .select(F.col("a").alias("restaurant_name"), F.col("similarity").alias("_t"))
-    )
-    prefix_len = F.when(
-        F.col("_t").isNull(), F.col("_size")
-    ).otherwise(F.col("_size") - F.ceil(F.col("_t") * F.col("_size") - F.lit(1e-9)) + 1)
-    prefix = ranked.join(bound, "restaurant_name", "left").where(F.col("_pos") <= prefix_len)
-    scored = _jaccard(candidates(prefix), menus, sizes).where(F.col("similarity") > 0)
-    best = scored.withColumn("rank", F.row_number().over(kth).cast("int")).where(F.col("rank") <= k)
-    return best.select(
-        F.col("a").alias("restaurant_name"), F.col("b").alias("similar_name"), "similarity", "rank"
-    )
+def _best_partners(k: int):
+    """For two blocks of menus (``restaurant_name``, its numbered ``dishes``): the ``k`` best partners that each name of the first has in the second."""
+
+    def best(these: pd.DataFrame, those: pd.DataFrame) -> pd.DataFrame:
+        found = {"restaurant_name": [], "similar_name": [], "similarity": []}
+        if len(these) and len(those):
+            those = those.sort_values("restaurant_name", ignore_index=True)  # the first of equals is the one wanted
+            names, menus = those["restaurant_name"].to_numpy(), those["dishes"].to_numpy()
+            sizes = np.array([len(m) for m in menus])
+            dishes = np.concatenate(menus)
+            order = np.argsort(dishes, kind="stable")
+            served_by = np.repeat(np.arange(len(menus)), sizes)[order]
+            known, starts = np.unique(dishes[order], return_index=True)
+            sellers = dict(zip(known.tolist(), np.split(served_by, starts[1:])))
+            at = {name: i for i, name in enumerate(names)}
+            for name, menu in zip(these["restaurant_name"], these["dishes"]):
+                shared = [sellers[d] for d in menu.tolist() if d in sellers]
+                if not shared:
+                    continue
+                common = np.bincount(np.concatenate(shared), minlength=len(names))
+                similarity = common / (len(menu) + sizes - common)
+                if name in at:
+                    similarity[at[name]] = 0
+                for _ in range(k):
+                    i = similarity.argmax()
+                    if not similarity[i]:
+                        break
+                    for column, value in zip(found.values(), (name, names[i], similarity[i])):
+                        column.append(value)
+                    similarity[i] = 0
+        return pd.DataFrame(found, dtype=object)
+
+    return best
+
+
+def similar_restaurants(orders: DataFrame, k: int = 5, block: int = 4096) -> DataFrame:
+    """For each restaurant name, the ``k`` names with the most similar menus (Jaccard).
+
+    A task compares about ``block`` names with four times as many.
+    """
+    served = cut_lineage(orders.select("restaurant_name", "dish_name").distinct())
+    numbers = assign_surrogate_keys(served.select("dish_name").distinct(), ["dish_name"], "dish")
+    menus = cut_lineage(served.join(numbers, "dish_name").groupBy("restaurant_name").agg(F.collect_list(F.col("dish").cast("int")).alias("dishes")))
+    count = menus.count()
+    here, there = (F.lit(max(1, math.ceil(count / n))) for n in (block, 4 * block))
+    deal = lambda blocks: F.pmod(F.xxhash64("restaurant_name"), blocks)
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
+    these = menus.select("*", deal(here).alias("i"), each(there).alias("j")).groupBy("i", "j")
+    those = menus.select("*", each(here).alias("i"), deal(there).alias("j")).groupBy("i", "j")
+    partners = these.cogroup(those).applyInPandas(_best_partners(k), "restaurant_name string, similar_name string, similarity double")
+    best_first = Window.partitionBy("restaurant_name").orderBy(F.col("similarity").desc(), "similar_name")
+    return partners.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
