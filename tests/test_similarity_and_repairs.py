@@ -25,3 +25,12 @@ def test_partners_do_not_depend_on_blocks(spark):
         want |= {(a, b, -s, rank) for rank, (s, b) in enumerate(scored[:5], 1)}
     for block in (2, 100):
         assert {tuple(r) for r in similarity.similar_restaurants(orders, block=block).collect()} == want
+
+
+def test_keys_that_share_a_bit_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(repairs, "FILTER_WORDS", 1)
+    sold = [order(dish_name=f"dish {i}", category=f"kind {i}") for i in range(200)] + [order(dish_name="dish 7", category="other kind")]
+    asked = [order(dish_name=f"dish {i}", category=None) for i in range(100)] + [order(dish_name="unknown", category=None)]
+    found = repairs.null_key_repairs(spark.createDataFrame(sold + asked, ORDER_FEED)).collect()
+    assert {(r.dish_name, r.column_name, r.proposed_value) for r in found} == {(f"dish {i}", "category", f"kind {i}") for i in range(100) if i != 7}
+    assert len(found) == 99
