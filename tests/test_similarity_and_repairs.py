@@ -1,10 +1,11 @@
-"""Menu partners and key repairs on small made-up orders, cut as large tables are."""
+"""Menu partners, name clusters and key repairs on small made-up orders, cut as large tables are."""
 
 import datetime
 import random
 
-from thali.operators import repairs, similarity
+from thali.operators import graph, repairs, similarity
 from thali.schemas import ORDER_FEED
+from thali.session import cut_lineage
 
 DAY = datetime.date(2024, 5, 1)
 
@@ -34,3 +35,13 @@ def test_keys_that_share_a_bit_are_told_apart(spark, monkeypatch):
     found = repairs.null_key_repairs(spark.createDataFrame(sold + asked, ORDER_FEED)).collect()
     assert {(r.dish_name, r.column_name, r.proposed_value) for r in found} == {(f"dish {i}", "category", f"kind {i}") for i in range(100) if i != 7}
     assert len(found) == 99
+
+
+def test_long_chains_of_names_take_few_rounds(spark, monkeypatch):
+    stored = []
+    for module in (similarity, graph):
+        monkeypatch.setattr(module, "cut_lineage", lambda df: stored.append(df) or cut_lineage(df))
+    names = ["ab" * 4 + "c" * n for n in range(40)]  # each is one letter longer than the one before
+    found = similarity.restaurant_name_clusters(spark.createDataFrame([order(restaurant_name=n) for n in names], ORDER_FEED)).collect()
+    assert {tuple(r) for r in found} == {(n, names[0], 40) for n in names}
+    assert len(stored) < 40

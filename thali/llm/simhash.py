@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thali.llm.graph import connected_components, spread_labels
+from thali.operators.graph import connected_components, spread_labels
 from thali.session import cut_lineage
 
 #: Lower-cases A-Z and makes each ASCII white-space character a space.

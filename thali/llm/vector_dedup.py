@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thali.llm.graph import connected_components, spread_labels
+from thali.operators.graph import connected_components, spread_labels
 from thali.session import cut_lineage
 
 #: Neighbours compared, rows of a group compared at once.

@@ -7,18 +7,15 @@ digits only) are equal, or both are at least 8 characters long and one edit
 apart. Candidate links come from blocking keys instead of comparing all
 pairs:
 
-* equal normal forms: every name points at its normal-form node;
 * one substitution: strings of the same length that differ at position i
-  become equal when position i is deleted, so each form points at a key node
-  (form without position i, i, length); all forms on one key node are one
-  substitution apart, so the node links them without listing pairs;
+  become equal when position i is deleted, so forms are grouped by what is left
+  and each is linked with the smallest of its group;
 * one insertion / deletion: a form t with one character deleted equals
   another form s: an equi-join of deletion variants with the forms, giving
   exactly the true links.
 
-Connected components of that graph come from label propagation (each node
-takes the smallest label among itself and its neighbours) until nothing
-changes, cutting lineage every round.
+Connected components of these links take a number of rounds that grows with the
+logarithm of the longest chain of near matches, not with its length.
 
 Menu similarity
 ---------------
@@ -38,6 +35,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from thali.operators.graph import connected_components
 from thali.operators.keys import assign_surrogate_keys
 from thali.session import cut_lineage
 
@@ -62,63 +60,23 @@ def normal_form(col: str):
     return F.pandas_udf(forms, "string")(F.col(col))
 
 
-def _propagate(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest reachable label per node. nodes: (node, label); edges: (src, dst)."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = cut_lineage(nodes)
-    while True:
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("_in")
-        )
-        best = incoming.groupBy("node").agg(F.min("_in").alias("_in"))
-        changed = F.col("_in").isNotNull() & (F.col("label").isNull() | (F.col("_in") < F.col("label")))
-        updated = cut_lineage(
-            labels.join(best, "node", "left").select(
-                "node", F.least("label", "_in").alias("label"), changed.alias("_changed")
-            )
-        )
-        if updated.where(F.col("_changed")).limit(1).count() == 0:
-            return updated.drop("_changed")
-        labels = updated.drop("_changed")
-
-
 def restaurant_name_clusters(feed: DataFrame) -> DataFrame:
     """One row per distinct non-NULL restaurant name: its cluster's smallest name and size."""
     names = feed.where(F.col("restaurant_name").isNotNull()).select("restaurant_name").distinct()
     names = cut_lineage(names.withColumn("form", normal_form("restaurant_name")))
-    forms = names.groupBy("form").agg(F.min("restaurant_name").alias("label"))
-    form_nodes = forms.select(F.concat(F.lit("f:"), "form").alias("node"), "label")
-
-    long_forms = forms.select("form").where(F.length("form") >= MIN_EDIT_LENGTH)
-    positions = long_forms.select(
-        "form", F.explode(F.sequence(F.lit(1), F.length("form"))).alias("i")
-    ).withColumn("deleted", F.concat(F.expr("substring(form, 1, i - 1)"), F.expr("substring(form, i + 1)")))
-
-    # One substitution apart: same length, same string once position i is removed.
-    sub_key = F.concat_ws(":", F.lit("s"), F.col("i").cast("string"), F.length("form").cast("string"), F.col("deleted"))
-    sub = positions.select(F.concat(F.lit("f:"), "form").alias("src"), sub_key.alias("dst"))
-    shared = sub.groupBy("dst").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("dst")
-    sub_edges = sub.join(shared, "dst", "left_semi")
-
-    # One insertion / deletion apart: a deletion variant of t equals the form s.
-    ins_edges = (
-        positions.select(F.col("form").alias("t"), F.col("deleted").alias("form"))
-        .join(long_forms, "form")
-        .select(F.concat(F.lit("f:"), "t").alias("src"), F.concat(F.lit("f:"), "form").alias("dst"))
-        .distinct()
-    )
-
-    edges = sub_edges.unionByName(ins_edges)
-    key_nodes = sub_edges.select(F.col("dst").alias("node")).distinct().withColumn("label", F.lit(None).cast("string"))
-    labels = _propagate(form_nodes.unionByName(key_nodes), edges)
-
-    clustered = names.join(
-        labels.where(F.col("node").startswith("f:")).select(F.expr("substring(node, 3)").alias("form"), "label"), "form"
-    )
-    size = F.count(F.lit(1)).over(Window.partitionBy("label"))
-    return clustered.select(
-        "restaurant_name", F.col("label").alias("cluster_name"), size.cast("bigint").alias("cluster_size")
+    long_forms = names.select("form").distinct().where(F.length("form") >= MIN_EDIT_LENGTH)
+    shortened = long_forms.select("form", F.explode(F.sequence(F.lit(1), F.length("form"))).alias("i")).select(
+        "form", "i", F.length("form").alias("n"), F.concat(F.expr("substring(form, 1, i - 1)"), F.expr("substring(form, i + 1)")).alias("rest")
     )
+    # One substitution apart: same length, same rest once position i is removed. All of them hang on the smallest.
+    alike = shortened.groupBy("i", "n", "rest").agg(F.min("form").alias("a"), F.collect_set("form").alias("forms")).where(F.size("forms") > 1)
+    substituted = alike.select("a", F.explode("forms").alias("b"))
+    # One insertion / deletion apart: what is left of one form is the other.
+    inserted = shortened.join(long_forms.select(F.col("form").alias("a")), F.col("rest") == F.col("a")).select("a", F.col("form").alias("b"))
+    clusters = connected_components(substituted.union(inserted), "a", "b").toDF("form", "_cluster")
+    placed = cut_lineage(names.join(clusters, "form", "left").select("restaurant_name", F.coalesce("_cluster", "form").alias("_cluster")))
+    labels = placed.groupBy("_cluster").agg(F.min("restaurant_name").alias("cluster_name"), F.count(F.lit(1)).alias("cluster_size"))
+    return placed.join(labels, "_cluster").select("restaurant_name", "cluster_name", "cluster_size")
 
 
 def _best_partners(k: int):
