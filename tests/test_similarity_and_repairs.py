@@ -1,9 +1,12 @@
-"""Menu partners, name clusters and key repairs on small made-up orders, cut as large tables are."""
+"""Menu partners, name clusters, ratings and key repairs on small made-up orders, cut as large tables are."""
 
 import datetime
 import random
+from decimal import Decimal
 
-from thali.operators import graph, repairs, similarity
+import pytest
+
+from thali.operators import graph, models, repairs, similarity
 from thali.schemas import ORDER_FEED
 from thali.session import cut_lineage
 
@@ -45,3 +48,17 @@ def test_long_chains_of_names_take_few_rounds(spark, monkeypatch):
     found = similarity.restaurant_name_clusters(spark.createDataFrame([order(restaurant_name=n) for n in names], ORDER_FEED)).collect()
     assert {tuple(r) for r in found} == {(n, names[0], 40) for n in names}
     assert len(stored) < 40
+
+
+def test_orders_alike_in_all_ranges_are_one_training_row(spark, monkeypatch):
+    seen = []
+
+    def fit(self, rows):
+        seen.extend(rows.select("_label", self.getWeightCol()).collect())
+        raise StopIteration
+
+    monkeypatch.setattr(models.GBTRegressor, "fit", fit)
+    rows = [order(rating=Decimal(3 + i % 2), order_date=DAY + datetime.timedelta(i)) for i in range(50)]
+    with pytest.raises(StopIteration):
+        models.train_rating_model(spark.createDataFrame(rows, ORDER_FEED))
+    assert [tuple(r) for r in seen] == [(3.5, 50.0)]
