@@ -125,7 +125,8 @@ def resent_file_overlap(feed: DataFrame, batches: DataFrame) -> DataFrame:
     resent = cut_lineage(
         batches.join(names, "file_name").select("batch_id", "file_name", F.col("_f.batch_id").alias("first_batch_id")).where("batch_id != first_batch_id")
     )
-    rows = feed.groupBy("batch_id", *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    compared = resent.select("batch_id").union(resent.select("first_batch_id")).distinct()
+    rows = sized_join(feed, compared, ["batch_id"]).groupBy("batch_id", *ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     # A first delivery's row goes to each of the file's resends, where it meets the equal row if there is one.
     brought = sized_join(rows, resent.select(F.col("first_batch_id").alias("batch_id"), F.col("batch_id").alias("_resent")), ["batch_id"])
     again = sized_join(rows, resent.select("batch_id", F.col("batch_id").alias("_resent")), ["batch_id"])
