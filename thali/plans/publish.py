@@ -33,7 +33,7 @@ from thali.operators.star import Star, build_star, dimension_members, member_ids
 from thali.plans import star_store
 from thali.plans.reports import CORE_REPORTS
 from thali.schemas import ORDER_COLUMNS
-from thali.session import cut_lineage
+from thali.session import cut_lineage, stored_rows
 
 
 def database_location(spark: SparkSession, database: str, location: str | None = None) -> str:
@@ -98,10 +98,10 @@ def publish_star(
     # both come from them; only the blank-row listing rescans the feed.
     write_table(blank_rows(feed), database, "check_blank_rows", location)
     if count_deliveries:
-        brought = cut_lineage(feed.groupBy(*ORDER_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("duplicate_count")))
-        groups = cut_lineage(brought.groupBy(*ORDER_COLUMNS).agg(F.sum("duplicate_count").alias("duplicate_count")))
+        brought = stored_rows(feed.groupBy(*ORDER_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("duplicate_count")))
+        groups = stored_rows(brought.groupBy(*ORDER_COLUMNS).agg(F.sum("duplicate_count").alias("duplicate_count")))
     else:
-        groups = cut_lineage(feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
+        groups = stored_rows(feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
     write_table(null_profile(groups, weight="duplicate_count"), database, "check_null_profile", location)
     write_table(groups.where(F.col("duplicate_count") > 1), database, "check_duplicate_groups", location)
     clean = groups.select(*ORDER_COLUMNS)
@@ -114,7 +114,7 @@ def publish_star(
 
     # Dimensions read the materialised groups: the same values as the feed, once each.
     star = build_star(groups.select(*ORDER_COLUMNS), text_match=text_match, clean=clean)
-    star = Star(**{**star.tables(), "fact_orders": cut_lineage(star.fact_orders)})
+    star = Star(**{**star.tables(), "fact_orders": stored_rows(star.fact_orders)})
     assert_keys_sound(star)
 
     side = {"support": delivery_support(brought, star)} if count_deliveries else {}
