@@ -44,3 +44,8 @@ def test_top_n_uses_take_ordered(spark, sf0001):
 
 def test_per_group_top_n_cuts_rows_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan_text(jobs.top_restaurants_per_city(spark, sf0001))
+
+
+@pytest.mark.parametrize("name", ["month_over_month_growth", "year_over_year_monthly"])
+def test_months_are_compared_after_one_scan(spark, sf0001, name):
+    assert plan_text(getattr(jobs, name)(spark, sf0001)).count("FileScan parquet") == 1

@@ -143,12 +143,16 @@ def _monthly_revenue(orders: DataFrame) -> DataFrame:
     return _by_month(orders, _revenue()).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
 
 
+def _months_before(n: int) -> F.Column:
+    """``total_revenue`` of the calendar month n months earlier, NULL without one. One row per month reaches the window."""
+    return F.first("total_revenue").over(Window.orderBy("_m").rangeBetween(-n, -n))
+
+
 def month_over_month_growth(orders: DataFrame) -> DataFrame:
     """Monthly revenue, the previous calendar month's revenue and the % change."""
-    m = _monthly_revenue(orders)
-    prev = m.select((F.col("_m") + 1).alias("_m"), F.col("total_revenue").alias("prev_revenue"))
     return (
-        m.join(prev, "_m", "left")
+        _monthly_revenue(orders)
+        .withColumn("prev_revenue", _months_before(1))
         .select(
             "year",
             "month",
@@ -162,10 +166,9 @@ def month_over_month_growth(orders: DataFrame) -> DataFrame:
 
 def year_over_year_monthly(orders: DataFrame) -> DataFrame:
     """Monthly revenue against the same month a year earlier, with the % change."""
-    m = _monthly_revenue(orders)
-    last = m.select((F.col("_m") + 12).alias("_m"), F.col("total_revenue").alias("last_year_revenue"))
     return (
-        m.join(last, "_m", "left")
+        _monthly_revenue(orders)
+        .withColumn("last_year_revenue", _months_before(12))
         .select(
             "year",
             "month",
