@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from helpers import duck
+from thali.operators import approx
 from thali.operators.models import load_rating_model, score_ratings
 from thali.plans import jobs
 from thali.plans.report_sql import _FACT
@@ -38,6 +39,11 @@ def test_approx_daily_distinct_dishes(spark, sf001):
     assert all(_close_enough(got[(d, c)], n) for d, c, n in want)
 
 
+def test_sketches_of_small_menus_are_exact(spark):
+    orders = spark.range(20_000).selectExpr("DATE'2024-01-01' AS order_date", "concat('city ', id % 20) AS city", "concat('dish ', id) AS dish_name")
+    assert {r.dishes for r in approx.approx_daily_distinct_dishes(orders).collect()} == {1000}
+
+
 def test_approx_price_quantiles_rank_error(spark, sf001):
     got = {r.category: r for r in jobs.approx_price_quantiles(spark, sf001).collect()}
     rows = duck(sf001).execute(FACT + "SELECT category, list(price_inr) FROM fact WHERE price_inr IS NOT NULL GROUP BY 1").fetchall()

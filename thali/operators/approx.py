@@ -2,6 +2,9 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``): a few KB of
   state per group, merged map-side, never a shuffle of raw values.
+* Where groups are many and most are small, distinct counts use DataSketches'
+  HLL sketches (``hll_sketch_agg``), which take as much space as their few
+  values need; HyperLogLog++ takes 13 KB for each group.
 * Quantiles use Spark's Greenwald-Khanna sketch (``percentile_approx``),
   which returns values that occur in the data.
 * Heavy dishes are found from per-dish counts with map-side partial
@@ -22,6 +25,8 @@ from thali.session import cut_lineage
 
 # Relative standard deviation of the HyperLogLog++ estimates (1%).
 DISTINCT_RSD = 0.01
+# Sketches of up to 2^14 registers: the standard deviation is below 1%.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -70,6 +75,7 @@ def stratified_sample(orders: DataFrame, strata: str = "state", fraction: float
     return orders.where(u < F.lit(fraction))
 
 
-def approx_daily_distinct_dishes(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_distinct_dishes(orders: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct dish names per order date and city."""
-    return orders.groupBy("order_date", "city").agg(F.approx_count_distinct("dish_name", rsd).alias("dishes"))
+    dishes = F.hll_sketch_estimate(F.hll_sketch_agg("dish_name", bits))
+    return orders.groupBy("order_date", "city").agg(dishes.alias("dishes"))
