@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from thali.operators import graph, models, repairs, similarity
+from thali.plans import jobs
 from thali.schemas import ORDER_FEED
 from thali.session import cut_lineage
 
@@ -62,3 +63,8 @@ def test_orders_alike_in_all_ranges_are_one_training_row(spark, monkeypatch):
     with pytest.raises(StopIteration):
         models.train_rating_model(spark.createDataFrame(rows, ORDER_FEED))
     assert [tuple(r) for r in seen] == [(3.5, 50.0)]
+
+
+def test_price_history_deals_orders_out_once(spark, sf0001):
+    periods = repairs.price_periods(jobs.repeated_order_view(spark, sf0001))
+    assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
