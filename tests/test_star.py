@@ -4,14 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck, rows_of, same_multiset
-from thali.functions.text import FOLD
+from thali.functions.text import EXACT, FOLD
+from thali.operators import star as star_module
 from thali.operators.audit import foreign_key_check, primary_key_check
+from thali.operators.keys import assign_surrogate_keys
 from thali.operators.star import Star, build_star, star_orders
 from thali.plans import incremental, star_store
 from thali.plans.publish import publish_star, read_star, refresh_reports
 from thali.plans.report_sql import INGEST_FEED_INCREMENTAL_SQL
 from thali.plans.reports import CORE_REPORTS
-from thali.session import scratch_path
+from thali.schemas import ORDER_COLUMNS
+from thali.session import scratch_path, stored_rows
 from thali.sources.feed import read_feed_batches, read_order_feed
 from thali.operators import quality
 
@@ -94,6 +97,17 @@ def test_publish_counts_rerun_and_refresh(spark, sf0001):
     assert spark.table("reports_test.monthly_orders").count() == reports["monthly_orders"]
 
 
+@pytest.mark.parametrize("text_match", [EXACT, FOLD])
+def test_orders_are_grouped_and_numbered_in_one_shuffle(spark, sf0001, monkeypatch, text_match):
+    plans = []
+    monkeypatch.setattr(star_module, "stored_rows", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored_rows(df))
+    feed = read_order_feed(spark, sf0001)
+    rows = star_module.numbered_orders(feed, text_match, count_deliveries=True).where("is_first AND order_id IS NOT NULL").select("order_id", *ORDER_COLUMNS)
+    assert plans[0].count("Exchange") == 1
+    clean = quality.fact_rows(quality.clean_orders(feed, text_match))
+    assert sorted(map(str, (quality.fold_text(rows) if text_match == FOLD else rows).collect())) == sorted(map(str, assign_surrogate_keys(clean, ORDER_COLUMNS, "order_id").collect()))
+
+
 def test_stopped_publish_leaves_the_old_star(spark, sf0001, monkeypatch):
     feed = read_order_feed(spark, sf0001)
     publish_star(feed, "star_stopped_test")

@@ -23,18 +23,21 @@ from dataclasses import dataclass, fields
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thali.functions.dates import calendar_columns
-from thali.functions.text import EXACT, FOLD, fold
+from thali.functions.text import EXACT, FOLD, fold, match_key
 from thali.operators.keys import assign_surrogate_keys
-from thali.operators.quality import clean_orders, fact_rows, fold_text
+from thali.operators.quality import clean_orders, fact_rows, fold_text, has_null_key
 from thali.operators.sized_join import sized_join
 from thali.schemas import KEY_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS
 
 MEASURES = ["price_inr", "rating", "rating_count"]
-from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage, size_of
+from thali.session import BROADCAST_LIMIT_BYTES, cut_lineage, default_buckets, size_of, stored_rows
+
+#: Buckets in which order rows are numbered, for each shuffle partition: many, so that tasks get alike numbers of rows.
+BUCKETS_PER_TASK = 32
 
 # Dimension name -> (natural key columns, surrogate key column).
 DIMENSIONS = {
@@ -93,9 +96,11 @@ def dimension(orders: DataFrame, columns: list[str], id_col: str, buckets: int |
     return assign_surrogate_keys(members, columns, id_col, buckets)
 
 
-def dimension_members(orders: DataFrame, per: list[str] | None = None) -> DataFrame:
+def dimension_members(orders: DataFrame, per: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Distinct dimension members of order rows as (dim, k1, k2, k3) text rows, once for each value of the columns ``per``.
 
+    Without ``distinct`` they come once for each order row.
+
     Each order row is unpivoted into one member per dimension (the date as
     ISO text; unused key slots NULL) and the members of all five dimensions
     are de-duplicated together in one aggregate. NULL dates are not members.
@@ -105,7 +110,7 @@ def dimension_members(orders: DataFrame, per: list[str] | None = None) -> DataFr
         padded = cols + [F.lit(None).cast("string")] * (3 - len(cols))
         return F.struct(F.lit(name).alias("dim"), *[c.alias(f"k{i}") for i, c in enumerate(padded, 1)])
 
-    return (
+    members = (
         orders.select(
             F.explode(
                 F.array(
@@ -120,8 +125,8 @@ def dimension_members(orders: DataFrame, per: list[str] | None = None) -> DataFr
         )
         .select("m.*", *(per or []))
         .where((F.col("dim") != "dim_date") | F.col("k1").isNotNull())
-        .distinct()
     )
+    return members.distinct() if distinct else members
 
 
 def member_ids(star: Star, members: DataFrame, how: str = "inner") -> DataFrame:
@@ -145,7 +150,7 @@ def order_ids(star: Star, orders: DataFrame) -> DataFrame:
     rows = orders
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
         rows = lookup(rows, getattr(star, dim_name), row_cols, dim_cols, id_col)
-    rows = cut_lineage(rows)
+    rows = stored_rows(rows)
     shared = [*FACT_LINKS, *MEASURES]
     fact = star.fact_orders.select("order_id", *[F.col(c).alias(f"_{c}") for c in shared])
     few = size_of(rows).first()["bytes"] <= BROADCAST_LIMIT_BYTES
@@ -207,10 +212,13 @@ def fact_orders(
 ) -> DataFrame:
     """The order fact: clean rows with all keys present, natural keys swapped for ids.
 
-    Rows are numbered before the joins: the numbering then needs no second run
-    of them, and order ids do not depend on the dimensions' ids.
+    Rows without an ``order_id`` are numbered before the joins: the numbering then needs
+    no second run of them, and order ids do not depend on the dimensions' ids.
     """
-    rows = assign_surrogate_keys(fact_rows(clean).select(*ORDER_COLUMNS), ORDER_COLUMNS, "order_id", buckets)
+    if "order_id" in clean.columns:
+        rows = fact_rows(clean).select("order_id", *ORDER_COLUMNS)
+    else:
+        rows = assign_surrogate_keys(fact_rows(clean).select(*ORDER_COLUMNS), ORDER_COLUMNS, "order_id", buckets)
     sizes = reduce(DataFrame.union, [size_of(dims[d]).select(F.lit(d).alias("dim"), "bytes") for d, _, _ in FACT_LINKS.values()])
     small = {r["dim"]: r["bytes"] <= broadcast_limit for r in sizes.collect()}  # all five measured by one job
     for id_col, (dim_name, row_cols, dim_cols) in FACT_LINKS.items():
@@ -218,6 +226,34 @@ def fact_orders(
     return rows.select(*FACT_COLUMNS)
 
 
+def numbered_orders(feed: DataFrame, text_match: str = EXACT, count_deliveries: bool = False) -> DataFrame:
+    """Distinct order rows with their ``duplicate_count`` and the ``order_id`` they get in the fact, stored.
+
+    Rows are dealt once, by the bucket in which they are numbered
+    (:mod:`thali.operators.keys`): grouping and numbering then find all they need in
+    place. Rows without all keys have no ``order_id``. Rows that differ but match under
+    ``text_match`` share one; ``is_first`` is true for one of them. With
+    ``count_deliveries``, ``extra`` is the number of deliveries beyond the first that
+    brought a row.
+    """
+    bits = (BUCKETS_PER_TASK * default_buckets(feed.sparkSession) - 1).bit_length()
+    same = [match_key(c, text_match if c in TEXT_COLUMNS else EXACT) for c in ORDER_COLUMNS]
+    bucket = F.shiftright(F.xxhash64(*same), 64 - bits)
+    rows = feed.select(*ORDER_COLUMNS, *(["batch_id"] if count_deliveries else [])).repartition(2 * default_buckets(feed.sparkSession), bucket)
+    counts = [F.count(F.lit(1)).alias("duplicate_count")]
+    if count_deliveries:
+        counts.append((F.count_distinct("batch_id") - 1).alias("extra"))
+    groups = rows.groupBy(bucket.alias("_bucket"), *ORDER_COLUMNS).agg(*counts).withColumn("_hash", F.xxhash64(*same)).withColumn("_whole", ~has_null_key())
+    in_bucket = Window.partitionBy("_bucket", "_whole").orderBy("_hash", *[c.asc_nulls_first() for c in same])
+    numbered = groups.withColumn("_nth", F.when(F.col("_whole"), F.dense_rank().over(in_bucket)))
+    first = F.lit(True) if text_match == EXACT else ~F.lag("_nth", 1, 0).over(in_bucket).eqNullSafe(F.col("_nth"))
+    stored = stored_rows(numbered.withColumn("is_first", first).drop("_hash", "_whole"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    offsets = stored.groupBy("_bucket").agg(F.max("_nth").alias("_n")).select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    keyed = stored.join(F.broadcast(offsets), "_bucket").withColumn("order_id", F.col("_offset") + F.col("_nth"))
+    return keyed.drop("_bucket", "_nth", "_offset")
+
+
 def display_spellings(feed: DataFrame, column: str) -> DataFrame:
     """Folded key -> smallest original spelling (code-point order) of a text column."""
     return (

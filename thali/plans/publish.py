@@ -11,8 +11,8 @@
    (:mod:`thali.plans.star_store`). A run that stops earlier leaves the old
    star whole. Older versions stay readable until they are removed.
 
-The ten-column grouping behind both the duplicate report and the
-de-duplication is computed once and materialised, so the feed is shuffled a
+The ten-column grouping behind the duplicate report, the de-duplication and
+the order ids is computed once and stored, so the feed is shuffled a
 single time. ``refresh_reports`` reads the published star, never the feed,
 and writes each report to its own table, replacing earlier results.
 """
@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from thali.functions.dates import written_date
 from thali.functions.text import EXACT, FOLD
 from thali.operators.audit import assert_keys_sound
-from thali.operators.quality import blank_rows, conform_types, fact_rows, fold_text, null_profile
-from thali.operators.star import Star, build_star, dimension_members, member_ids, order_ids, star_orders
+from thali.operators.quality import blank_rows, conform_types, fold_text, null_profile
+from thali.operators.star import Star, build_star, dimension_members, member_ids, numbered_orders, star_orders
 from thali.plans import star_store
 from thali.plans.reports import CORE_REPORTS
 from thali.schemas import ORDER_COLUMNS
-from thali.session import cut_lineage, stored_rows
+from thali.session import stored_rows
 
 
 def database_location(spark: SparkSession, database: str, location: str | None = None) -> str:
@@ -61,16 +61,16 @@ def read_star(spark: SparkSession, database: str) -> Star:
     return star_store.star_of(spark, location, star_store.current_parts(spark, location))
 
 
-def delivery_support(groups: DataFrame, star: Star) -> DataFrame:
+def delivery_support(orders: DataFrame, feed: DataFrame, star: Star) -> DataFrame:
     """Rows of the ``support`` table: orders and members that more than one delivery brought.
 
-    ``groups`` holds each distinct order row once for every ``batch_id``.
+    ``orders`` holds the distinct order rows with ``order_id`` and ``extra``. A member's deliveries travel
+    as a set of numbers, not as a row with its text for each of them.
     """
-    repeated = cut_lineage(fact_rows(groups.groupBy(*ORDER_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")))
-    orders = order_ids(star, repeated).select(F.lit("fact_orders").alias("table_name"), F.col("order_id").alias("id"), "extra")
-    brought = dimension_members(groups, ["batch_id"]).groupBy("dim", "k1", "k2", "k3").agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
-    members = member_ids(star, brought).select(F.col("dim").alias("table_name"), "id", "extra")
-    return orders.union(members).withColumn("source", F.lit("deliveries"))
+    repeated = orders.where("extra > 0 AND order_id IS NOT NULL").select(F.lit("fact_orders").alias("table_name"), F.col("order_id").alias("id"), "extra")
+    brought = dimension_members(feed, ["batch_id"], distinct=False).groupBy("dim", "k1", "k2", "k3").agg((F.size(F.collect_set("batch_id")) - 1).cast("long").alias("extra"))
+    members = member_ids(star, brought.where("extra > 0")).select(F.col("dim").alias("table_name"), "id", "extra")
+    return repeated.union(members).withColumn("source", F.lit("deliveries"))
 
 
 def publish_star(
@@ -97,27 +97,21 @@ def publish_star(
     # carry their multiplicity, so the NULL profile and the duplicate report
     # both come from them; only the blank-row listing rescans the feed.
     write_table(blank_rows(feed), database, "check_blank_rows", location)
-    if count_deliveries:
-        brought = stored_rows(feed.groupBy(*ORDER_COLUMNS, "batch_id").agg(F.count(F.lit(1)).alias("duplicate_count")))
-        groups = stored_rows(brought.groupBy(*ORDER_COLUMNS).agg(F.sum("duplicate_count").alias("duplicate_count")))
-    else:
-        groups = stored_rows(feed.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("duplicate_count")))
+    groups = numbered_orders(feed, text_match, count_deliveries)
     write_table(null_profile(groups, weight="duplicate_count"), database, "check_null_profile", location)
-    write_table(groups.where(F.col("duplicate_count") > 1), database, "check_duplicate_groups", location)
-    clean = groups.select(*ORDER_COLUMNS)
+    write_table(groups.where(F.col("duplicate_count") > 1).select(*ORDER_COLUMNS, "duplicate_count"), database, "check_duplicate_groups", location)
+    clean = groups.where("is_first AND order_id IS NOT NULL").select("order_id", *ORDER_COLUMNS)
     if text_match == FOLD:
-        # Folding the exact distinct rows and de-duplicating again gives the
-        # distinct folded rows of the whole feed.
-        clean = fold_text(clean).distinct()
+        clean = fold_text(clean)
     # Types are conformed after de-duplication, as an insert into the star would.
     clean = conform_types(clean, enforce_lengths=enforce_lengths)
 
-    # Dimensions read the materialised groups: the same values as the feed, once each.
+    # Dimensions read the stored groups: the same values as the feed, once each.
     star = build_star(groups.select(*ORDER_COLUMNS), text_match=text_match, clean=clean)
     star = Star(**{**star.tables(), "fact_orders": stored_rows(star.fact_orders)})
     assert_keys_sound(star)
 
-    side = {"support": delivery_support(brought, star)} if count_deliveries else {}
+    side = {"support": delivery_support(groups, feed, star)} if count_deliveries else {}
     part = star_store.write_part(spark, location, star.tables() | side)
     star_store.switch_version(spark, location, [part], label)
     star_store.create_views(spark, database, location, star)
