@@ -58,7 +58,7 @@ def write_part(spark: SparkSession, location: str, tables: dict[str, DataFrame])
     part = time.time_ns()
     empty = {name: spark.createDataFrame([], schema) for name, schema in SIDE_TABLES.items()}
     for name, table in (empty | tables).items():
-        table.write.parquet(os.path.join(location, name, f"part={part}"))
+        table.write.option("compression", "zstd").parquet(os.path.join(location, name, f"part={part}"))
     return part
 
 
