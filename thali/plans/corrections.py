@@ -22,7 +22,7 @@ from thali.operators.star import FACT_COLUMNS, FACT_LINKS, Star, dimension_membe
 from thali.plans import star_store
 from thali.plans.publish import table_counts, write_table
 from thali.schemas import ORDER_COLUMNS, TEXT_LIMITS
-from thali.session import cut_lineage
+from thali.session import cut_lineage, stored_rows
 from thali.sources.csv_lines import parse_lines
 
 
@@ -58,8 +58,8 @@ def withdraw_deliveries(feed: DataFrame, faulty: DataFrame, database: str) -> Da
     before = cut_lineage(table_counts(star))
     done = star_store.read_parts(spark, location, "withdrawn", parts)
     faulty = cut_lineage(faulty.join(done, "batch_id", "left_anti").distinct())
-    brought = cut_lineage(sized_join(feed.select(*ORDER_COLUMNS, "batch_id"), faulty, ["batch_id"]).distinct())
-    orders = cut_lineage(fact_rows(brought).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("lost")))
+    brought = stored_rows(sized_join(feed.select(*ORDER_COLUMNS, "batch_id"), faulty, ["batch_id"]).distinct())
+    orders = stored_rows(fact_rows(brought).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("lost")))
     members = dimension_members(brought, ["batch_id"]).groupBy("dim", "k1", "k2", "k3").agg(F.count(F.lit(1)).alias("lost"))
     lost = order_ids(star, orders).select(F.lit("fact_orders").alias("table_name"), F.col("order_id").alias("id"), "lost").union(
         member_ids(star, members).select("dim", "id", "lost")
@@ -102,13 +102,13 @@ def backfill_csv_exports(lines: DataFrame, database: str) -> DataFrame:
     parts = star_store.current_parts(spark, location)
     star = star_store.star_of(spark, location, parts)
     fault = F.when(F.col("reason").isNotNull(), "rejected").when(_too_long(), "too_long").when(has_null_key(), "null_key")
-    parsed = cut_lineage(parse_lines(lines, ["line_id", "file_name", "line_no", "line"]).withColumn("class", fault))
+    parsed = stored_rows(parse_lines(lines, ["line_id", "file_name", "line_no", "line"]).withColumn("class", fault))
     reason = F.coalesce("reason", F.lit("text is longer than the star allows"))
     write_table(parsed.where("class in ('rejected', 'too_long')").select("line_id", "file_name", "line_no", "line", reason.alias("reason")), database, "backfill_quarantine", location)
 
-    first = cut_lineage(parsed.where("class is null").groupBy(*ORDER_COLUMNS).agg(F.min("line_id").alias("line_id")))
+    first = stored_rows(parsed.where("class is null").groupBy(*ORDER_COLUMNS).agg(F.min("line_id").alias("line_id")))
     known = cut_lineage(order_ids(star, first).select("order_id", "line_id"))
-    new = cut_lineage(first.join(known, "line_id", "left_anti"))
+    new = stored_rows(first.join(known, "line_id", "left_anti"))
     members = cut_lineage(member_ids(star, dimension_members(parsed.where("class is null or class = 'null_key'")), "left"))
     keyed = cut_lineage(assign_surrogate_keys(members.where("id is null").drop("id"), ["k1", "k2", "k3"], "_id", within=["dim"]))
 
@@ -119,7 +119,7 @@ def backfill_csv_exports(lines: DataFrame, database: str) -> DataFrame:
     facts = assign_surrogate_keys(new.select(*ORDER_COLUMNS), ORDER_COLUMNS, "order_id")
     for id_col, (dim, row_cols, dim_cols) in FACT_LINKS.items():
         facts = lookup(facts, whole[dim], row_cols, dim_cols, id_col)
-    added["fact_orders"] = cut_lineage(_after_largest(facts, star_store.read_parts(spark, location, "fact_orders", parts), "order_id").select(*FACT_COLUMNS))
+    added["fact_orders"] = stored_rows(_after_largest(facts, star_store.read_parts(spark, location, "fact_orders", parts), "order_id").select(*FACT_COLUMNS))
 
     # The exports count as one more delivery of all they hold, once. A row that only they brought has no other.
     held = [known.select(F.lit("fact_orders").alias("table_name"), F.col("order_id").alias("id"), F.lit(1).cast("long").alias("extra"))]
