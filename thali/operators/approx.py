@@ -77,5 +77,6 @@ def stratified_sample(orders: DataFrame, strata: str = "state", fraction: float
 
 def approx_daily_distinct_dishes(orders: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct dish names per order date and city."""
-    dishes = F.hll_sketch_estimate(F.hll_sketch_agg("dish_name", bits))
+    named = F.concat(F.lit("="), F.col("dish_name"))  # sketches leave out empty text, which is a name here
+    dishes = F.hll_sketch_estimate(F.hll_sketch_agg(named, bits))
     return orders.groupBy("order_date", "city").agg(dishes.alias("dishes"))
